@@ -35,7 +35,8 @@ def with_stream_time(class_recs: DataFrame, block_rows: int = OFFSET_BLOCK) -> D
                               "ts", block, "seen")
 
 
-def _per_size(recs: DataFrame, grace: Mapping[str, int]) -> DataFrame:
+def judge(recs: DataFrame, grace: Mapping[str, int]) -> DataFrame:
+    """Each record with ``seen`` once per window size: its window and whether it is ``late``."""
     sizes = F.array(*[
         F.struct(F.lit(name).alias("size"), F.lit(WINDOW_SIZES[name]).cast("bigint").alias("seconds"),
                  F.lit(grace[name]).cast("bigint").alias("grace"))
@@ -58,7 +59,7 @@ def judged_records(class_recs: DataFrame, grace: Mapping[str, int] | None = None
                    block_rows: int = OFFSET_BLOCK) -> DataFrame:
     """Each class record once per window size, with its window and whether it is ``late``."""
     grace = dict(DEFAULT_GRACE if grace is None else grace)
-    return _per_size(with_stream_time(class_recs, block_rows), grace)
+    return judge(with_stream_time(class_recs, block_rows), grace)
 
 
 def cutoff_counts(judged: DataFrame) -> DataFrame:

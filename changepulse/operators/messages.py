@@ -70,14 +70,47 @@ def change_table(frames: DataFrame) -> DataFrame:
     return decode_messages(valid_messages(frames))
 
 
-def first_messages(messages: DataFrame, n: int) -> DataFrame:
-    """The ``n`` valid messages with the smallest ``seq`` (all if fewer).
+# Largest n taken with Spark's top-n operator, which keeps n rows per task.
+TOP_N_MAX = 100_000
+
+# Value ranges per narrowing step of :func:`first_by`.
+RANGES_PER_STEP = 1024
+
 
-    Spark plans this as a per-partition top-n followed by one merge of at most
-    ``n`` rows per partition, so the whole table is never sorted.
+def first_by(df: DataFrame, n: int, col: str = "seq") -> DataFrame:
+    """The ``n`` rows with the smallest values of the unique column ``col``.
+
+    Small ``n`` uses Spark's top-n. For a large ``n`` the value span is cut
+    into equal ranges; a table of per-range counts (at most
+    ``RANGES_PER_STEP`` rows) locates the range that holds the n-th value,
+    every earlier range is kept whole and the search narrows into that one
+    range until what is left fits a top-n. No step sorts the whole table.
     """
     if n < 0:
-        raise ValueError(f"the number of messages must not be negative, got {n}")
+        raise ValueError(f"the number of rows must not be negative, got {n}")
     if n == 0:
-        return messages.limit(0)
-    return messages.orderBy("seq").limit(n)
+        return df.limit(0)
+    if n <= TOP_N_MAX:
+        return df.orderBy(col).limit(n)
+    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
+    if stats["rows"] <= n:
+        return df
+    lo, hi = stats["lo"], stats["hi"]
+    width = max(1, -(-(hi - lo + 1) // RANGES_PER_STEP))
+    bucket = F.floor((F.col(col) - F.lit(lo)) / F.lit(width))
+    counts = sorted(df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
+    taken = 0
+    for row in counts:
+        if taken + row["c"] >= n:
+            whole = df.where(F.col(col) < F.lit(lo + row["b"] * width))
+            inside = df.where((bucket == F.lit(row["b"])))
+            return whole.unionByName(first_by(inside, n - taken, col))
+        taken += row["c"]
+    return df
+
+
+def first_messages(messages: DataFrame, n: int) -> DataFrame:
+    """The ``n`` valid messages with the smallest ``seq`` (all if fewer); see :func:`first_by`."""
+    if n < 0:
+        raise ValueError(f"the number of messages must not be negative, got {n}")
+    return first_by(messages, n, "seq")
