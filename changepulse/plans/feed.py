@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changepulse.functions.json_fields import parse_json_text, typed_field
 from changepulse.functions.labels import namespace_label, user_type
 from changepulse.operators import messages as msg
+from changepulse.operators import sketches
 from changepulse.operators.rankings import DEFAULT_TOP, edit_counts, top_k, top_k_per_group
 from changepulse.operators.totals import action_totals as totals_of
 from changepulse.operators.totals import statistics_report as report_of
@@ -129,3 +130,17 @@ def top_users_per_wiki(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TO
 def statistics_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP) -> DataFrame:
     """Action totals, top users and top hosts over all valid messages, as report rows."""
     return report_of(changes(spark, tables_dir), k)
+
+
+def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,
+                     k: int = DEFAULT_TOP) -> DataFrame:
+    """Approximate most active editors, from a bounded-memory summary of edit counts.
+
+    Each estimate is within ``error x E`` of the user's edit count, ``E`` being
+    the number of edits with a user, and every reported user has at least the
+    ``k``-th largest count minus ``error x E``.
+    """
+    edits = changes(spark, tables_dir).where((F.col("type") == F.lit("edit")) & F.col("user_name").isNotNull())
+    found = sketches.frequent_items(edits, "user_name", sketches.capacity_for(error))
+    return (top_k(found, k, count_col="n_est", tie_cols=("item",))
+            .select("rank", F.col("item").alias("user_name"), "n_est"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.functions.labels import host_language, update_message, user_type
-from changepulse.operators import activity, changelog, classes, late, offsets, words
+from changepulse.operators import activity, changelog, classes, late, offsets, sketches, words
 from changepulse.operators import topic as topic_ops
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 from changepulse.sources.tables import read_table
@@ -190,3 +190,19 @@ def word_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: where a stopped job resumes and how much it has left."""
     return offsets.pending_after_stop(records(spark, tables_dir), commits(spark, tables_dir))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
+                          error: float = 0.0001) -> DataFrame:
+    """Tokens above ``share`` of all token occurrences, with estimated counts.
+
+    Every token with a count of at least ``share x T`` is reported, none below
+    ``(share - error) x T``, and each estimate is within ``error x T``, where
+    ``T`` is the number of token occurrences.
+    """
+    texts = words.value_text(records(spark, tables_dir).select("value"))
+    occurrences = texts.select(F.explode(words.tokens(F.col("text"))).alias("word"))
+    found = sketches.frequent_items(occurrences, "word", sketches.capacity_for(error))
+    total = occurrences.agg(F.count(F.lit(1))).scalar()
+    return (found.where(F.col("n_est") >= total * F.lit(share - error))
+            .select(F.col("item").alias("word"), "n_est"))
