@@ -21,8 +21,8 @@ from changepulse.streaming import jobs
 from changepulse.streaming.batches import last_batch, latest_per_key, read_batches
 from changepulse.streaming.sources import frame_stream, topic_stream
 
-FRAMES_FILE = "feed_frames.parquet"
-TOPIC_FILE = "topic_records.parquet"
+FRAMES_FILE = "feed_frames*.parquet"
+TOPIC_FILE = "topic_records*.parquet"
 
 
 def _run(queries) -> None:
