@@ -10,7 +10,7 @@ never an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Names that ``schema_of_variant`` gives to each JSON scalar kind we accept.
@@ -43,6 +43,17 @@ def parse_json_bytes(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), parse_json_text(text))
 
 
+def with_parsed(df: DataFrame, variant: Column, name: str = "body") -> DataFrame:
+    """Adds the VARIANT ``variant`` as column ``name``, parsed once per row.
+
+    The parse is held in an outer generator (one row in, one row out). The
+    optimizer copies a projected expression into every filter and projection
+    that reads it, which would parse the text once per field read; it cannot
+    move work across a generator, so the text is parsed exactly once.
+    """
+    return df.select("*", F.explode_outer(F.array(variant)).alias(name))
+
+
 def typed_field(variant: Column, path: str, kind: str) -> Column:
     """The field at JSON ``path`` when it holds a JSON value of ``kind``, else NULL.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.functions.json_fields import parse_json_bytes, typed_field
+from changepulse.functions.json_fields import parse_json_bytes, typed_field, with_parsed
 from changepulse.functions.labels import user_type
 
 ACTIONS = ("new", "edit")
@@ -44,7 +44,7 @@ def class_records(records: DataFrame, with_user: bool = False) -> DataFrame:
     ``partition, offset, ts, server_name`` (the key as text), ``type``, ``bot``,
     and ``user_name`` when asked for.
     """
-    body = parse_json_bytes(F.col("value"))
+    body = F.col("body")
     cols = [
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("server_name"),
@@ -53,8 +53,8 @@ def class_records(records: DataFrame, with_user: bool = False) -> DataFrame:
     ]
     if with_user:
         cols.append(typed_field(body, "$.user", "string").alias("user_name"))
-    return (records
-            .where(F.col("key").isNotNull())
+    with_key = records.where(F.col("key").isNotNull())
+    return (with_parsed(with_key, parse_json_bytes(F.col("value")))
             .select(*cols)
             .where(in_class(F.col("type"), F.col("bot")))
             .withColumn("server_name", F.make_valid_utf8(F.col("server_name"))))

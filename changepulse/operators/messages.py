@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.functions.json_fields import change_columns, parse_json_text
+from changepulse.functions.json_fields import change_columns, parse_json_text, typed_field, with_parsed
 
 NOT_MESSAGE = "not_message"
 BAD_JSON = "bad_json"
@@ -28,19 +28,24 @@ def _is_message(event):
 
 
 def with_body(frames: DataFrame) -> DataFrame:
-    """Adds ``body``: the VARIANT of the frame's data, null when it is not JSON."""
-    return frames.withColumn("body", parse_json_text(F.col("data")))
+    """Adds ``body``: the VARIANT of the frame's data, null when it is not JSON; parsed once."""
+    return with_parsed(frames, parse_json_text(F.col("data")))
 
 
 def frame_reason(frames: DataFrame) -> DataFrame:
-    """Adds ``reason``: null for a valid message, else why the frame is dropped."""
-    return frames.withColumn(
+    """Adds ``body`` and ``reason``: null for a valid message, else why the frame is dropped."""
+    return with_body(frames).withColumn(
         "reason",
         F.when(~_is_message(F.col("event")), F.lit(NOT_MESSAGE))
-        .when(parse_json_text(F.col("data")).isNull(), F.lit(BAD_JSON)),
+        .when(F.col("body").isNull(), F.lit(BAD_JSON)),
     )
 
 
+def valid_bodies(frames: DataFrame) -> DataFrame:
+    """Valid messages with their parsed ``body``."""
+    return with_body(frames).where(_is_message(F.col("event")) & F.col("body").isNotNull())
+
+
 def valid_messages(frames: DataFrame) -> DataFrame:
     """Frames that are messages with a JSON body: ``seq, received_at, data`` as landed."""
     return (frames
@@ -55,19 +60,31 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
             .select("seq", "event", "data", "reason"))
 
 
+def decode_bodies(rows: DataFrame) -> DataFrame:
+    """Typed change rows from rows with ``seq``, ``received_at`` and a parsed ``body``."""
+    return rows.select(F.col("seq"), F.col("received_at").alias("ts"), *change_columns(F.col("body")))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed change rows of valid messages (``seq, received_at, data``).
 
     ``ts`` is the landing time; the other fields come from the JSON body and are
     null when missing, of another JSON type, or when the body is not an object.
     """
-    body = parse_json_text(F.col("data"))
-    return messages.select(F.col("seq"), F.col("received_at").alias("ts"), *change_columns(body))
+    return decode_bodies(with_body(messages))
 
 
 def change_table(frames: DataFrame) -> DataFrame:
-    """Feed frames to the typed change table: valid messages, decoded."""
-    return decode_messages(valid_messages(frames))
+    """Feed frames to the typed change table: valid messages, decoded; each body parsed once."""
+    return decode_bodies(valid_bodies(frames))
+
+
+def keyed_records(frames: DataFrame, topic: str) -> DataFrame:
+    """Valid messages as records for ``topic``: key the JSON ``server_name`` text, value the data."""
+    return valid_bodies(frames).select(
+        "seq", F.lit(topic).alias("topic"),
+        typed_field(F.col("body"), "$.server_name", "string").alias("key"),
+        F.col("data").alias("value"))
 
 
 # Largest n taken with Spark's top-n operator, which keeps n rows per task.

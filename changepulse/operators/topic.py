@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.functions.json_fields import change_columns, parse_json_bytes, utf8_text
+from changepulse.functions.json_fields import change_columns, parse_json_bytes, utf8_text, with_parsed
 
 DECODED_COLUMNS = [
     "partition", "offset", "ts", "id", "type", "bot", "user_name", "server_name",
@@ -29,9 +29,9 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     all-null fields. ``ts`` is the record timestamp. ``keep`` names extra
     record columns to carry along (``host`` gives the key as text).
     """
-    body = parse_json_bytes(F.col("value"))
     extra = [utf8_text(F.col("key")).alias("host") if c == "host" else F.col(c) for c in keep]
-    return records.select(
+    parsed = with_parsed(records, parse_json_bytes(F.col("value")))
+    return parsed.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
-        *change_columns(body), *extra,
+        *change_columns(F.col("body")), *extra,
     )

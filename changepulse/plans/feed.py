@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changepulse.functions.json_fields import parse_json_text, typed_field
 from changepulse.functions.labels import namespace_label, user_type
 from changepulse.operators import messages as msg
 from changepulse.operators import sketches
@@ -48,14 +47,14 @@ def first_n_events(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FIRST_
 
 
 def keyed_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Valid messages as records for a topic: key the JSON ``server_name`` text, value the data."""
-    host = typed_field(parse_json_text(F.col("data")), "$.server_name", "string")
-    return messages.select("seq", F.lit(topic).alias("topic"), host.alias("key"), F.col("data").alias("value"))
+    """Valid messages (``seq, received_at, data``) as records for a topic, keyed by JSON host."""
+    framed = messages.withColumn("event", F.lit("message"))
+    return msg.keyed_records(framed, topic)
 
 
 def publish_keyed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every valid message, whole and of any type, keyed by its host."""
-    return keyed_messages(valid_messages(spark, tables_dir), topic)
+    return msg.keyed_records(frames(spark, tables_dir), topic)
 
 
 def typed_records(change_rows: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str, quaran
     files again adds no rows. Returns the typed table as stored.
     """
     judged = msg.frame_reason(frames)
-    good = msg.decode_messages(judged.where(F.col("reason").isNull()).select("seq", "received_at", "data"))
+    good = msg.decode_bodies(judged.where(F.col("reason").isNull()))
     bad = judged.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
     stored = _existing(spark, table_dir, CHANGE_TABLE_SCHEMA)
     if stored is not None:

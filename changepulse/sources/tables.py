@@ -30,14 +30,36 @@ SCHEMAS = {
 }
 
 
+# Unique key of each raw table, used to spread a scan with few splits.
+SPREAD_KEYS = {
+    "feed_frames": ("seq",),
+    "topic_records": ("partition", "offset"),
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows of a scan with fewer splits than the cluster has cores, hashed over all cores.
+
+    A small table in one large row group is read by a single task, and every
+    JSON body would then be parsed by that task alone. Hashing on the table's
+    unique key keeps the result the same on a retry. A large table already has
+    more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not keys or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the raw tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one of the raw tables with its declared schema, spread over the cores."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df, SPREAD_KEYS.get(name, ()))
 
 
 def read_frames(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -26,7 +26,7 @@ from changepulse.operators.totals import ACTION_LABELS, TOTAL_COLUMNS
 __all__ = ["TOTAL_COLUMNS"]
 from changepulse.operators.words import WORD_TOPIC, value_text
 from changepulse.functions.tokens import tokens
-from changepulse.plans.feed import DEFAULT_TOPIC, keyed_messages
+from changepulse.plans.feed import DEFAULT_TOPIC
 from changepulse.sources.sinks import as_topic_records
 from changepulse.streaming.batches import read_batches, write_batch
 
@@ -40,7 +40,7 @@ def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpo
                  once: bool = True) -> list[StreamingQuery]:
     """Typed change table and quarantine from a stream of landed frames (two file sinks)."""
     judged = msg.frame_reason(frames)
-    good = msg.decode_messages(judged.where(F.col("reason").isNull()).select("seq", "received_at", "data"))
+    good = msg.decode_bodies(judged.where(F.col("reason").isNull()))
     bad = judged.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
     return [
         _writer(good, f"{checkpoint_dir}/changes", once).format("parquet").option("path", table_dir).start(),
@@ -51,7 +51,7 @@ def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpo
 def start_publish(frames: DataFrame, topic_dir: str, checkpoint_dir: str, topic: str = DEFAULT_TOPIC,
                   once: bool = True) -> StreamingQuery:
     """Every valid message keyed by host, as topic-shaped files (a file sink)."""
-    records = as_topic_records(keyed_messages(msg.valid_messages(frames), topic), extra=("seq",))
+    records = as_topic_records(msg.keyed_records(frames, topic), extra=("seq",))
     return _writer(records, checkpoint_dir, once).format("parquet").option("path", topic_dir).start()
 
 
