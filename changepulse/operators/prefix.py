@@ -21,32 +21,41 @@ BEFORE = Window.unboundedPreceding
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                   block: Column, name: str = "n") -> DataFrame:
-    """Adds ``name``: rows of the same ``group`` up to and including this one in ``order``."""
+    """Adds ``name``: rows of the same ``group`` up to and including this one in ``order``.
+
+    The rows are shuffled once, by group and block. The per-block totals come
+    from that same shuffle output (Spark reuses the exchange), so the input is
+    read and decoded a single time.
+    """
     group = list(group)
-    blocked = df.withColumn("_block", block)
-    per_block = blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    in_block = Window.partitionBy(*group, "_block")
+    inside = (df.withColumn("_block", block)
+              .withColumn("_rank", F.row_number().over(in_block.orderBy(*order)))
+              .withColumn("_rows", F.count(F.lit(1)).over(in_block)))
+    per_block = inside.groupBy(*group, "_block").agg(F.max("_rows").alias("_rows"))
     earlier = (per_block
                .withColumn("_before", F.coalesce(
                    F.sum("_rows").over(Window.partitionBy(*group).orderBy("_block").rowsBetween(BEFORE, -1)),
                    F.lit(0)))
                .drop("_rows"))
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    return (blocked.join(earlier, [*group, "_block"])
-            .withColumn(name, F.col("_before") + F.row_number().over(in_block))
-            .drop("_block", "_before"))
+    return (inside.drop("_rows").join(earlier, [*group, "_block"])
+            .withColumn(name, F.col("_before") + F.col("_rank"))
+            .drop("_block", "_before", "_rank"))
 
 
 def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                        value: str, block: Column, name: str) -> DataFrame:
     """Adds ``name``: the largest ``value`` of earlier rows of the same ``group``; null if none."""
     group = list(group)
-    blocked = df.withColumn("_block", block)
-    per_block = blocked.groupBy(*group, "_block").agg(F.max(value).alias("_block_max"))
+    in_block = Window.partitionBy(*group, "_block")
+    inside = (df.withColumn("_block", block)
+              .withColumn("_in", F.max(value).over(in_block.orderBy(*order).rowsBetween(BEFORE, -1)))
+              .withColumn("_block_max", F.max(value).over(in_block)))
+    per_block = inside.groupBy(*group, "_block").agg(F.max("_block_max").alias("_block_max"))
     earlier = (per_block
                .withColumn("_before", F.max("_block_max").over(
                    Window.partitionBy(*group).orderBy("_block").rowsBetween(BEFORE, -1)))
                .drop("_block_max"))
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(BEFORE, -1)
-    return (blocked.join(earlier, [*group, "_block"])
-            .withColumn(name, F.greatest(F.col("_before"), F.max(value).over(in_block)))
-            .drop("_block", "_before"))
+    return (inside.drop("_block_max").join(earlier, [*group, "_block"])
+            .withColumn(name, F.greatest(F.col("_before"), F.col("_in")))
+            .drop("_block", "_before", "_in"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.operators.rankings import DEFAULT_TOP, top_k
+from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 
 TOTAL_COLUMNS = ("new_bot", "new_human", "edit_bot", "edit_human")
 
@@ -59,22 +59,38 @@ def statistics_report(changes: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     Section ``actions`` holds the four totals in fixed order, ``users`` the top
     ``k`` users by edits and ``wikis`` the top ``k`` hosts, ties to the earlier
     first edit. Null users and hosts are left out of the rankings.
+
+    The whole report is one plan over one scan: a grouping-sets aggregate, a
+    top-k per section (the grand-total row is alone in its section) and a fold
+    of the four totals into report rows. Four zero rows merged in at the end
+    keep the totals present when the input is empty.
     """
+    if k < 0:
+        raise ValueError(f"k must not be negative, got {k}")
     summary = activity_summary(changes)
-    users = summary.where((F.col("gid") == 1) & F.col("user_name").isNotNull() & (F.col("n_edits") > 0))
-    hosts = summary.where((F.col("gid") == 2) & F.col("server_name").isNotNull() & (F.col("n_edits") > 0))
-    # A global aggregate over the (at most one) grand-total row always gives one
-    # row, so empty input reports four zeros.
-    totals = summary.where(F.col("gid") == 3).agg(
-        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in TOTAL_COLUMNS])
-    stacked = ", ".join(f"{i + 1}, '{label}', {col}" for i, (col, label) in enumerate(ACTION_LABELS))
-    actions = totals.selectExpr(f"stack({len(ACTION_LABELS)}, {stacked}) AS (position, label, n)")
+    section = (F.when(F.col("gid") == 1, F.lit("users"))
+               .when(F.col("gid") == 2, F.lit("wikis"))
+               .otherwise(F.lit("actions")))
+    label = (F.when(F.col("gid") == 1, F.col("user_name"))
+             .when(F.col("gid") == 2, F.col("server_name"))
+             .otherwise(F.lit("")))
+    named = (summary.select(section.alias("section"), label.alias("label"), "n_edits", "first_seq", *TOTAL_COLUMNS)
+             .where((F.col("section") == "actions") | (F.col("label").isNotNull() & (F.col("n_edits") > 0))))
     if k == 0:
-        return actions.select(F.lit("actions").alias("section"), F.col("position").cast("int"), "label", "n")
-    top_users = top_k(users.select("user_name", "n_edits", "first_seq"), k)
-    top_hosts = top_k(hosts.select("server_name", "n_edits", "first_seq"), k)
-    return (actions.select(F.lit("actions").alias("section"), F.col("position").cast("int"), "label", "n")
-            .unionByName(top_users.select(F.lit("users").alias("section"), F.col("rank").alias("position"),
-                                          F.col("user_name").alias("label"), F.col("n_edits").alias("n")))
-            .unionByName(top_hosts.select(F.lit("wikis").alias("section"), F.col("rank").alias("position"),
-                                          F.col("server_name").alias("label"), F.col("n_edits").alias("n"))))
+        ranked = named.where(F.col("section") == "actions").withColumn("rank", F.lit(1))
+    else:
+        ranked = top_k_per_group(named, ["section"], ["label"], k)
+    action_rows = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(text).alias("label"), F.col(col).alias("n"))
+        for i, (col, text) in enumerate(ACTION_LABELS)])
+    ranking_row = F.array(F.struct(F.col("rank").cast("int").alias("position"), F.col("label").alias("label"),
+                                   F.col("n_edits").alias("n")))
+    rows = ranked.select("section", F.explode(
+        F.when(F.col("section") == "actions", action_rows).otherwise(ranking_row)).alias("r")
+    ).select("section", "r.position", "r.label", "r.n")
+    zeros = changes.sparkSession.createDataFrame(
+        [("actions", i + 1, text, 0) for i, (_, text) in enumerate(ACTION_LABELS)],
+        "section STRING, position INT, label STRING, n BIGINT")
+    return (rows.unionByName(zeros)
+            .groupBy("section", "position")
+            .agg(F.max("label").alias("label"), F.max("n").alias("n")))

@@ -10,6 +10,7 @@ from changepulse.operators import activity, changelog, classes, late, offsets, s
 from changepulse.operators import topic as topic_ops
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 from changepulse.sources.tables import read_table
+from changepulse.sources.workspace import stage
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,19 +142,24 @@ def top_wikis_per_day(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP
             .select("window_start", "rank", "server_name", "n_edits"))
 
 
+def staged_class_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class records decoded once and staged, for plans that read them twice."""
+    return stage(class_records(spark, tables_dir))
+
+
 def late_cutoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed class counts after the per-record late cut-off."""
-    return late.cutoff_counts(late.judged_records(class_records(spark, tables_dir)))
+    return late.cutoff_counts(late.judged_records(staged_class_records(spark, tables_dir)))
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the late cut-off drops, per window size."""
-    return late.late_records(late.judged_records(class_records(spark, tables_dir)))
+    return late.late_records(late.judged_records(staged_class_records(spark, tables_dir)))
 
 
 def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's new total after every class record."""
-    return changelog.count_changelog(class_records(spark, tables_dir))
+    return changelog.count_changelog(staged_class_records(spark, tables_dir))
 
 
 def window_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def window_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each update names its output topic, the host (key), the window, the new
     total and the log line of the update.
     """
-    updates = changelog.count_changelog(class_records(spark, tables_dir))
+    updates = changelog.count_changelog(staged_class_records(spark, tables_dir))
     bot = F.col("user_type") == F.lit("bot")
     return updates.select(
         "window_size", "partition", "offset",

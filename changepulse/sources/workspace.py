@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession, location: str | None = None) -> str:
@@ -34,6 +34,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = shared_root(spark) + "/rdd-checkpoints"
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    folder = named or shared_root(spark) + "/rdd-checkpoints"
     sc.setCheckpointDir(folder)
     return folder
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same derived rows twice (a table of block
+    totals and the rows themselves) and the input is expensive to decode:
+    the rows are written once to the shared checkpoint folder and both sides
+    read them from there; a lost executor recovers them from the files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
