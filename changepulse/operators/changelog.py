@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changepulse.functions.labels import user_type
 from changepulse.operators.activity import WINDOW_SIZES
+from changepulse.operators.late import offsets_fit_one_block
 from changepulse.operators.prefix import running_count
 
 OFFSET_BLOCK = 1 << 20
@@ -30,7 +31,8 @@ def count_changelog(class_recs: DataFrame, sizes: tuple[str, ...] = tuple(WINDOW
         F.col("s.size").alias("window_size"), "partition", "offset", "server_name", "type", "bot",
         F.timestamp_micros(us - F.pmod(us, F.col("s.seconds") * 1_000_000)).alias("window_start"),
     )
-    block = F.struct(F.col("partition"), F.floor(F.col("offset") / F.lit(block_rows)).alias("b"))
+    block = None if offsets_fit_one_block(class_recs, block_rows) else \
+        F.struct(F.col("partition"), F.floor(F.col("offset") / F.lit(block_rows)).alias("b"))
     counted = running_count(per_size, ["window_size", "type", "bot", "server_name", "window_start"],
                             [F.col("partition"), F.col("offset")], block)
     return counted.select("window_size", "partition", "offset", "server_name", "type",

@@ -28,9 +28,15 @@ from changepulse.operators.prefix import running_max_before
 OFFSET_BLOCK = 1 << 20
 
 
+def offsets_fit_one_block(recs: DataFrame, block_rows: int) -> bool:
+    """True when every offset is below ``block_rows``: one block per partition suffices."""
+    top = recs.agg(F.max("offset")).first()[0]
+    return top is None or top < block_rows
+
+
 def with_stream_time(class_recs: DataFrame, block_rows: int = OFFSET_BLOCK) -> DataFrame:
     """Adds ``seen``: the largest timestamp of earlier records of the same partition and class."""
-    block = F.floor(F.col("offset") / F.lit(block_rows))
+    block = None if offsets_fit_one_block(class_recs, block_rows) else F.floor(F.col("offset") / F.lit(block_rows))
     return running_max_before(class_recs, ["partition", "type", "bot"], [F.col("offset")],
                               "ts", block, "seen")
 

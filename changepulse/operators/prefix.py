@@ -20,14 +20,15 @@ BEFORE = Window.unboundedPreceding
 
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                  block: Column, name: str = "n") -> DataFrame:
+                  block: Column | None, name: str = "n") -> DataFrame:
     """Adds ``name``: rows of the same ``group`` up to and including this one in ``order``.
 
-    The rows are shuffled once, by group and block. The per-block totals come
-    from that same shuffle output (Spark reuses the exchange), so the input is
-    read and decoded a single time.
+    With ``block`` None every group is numbered whole, by one window; callers
+    pass None only when they know each group is small enough for one task.
     """
     group = list(group)
+    if block is None:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     in_block = Window.partitionBy(*group, "_block")
     inside = (df.withColumn("_block", block)
               .withColumn("_rank", F.row_number().over(in_block.orderBy(*order)))
@@ -44,9 +45,15 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                       value: str, block: Column, name: str) -> DataFrame:
-    """Adds ``name``: the largest ``value`` of earlier rows of the same ``group``; null if none."""
+                       value: str, block: Column | None, name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` of earlier rows of the same ``group``; null if none.
+
+    With ``block`` None each group is one window partition (see :func:`running_count`).
+    """
     group = list(group)
+    if block is None:
+        before = Window.partitionBy(*group).orderBy(*order).rowsBetween(BEFORE, -1)
+        return df.withColumn(name, F.max(value).over(before))
     in_block = Window.partitionBy(*group, "_block")
     inside = (df.withColumn("_block", block)
               .withColumn("_in", F.max(value).over(in_block.orderBy(*order).rowsBetween(BEFORE, -1)))

@@ -13,9 +13,11 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changepulse.sources.workspace import stage
+
 SUMMARY_SCHEMA = "item STRING, count BIGINT"
 
 
@@ -26,34 +28,46 @@ def capacity_for(error: float) -> int:
     return math.ceil(1 / error)
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+def _task_summaries(capacity: int):
+    """Per-task summarizer for ``mapInPandas``.
 
+    Everything it needs is defined inside, so Spark ships it to the Python
+    workers by value and they need not have this package installed. It also
+    reports the task's item count in a row with a null item.
+    """
+    def shrink(counts: pd.Series) -> pd.Series:
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        return counts[counts > cut] - cut
 
-def _task_summaries(capacity: int):
     def summarize(batches):
         counts = pd.Series(dtype="int64")
+        seen_items = 0
         for batch in batches:
-            seen = batch["item"].value_counts()
-            counts = _shrink(counts.add(seen, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+            items = batch["item"].dropna()
+            seen_items += len(items)
+            counts = shrink(counts.add(items.value_counts(), fill_value=0).astype("int64"))
+        yield pd.DataFrame({"item": list(counts.index) + [None],
+                            "count": list(counts.to_numpy(dtype="int64")) + [seen_items]})
     return summarize
 
 
-def frequent_items(items: DataFrame, item_col: str, capacity: int) -> DataFrame:
-    """``item, n_est``: the items a Misra-Gries summary of ``capacity`` counters keeps.
+def frequent_items(items: DataFrame, item_col: str, capacity: int) -> tuple[DataFrame, Column]:
+    """Items a Misra-Gries summary of ``capacity`` counters keeps, and the number of items.
 
-    Null items are ignored.
+    Returns ``(found, total)``: ``found`` has columns ``item, n_est``; ``total``
+    is a scalar column with the count of non-null items. The merged summaries
+    are staged once, so the items are read and summarized a single time.
     """
-    col = items.select(F.col(item_col).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summed = (col.mapInPandas(_task_summaries(capacity), SUMMARY_SCHEMA)
-              .groupBy("item").agg(F.sum("count").alias("count")))
+    col = items.select(F.col(item_col).cast("string").alias("item"))
+    merged = stage(col.mapInPandas(_task_summaries(capacity), SUMMARY_SCHEMA)
+                   .groupBy("item").agg(F.sum("count").alias("count")))
+    total = merged.where(F.col("item").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    summed = merged.where(F.col("item").isNotNull())
     top = summed.orderBy(F.col("count").desc()).limit(capacity + 1)
     cut = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))).scalar()
-    return (summed.withColumn("n_est", F.col("count") - cut)
-            .where(F.col("n_est") > 0)
-            .select(F.col("item"), F.col("n_est").cast("bigint")))
+    found = (summed.withColumn("n_est", F.col("count") - cut)
+             .where(F.col("n_est") > 0)
+             .select(F.col("item"), F.col("n_est").cast("bigint")))
+    return found, total

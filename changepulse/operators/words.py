@@ -8,6 +8,8 @@ record (field names, the leading empty token) never flood one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from changepulse.functions.tokens import tokens
 from changepulse.functions.wire import long_to_bytes
 from changepulse.operators.prefix import running_count
 
-# Length of the time blocks of the word changelog: the rows of one word inside
-# one block are numbered by a single task.
-CHANGELOG_BLOCK_SECONDS = 60
+# Records per time block of the word changelog. A word that occurs in every
+# record (a field name) has about this many rows in one block, all numbered by
+# one task; the block length in seconds follows from the data's time span.
+CHANGELOG_BLOCK_RECORDS = 2_000_000
+
+# Block length meaning "one block holds everything".
+SINGLE_BLOCK = 1 << 62
 
 WORD_TOPIC = "out-pop"
 
@@ -54,14 +60,26 @@ def word_count_wire(counts: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
                          long_to_bytes(F.col("n")).alias("value"))
 
 
-def word_changelog(records: DataFrame, block_seconds: int = CHANGELOG_BLOCK_SECONDS) -> DataFrame:
+def changelog_block_seconds(records: DataFrame, block_records: int = CHANGELOG_BLOCK_RECORDS) -> int:
+    """Block length that puts about ``block_records`` records in a block, from one cheap scan."""
+    stats = records.agg(F.count(F.lit(1)).alias("n"),
+                        (F.unix_seconds(F.max("timestamp")) - F.unix_seconds(F.min("timestamp"))).alias("span")).first()
+    if not stats["n"] or stats["n"] <= block_records:
+        return SINGLE_BLOCK
+    return max(1, math.ceil((stats["span"] + 1) * block_records / stats["n"]))
+
+
+def word_changelog(records: DataFrame, block_seconds: int | None = None) -> DataFrame:
     """Running count of each word after every occurrence.
 
     Occurrences are ordered by record ``(timestamp, partition, offset)`` and by
     position inside the value. Columns: ``partition, offset, position, word, n``.
     """
+    if block_seconds is None:
+        block_seconds = changelog_block_seconds(records)
     occ = token_occurrences(value_text(records.select("partition", "offset", "timestamp", "value")).drop("value"))
-    block = F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000))
+    block = None if block_seconds >= SINGLE_BLOCK else \
+        F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000))
     ordered = running_count(
         occ, ["word"], [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("position")], block)
     return ordered.select("partition", "offset", "position", "word", "n")

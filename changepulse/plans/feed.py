@@ -140,6 +140,6 @@ def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,
     ``k``-th largest count minus ``error x E``.
     """
     edits = changes(spark, tables_dir).where((F.col("type") == F.lit("edit")) & F.col("user_name").isNotNull())
-    found = sketches.frequent_items(edits, "user_name", sketches.capacity_for(error))
+    found, _ = sketches.frequent_items(edits, "user_name", sketches.capacity_for(error))
     return (top_k(found, k, count_col="n_est", tie_cols=("item",))
             .select("rank", F.col("item").alias("user_name"), "n_est"))

@@ -208,7 +208,6 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0
     """
     texts = words.value_text(records(spark, tables_dir).select("value"))
     occurrences = texts.select(F.explode(words.tokens(F.col("text"))).alias("word"))
-    found = sketches.frequent_items(occurrences, "word", sketches.capacity_for(error))
-    total = occurrences.agg(F.count(F.lit(1))).scalar()
+    found, total = sketches.frequent_items(occurrences, "word", sketches.capacity_for(error))
     return (found.where(F.col("n_est") >= total * F.lit(share - error))
             .select(F.col("item").alias("word"), "n_est"))
