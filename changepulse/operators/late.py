@@ -41,7 +41,7 @@ def with_stream_time(class_recs: DataFrame, block_rows: int = OFFSET_BLOCK) -> D
                               "ts", block, "seen")
 
 
-def judge(recs: DataFrame, grace: Mapping[str, int]) -> DataFrame:
+def mark_late(recs: DataFrame, grace: Mapping[str, int]) -> DataFrame:
     """Each record with ``seen`` once per window size: its window and whether it is ``late``."""
     sizes = F.array(*[
         F.struct(F.lit(name).alias("size"), F.lit(WINDOW_SIZES[name]).cast("bigint").alias("seconds"),
@@ -61,25 +61,25 @@ def judge(recs: DataFrame, grace: Mapping[str, int]) -> DataFrame:
     ).withColumn("late", F.coalesce(F.col("late"), F.lit(False)))
 
 
-def judged_records(class_recs: DataFrame, grace: Mapping[str, int] | None = None,
+def marked_records(class_recs: DataFrame, grace: Mapping[str, int] | None = None,
                    block_rows: int = OFFSET_BLOCK) -> DataFrame:
     """Each class record once per window size, with its window and whether it is ``late``."""
     grace = dict(DEFAULT_GRACE if grace is None else grace)
-    return judge(with_stream_time(class_recs, block_rows), grace)
+    return mark_late(with_stream_time(class_recs, block_rows), grace)
 
 
-def cutoff_counts(judged: DataFrame) -> DataFrame:
+def cutoff_counts(marked: DataFrame) -> DataFrame:
     """Counts of the records that were not late, per size, window, host and class."""
-    return (judged.where(~F.col("late"))
+    return (marked.where(~F.col("late"))
             .groupBy("window_size", "window_start", "window_end", "server_name", "type", "bot")
             .agg(F.count(F.lit(1)).alias("n"))
             .select("window_size", "window_start", "window_end", "server_name", "type",
                     user_type(F.col("bot")).alias("user_type"), "n"))
 
 
-def late_records(judged: DataFrame) -> DataFrame:
+def late_records(marked: DataFrame) -> DataFrame:
     """The dropped records, per size, with the stream time ``seen`` that dropped them."""
-    return (judged.where(F.col("late"))
+    return (marked.where(F.col("late"))
             .select("window_size", "partition", "offset", "server_name", "type",
                     user_type(F.col("bot")).alias("user_type"), F.col("ts").alias("timestamp"),
                     "window_end", "seen"))

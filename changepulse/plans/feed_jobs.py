@@ -64,9 +64,9 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str, quaran
     Frames whose ``seq`` is already stored are skipped, so ingesting the same
     files again adds no rows. Returns the typed table as stored.
     """
-    judged = msg.frame_reason(frames)
-    good = msg.decode_bodies(judged.where(F.col("reason").isNull()))
-    bad = judged.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
+    marked = msg.frame_reason(frames)
+    good = msg.decode_bodies(marked.where(F.col("reason").isNull()))
+    bad = marked.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
     stored = _existing(spark, table_dir, CHANGE_TABLE_SCHEMA)
     if stored is not None:
         good = good.join(stored.select("seq"), "seq", "left_anti")

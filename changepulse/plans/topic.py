@@ -149,12 +149,12 @@ def staged_class_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_cutoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed class counts after the per-record late cut-off."""
-    return late.cutoff_counts(late.judged_records(staged_class_records(spark, tables_dir)))
+    return late.cutoff_counts(late.marked_records(staged_class_records(spark, tables_dir)))
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the late cut-off drops, per window size."""
-    return late.late_records(late.judged_records(staged_class_records(spark, tables_dir)))
+    return late.late_records(late.marked_records(staged_class_records(spark, tables_dir)))
 
 
 def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str) -
     timed = (late.with_stream_time(recs)
              .join(F.broadcast(carried), ["partition", "type", "bot"], "left")
              .withColumn("seen", F.greatest("seen", "carried")).drop("carried"))
-    delta = state.write(attempt, "delta", late.cutoff_counts(late.judge(timed, dict(activity.DEFAULT_GRACE))))
+    delta = state.write(attempt, "delta", late.cutoff_counts(late.mark_late(timed, dict(activity.DEFAULT_GRACE))))
     merged = state.write(attempt, "counts", _merge_counts(state.read("counts", COUNT_SCHEMA), delta, COUNT_KEYS))
     changed = _changed(merged, delta, COUNT_KEYS)
     bot = F.col("user_type") == F.lit("bot")

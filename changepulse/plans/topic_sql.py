@@ -136,26 +136,26 @@ WHERE rank <= 5
 # Stream time of a record: the largest timestamp of earlier class records of its
 # partition and class. Dropped records never raise it (they are older than their
 # window end, hence than the stream time that dropped them).
-LATE_JUDGED_CTE = TOPIC_DECODED_CTE + """
+LATE_MARKED_CTE = TOPIC_DECODED_CTE + """
 , seen AS (
   SELECT *, max(ts) OVER (PARTITION BY partition, type, bot ORDER BY "offset"
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
   FROM classed
-), judged AS (
+), marked AS (
   SELECT s.*, w.window_size, w.window_start, w.window_end,
     coalesce(w.window_end + to_seconds(w.grace) <= s.seen, false) AS late
   FROM seen s JOIN windowed w USING (partition, "offset")
 )
 """
 
-LATE_CUTOFF_COUNTS_SQL = LATE_JUDGED_CTE + """
+LATE_CUTOFF_COUNTS_SQL = LATE_MARKED_CTE + """
 SELECT window_size, window_start, window_end, server_name, type, user_type, count(*) AS n
-FROM judged WHERE NOT late GROUP BY ALL
+FROM marked WHERE NOT late GROUP BY ALL
 """
 
-LATE_RECORDS_SQL = LATE_JUDGED_CTE + """
+LATE_RECORDS_SQL = LATE_MARKED_CTE + """
 SELECT window_size, partition, "offset", server_name, type, user_type, ts AS timestamp, window_end, seen
-FROM judged WHERE late
+FROM marked WHERE late
 """
 
 COUNT_CHANGELOG_SQL = TOPIC_DECODED_CTE + """

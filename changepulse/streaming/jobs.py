@@ -39,9 +39,9 @@ def _writer(df: DataFrame, checkpoint: str, once: bool):
 def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
                  once: bool = True) -> list[StreamingQuery]:
     """Typed change table and quarantine from a stream of landed frames (two file sinks)."""
-    judged = msg.frame_reason(frames)
-    good = msg.decode_bodies(judged.where(F.col("reason").isNull()))
-    bad = judged.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
+    marked = msg.frame_reason(frames)
+    good = msg.decode_bodies(marked.where(F.col("reason").isNull()))
+    bad = marked.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
     return [
         _writer(good, f"{checkpoint_dir}/changes", once).format("parquet").option("path", table_dir).start(),
         _writer(bad, f"{checkpoint_dir}/quarantine", once).format("parquet").option("path", quarantine_dir).start(),

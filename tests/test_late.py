@@ -35,14 +35,14 @@ def replay(rows, grace):
 def test_cutoff_equals_replay_on_table(spark):
     recs = classes.class_records(read_table(spark, tables_dir("sf0.01"), "topic_records"))
     kept, dropped = replay(recs.collect(), DEFAULT_GRACE)
-    judged = late.judged_records(recs, block_rows=97)
+    marked = late.marked_records(recs, block_rows=97)
     got = Counter()
-    for r in late.cutoff_counts(judged).collect():
+    for r in late.cutoff_counts(marked).collect():
         key = (r["window_size"], int(r["window_start"].timestamp() * 1_000_000), r["server_name"], r["type"],
                r["user_type"] == "bot")
         got[key] = r["n"]
     assert got == kept
-    got_dropped = {(r["window_size"], r["partition"], r["offset"]) for r in late.late_records(judged).collect()}
+    got_dropped = {(r["window_size"], r["partition"], r["offset"]) for r in late.late_records(marked).collect()}
     assert got_dropped == dropped
     assert dropped
 
@@ -52,13 +52,13 @@ def test_handmade_late_edits(spark):
              "01-01 00:30", "01-01 00:40", "01-01 01:10"]
     host = "en.wikipedia.org"
     rows = [(0, i, f"2024-{t}:00", host, event("edit", False, "Zoe", host)) for i, t in enumerate(times)]
-    judged = late.judged_records(classes.class_records(topic_records(spark, rows)), block_rows=3)
-    counts = {(r["window_size"]): r["n"] for r in late.cutoff_counts(judged)
+    marked = late.marked_records(classes.class_records(topic_records(spark, rows)), block_rows=3)
+    counts = {(r["window_size"]): r["n"] for r in late.cutoff_counts(marked)
               .where(F.col("window_start") == F.lit("2024-01-01 00:00:00").cast("timestamp")).collect()}
     assert counts["1 hour"] == 2
     assert counts["24 hours"] == 4
     dropped = defaultdict(set)
-    for r in late.late_records(judged).collect():
+    for r in late.late_records(marked).collect():
         dropped[r["window_size"]].add(r["offset"] + 1)
     assert dropped["1 hour"] == {6, 7}
     assert dropped["24 hours"] == {6, 7, 8}
