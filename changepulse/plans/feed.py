@@ -11,7 +11,9 @@ from changepulse.operators import sketches
 from changepulse.operators.rankings import DEFAULT_TOP, edit_counts, top_k, top_k_per_group
 from changepulse.operators.totals import action_totals as totals_of
 from changepulse.operators.totals import statistics_report as report_of
+from changepulse.sources.sinks import as_topic_records, read_topic_files_as_text, write_table, write_topic_files
 from changepulse.sources.tables import read_table
+from changepulse.sources.workspace import new_run_folder
 
 DEFAULT_FIRST_N = 2000
 DEFAULT_TOPIC = "recent-changes"
@@ -52,9 +54,17 @@ def keyed_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
     return msg.keyed_records(framed, topic)
 
 
-def publish_keyed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every valid message, whole and of any type, keyed by its host."""
-    return msg.keyed_records(frames(spark, tables_dir), topic)
+def publish_keyed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                  out_dir: str | None = None) -> DataFrame:
+    """Publish every valid message, whole and of any type, keyed by its host.
+
+    Writes topic-shaped files (key and value as UTF-8 bytes) to ``out_dir`` or
+    a new run folder and returns the records as written, as text.
+    """
+    folder = out_dir or new_run_folder(spark, "publish")
+    records = msg.keyed_records(frames(spark, tables_dir), topic)
+    write_topic_files(as_topic_records(records, extra=("seq",)), folder)
+    return read_topic_files_as_text(spark, folder, keep=("seq",))
 
 
 def typed_records(change_rows: DataFrame) -> DataFrame:
@@ -68,9 +78,17 @@ def typed_records(change_rows: DataFrame) -> DataFrame:
     return change_rows.select("seq", F.col("server_name").alias("key"), value.alias("value"))
 
 
-def republish_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned, typed changes republished as JSON records keyed by host."""
-    return typed_records(changes(spark, tables_dir))
+def republish_typed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                    out_dir: str | None = None) -> DataFrame:
+    """Republish the cleaned, typed changes as JSON records keyed by host.
+
+    Writes topic-shaped files to ``out_dir`` or a new run folder and returns
+    ``seq, key, value`` as written.
+    """
+    folder = out_dir or new_run_folder(spark, "republish")
+    records = typed_records(changes(spark, tables_dir)).withColumn("topic", F.lit(topic))
+    write_topic_files(as_topic_records(records, extra=("seq",)), folder)
+    return read_topic_files_as_text(spark, folder, keep=("seq",)).drop("topic")
 
 
 def flat_edit_records(change_rows: DataFrame) -> DataFrame:
@@ -126,9 +144,12 @@ def top_users_per_wiki(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TO
             .select("server_name", "rank", "user_name", "n_edits"))
 
 
-def statistics_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP) -> DataFrame:
-    """Action totals, top users and top hosts over all valid messages, as report rows."""
-    return report_of(changes(spark, tables_dir), k)
+def statistics_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP,
+                      out_dir: str | None = None) -> DataFrame:
+    """Action totals, top users and top hosts over all valid messages, written as a report table."""
+    folder = out_dir or new_run_folder(spark, "report")
+    write_table(report_of(changes(spark, tables_dir), k), folder)
+    return spark.read.parquet(folder)
 
 
 def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,

@@ -9,8 +9,9 @@ from changepulse.functions.labels import host_language, update_message, user_typ
 from changepulse.operators import activity, changelog, classes, late, offsets, sketches, words
 from changepulse.operators import topic as topic_ops
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
+from changepulse.sources.sinks import as_topic_records, read_topic_files_as_text, write_topic_files
 from changepulse.sources.tables import read_table
-from changepulse.sources.workspace import stage
+from changepulse.sources.workspace import new_run_folder, stage
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +113,13 @@ def routed(counts: DataFrame) -> DataFrame:
                          "window_start", F.col("server_name").alias("key"), F.col("server_name").alias("value"))
 
 
-def routed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routed(activity_all_windows(spark, tables_dir))
+def routed_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each windowed count sent to its own topic (one folder per topic), host as key and value."""
+    folder = out_dir or new_run_folder(spark, "routed")
+    records = as_topic_records(routed(activity_all_windows(spark, tables_dir)), extra=("window_start",))
+    write_topic_files(records, folder, split_by_topic=True)
+    return read_topic_files_as_text(spark, folder, keep=("window_start",)).select(
+        "topic", "window_start", "key", "value")
 
 
 def activity_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +189,11 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.topic_word_counts(records(spark, tables_dir))
 
 
-def word_count_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts as count-topic records: the word as key, n as an 8-byte big-endian long."""
-    return words.word_count_wire(word_count(spark, tables_dir)).select("key", "value")
+def word_count_wire(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts sent to the count topic: the word as key, n as an 8-byte big-endian long."""
+    folder = out_dir or new_run_folder(spark, "out-pop")
+    write_topic_files(as_topic_records(words.word_count_wire(word_count(spark, tables_dir))), folder)
+    return spark.read.parquet(folder).select(F.col("key").cast("string").alias("key"), "value")
 
 
 def word_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

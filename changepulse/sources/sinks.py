@@ -41,3 +41,10 @@ def write_topic_broker(df: DataFrame, servers: str) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table as Parquet into a new folder."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def read_topic_files_as_text(spark, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Topic-shaped files read back with key and value as UTF-8 text."""
+    written = spark.read.parquet(path)
+    return written.select(*keep, "topic", F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"))

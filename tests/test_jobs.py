@@ -115,3 +115,37 @@ def test_restart_word_count_adds_up(spark, scratch_dir):
 def test_upsert_equals_all_windows(spark, scratch_dir):
     merged = topic_jobs.upsert_window_counts(spark, SF, state_dir=os.path.join(scratch_dir, "u"))
     same(topic.activity_all_windows(spark, SF).drop("language"), merged)
+
+
+def test_word_count_wire_round_trip(spark, scratch_dir):
+    wire = {r["key"]: int.from_bytes(bytes(r["value"]), "big", signed=True)
+            for r in topic.word_count_wire(spark, SF, out_dir=os.path.join(scratch_dir, "w")).collect()}
+    exact = {r["word"]: r["n"] for r in topic.word_count(spark, SF).collect()}
+    assert wire == exact
+    files = spark.read.parquet(os.path.join(scratch_dir, "w"))
+    assert {r[0] for r in files.select("topic").distinct().collect()} == {"out-pop"}
+
+
+def test_republish_typed_values_equal_change_rows(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    sent = {r["seq"]: (r["key"], json.loads(r["value"]))
+            for r in feed.republish_typed(spark, SF, out_dir=os.path.join(scratch_dir, "t")).collect()}
+    rows = feed.changes(spark, SF).collect()
+    assert len(sent) == len(rows)
+    for r in rows[:500]:
+        key, value = sent[r["seq"]]
+        assert key == r["server_name"]
+        expected = r.asDict()
+        del expected["seq"]
+        expected["ts"] = expected["ts"].replace(tzinfo=dt.timezone.utc)
+        value["ts"] = dt.datetime.fromisoformat(value["ts"])
+        assert value == expected
+
+
+def test_routed_updates_split_by_topic(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "routed")
+    routed = topic.routed_updates(spark, SF, out_dir=out)
+    assert routed.count() == topic.activity_all_windows(spark, SF).count()
+    assert {d for d in os.listdir(out) if d.startswith("topic=")} == {f"topic=pipe-{i}" for i in range(1, 17)}
