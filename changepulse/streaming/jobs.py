@@ -11,6 +11,7 @@ through ``foreachBatch`` into per-batch folders (see
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,26 @@ def _writer(df: DataFrame, checkpoint: str, once: bool):
     return w.trigger(availableNow=True) if once else w
 
 
+@contextmanager
+def state_partitions(spark, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    Spark fixes the number of state partitions from the session's shuffle
+    setting when a query first starts and keeps it in the checkpoint; the
+    session setting is restored once the query has started.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
                  once: bool = True) -> list[StreamingQuery]:
     """Typed change table and quarantine from a stream of landed frames (two file sinks)."""
@@ -70,7 +91,8 @@ UPDATE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, server_name STRI
 
 
 def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_dir: str,
-                        grace_seconds: int | None = None, once: bool = True) -> StreamingQuery:
+                        grace_seconds: int | None = None, once: bool = True,
+                        n_state_partitions: int | None = None) -> StreamingQuery:
     """Live windowed counts of one size; each batch writes its changed counts with log lines."""
     grace = DEFAULT_GRACE[size] if grace_seconds is None else grace_seconds
     updates = window_count_updates(records, size, grace)
@@ -80,13 +102,15 @@ def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_
         write_batch(batch.withColumn("message", update_message(
             F.col("type"), bot, host_language(F.col("server_name")), F.col("n"))), out_dir, batch_id)
 
-    return _writer(updates, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
+    with state_partitions(records.sparkSession, n_state_partitions):
+        return _writer(updates, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
 WORD_UPDATE_SCHEMA = "word STRING, n BIGINT, topic STRING, key BINARY, value BINARY"
 
 
-def start_word_count(records: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def start_word_count(records: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True,
+                     n_state_partitions: int | None = None) -> StreamingQuery:
     """Live word count; each batch sends the changed totals as 8-byte big-endian longs."""
     counts = (value_text(records.select("value"))
               .select(F.explode(tokens(F.col("text"))).alias("word"))
@@ -97,7 +121,8 @@ def start_word_count(records: DataFrame, out_dir: str, checkpoint_dir: str, once
                                  F.encode("word", "UTF-8").alias("key"), long_to_bytes(F.col("n")).alias("value")),
                     out_dir, batch_id)
 
-    return _writer(counts, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
+    with state_partitions(records.sparkSession, n_state_partitions):
+        return _writer(counts, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
 SUMMARY_SCHEMA = ("kind STRING, key STRING, n_edits BIGINT, first_seq BIGINT, new_bot BIGINT, "
@@ -155,7 +180,7 @@ def refresh_report(spark, changed: DataFrame, previous: DataFrame, k: int = DEFA
 
 
 def start_producer_report(frames: DataFrame, out_dir: str, checkpoint_dir: str, k: int = DEFAULT_TOP,
-                          once: bool = True) -> StreamingQuery:
+                          once: bool = True, n_state_partitions: int | None = None) -> StreamingQuery:
     """Live producer report: totals, top users and top hosts, rewritten after every batch."""
     summary = producer_summary(frames)
 
@@ -169,7 +194,8 @@ def start_producer_report(frames: DataFrame, out_dir: str, checkpoint_dir: str,
         write_batch(leaders, f"{out_dir}/leaders", batch_id)
         write_batch(report, f"{out_dir}/report", batch_id)
 
-    return _writer(summary, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
+    with state_partitions(frames.sparkSession, n_state_partitions):
+        return _writer(summary, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
 def start_first_n(frames: DataFrame, n: int, out_dir: str, checkpoint_dir: str) -> tuple[StreamingQuery, Callable[[], bool]]:

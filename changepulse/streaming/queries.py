@@ -25,6 +25,10 @@ FRAMES_FILE = "feed_frames*.parquet"
 TOPIC_FILE = "topic_records*.parquet"
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -63,7 +67,8 @@ def stream_window_counts(spark: SparkSession, tables_dir: str, size: str, out_di
     """Live counts of one window size: the last emitted count of every window, host and class."""
     folder = out_dir or new_run_folder(spark, f"stream-windows-{SIZE_SUFFIX[size]}")
     _run([jobs.start_window_counts(_topic(spark, tables_dir, files_per_batch), size, f"{folder}/updates",
-                                   f"{folder}/checkpoint", grace_seconds)])
+                                   f"{folder}/checkpoint", grace_seconds,
+                                   n_state_partitions=_cores(spark))])
     updates = read_batches(spark, f"{folder}/updates", jobs.UPDATE_SCHEMA).drop("message")
     final = latest_per_key(updates, ["window_start", "server_name", "type", "user_type"])
     return final.select("window_start", "window_end", "server_name", "type", "user_type", "n")
@@ -89,7 +94,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Live word count over the topic values: the last total sent for every word."""
     folder = out_dir or new_run_folder(spark, "stream-words")
     _run([jobs.start_word_count(_topic(spark, tables_dir, files_per_batch), f"{folder}/out-pop",
-                                f"{folder}/checkpoint")])
+                                f"{folder}/checkpoint", n_state_partitions=_cores(spark))])
     updates = read_batches(spark, f"{folder}/out-pop", jobs.WORD_UPDATE_SCHEMA).select("word", "n", "batch")
     return latest_per_key(updates, ["word"])
 
@@ -97,7 +102,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
 def _report(spark, tables_dir, out_dir, files_per_batch) -> DataFrame:
     folder = out_dir or new_run_folder(spark, "stream-report")
     _run([jobs.start_producer_report(_frames(spark, tables_dir, files_per_batch), folder,
-                                     f"{folder}/checkpoint")])
+                                     f"{folder}/checkpoint", n_state_partitions=_cores(spark))])
     return last_batch(spark, f"{folder}/report", jobs.REPORT_SCHEMA)
 
 
