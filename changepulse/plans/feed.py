@@ -164,3 +164,24 @@ def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,
     found, _ = sketches.frequent_items(edits, "user_name", sketches.capacity_for(error))
     return (top_k(found, k, count_col="n_est", tie_cols=("item",))
             .select("rank", F.col("item").alias("user_name"), "n_est"))
+
+
+def length_change_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day (of landing), host and actor: how much page text edits and new pages added or removed.
+
+    A change counts when its type is ``edit`` or ``new``, its ``bot`` flag is a
+    boolean and its new length is known; a new page starts from length 0.
+    ``bytes_added`` sums the growths, ``bytes_removed`` the shrinkages (as a
+    positive number), ``net_bytes`` their difference.
+    """
+    rows = changes(spark, tables_dir).where(
+        F.col("type").isin("edit", "new") & F.col("bot").isNotNull()
+        & F.col("server_name").isNotNull() & F.col("new_length").isNotNull())
+    delta = F.col("new_length") - F.coalesce(F.col("old_length"), F.lit(0))
+    day_us = F.lit(86400 * 1_000_000)
+    day = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), day_us))
+    return (rows.groupBy(day.alias("window_start"), "server_name", user_type(F.col("bot")).alias("user_type"))
+            .agg(F.count(F.lit(1)).alias("n_changes"),
+                 F.sum(F.greatest(delta, F.lit(0))).alias("bytes_added"),
+                 F.sum(F.greatest(-delta, F.lit(0))).alias("bytes_removed"),
+                 F.sum(delta).alias("net_bytes")))

@@ -155,3 +155,15 @@ UNION ALL SELECT * FROM (
   SELECT 'wikis', CAST(row_number() OVER (ORDER BY n_edits DESC, first_seq) AS INTEGER), server_name, n_edits
   FROM hosts ORDER BY n_edits DESC, first_seq LIMIT 5)
 """
+
+LENGTH_CHANGE_PER_WIKI_SQL = FEED_CHANGES_CTE + """
+SELECT to_timestamp((epoch_us(ts) // 86400000000) * 86400) AS window_start, server_name,
+  CASE WHEN bot THEN 'bot' ELSE 'human' END AS user_type,
+  count(*) AS n_changes,
+  sum(greatest(new_length - coalesce(old_length, 0), 0)) AS bytes_added,
+  sum(greatest(coalesce(old_length, 0) - new_length, 0)) AS bytes_removed,
+  sum(new_length - coalesce(old_length, 0)) AS net_bytes
+FROM changes
+WHERE type IN ('edit', 'new') AND bot IS NOT NULL AND server_name IS NOT NULL AND new_length IS NOT NULL
+GROUP BY ALL
+"""

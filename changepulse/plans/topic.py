@@ -219,3 +219,15 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0
     found, total = sketches.frequent_items(occurrences, "word", sketches.capacity_for(error))
     return (found.where(F.col("n_est") >= total * F.lit(share - error))
             .select(F.col("item").alias("word"), "n_est"))
+
+
+def late_share_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window size and topic partition: class records with a key, how many the late cut-off drops, and the share.
+
+    Shows where a live windowed count loses data: the hot partition, or the
+    short windows whose grace a delayed sender outruns.
+    """
+    marked = late.marked_records(staged_class_records(spark, tables_dir))
+    return (marked.groupBy("window_size", "partition")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("late")).alias("n_late"))
+            .withColumn("late_share", F.col("n_late").cast("double") / F.col("n_records").cast("double")))

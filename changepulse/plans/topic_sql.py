@@ -207,3 +207,9 @@ SELECT p.group_id, p.partition, p.resume_offset, p.log_end,
   (SELECT count(*) FROM topic_records r WHERE r.partition = p.partition AND r."offset" >= p.resume_offset) AS pending
 FROM pairs p
 """
+
+LATE_SHARE_PER_PARTITION_SQL = LATE_MARKED_CTE + """
+SELECT window_size, partition, count(*) AS n_records, count(*) FILTER (WHERE late) AS n_late,
+  CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM marked GROUP BY ALL
+"""

@@ -42,6 +42,8 @@ CASES = {
     "word_count": (topic.word_count, topic_sql.WORD_COUNT_SQL),
     "word_changelog": (topic.word_changelog, topic_sql.WORD_CHANGELOG_SQL),
     "pending_after_stop": (topic.pending_after_stop, topic_sql.PENDING_AFTER_STOP_SQL),
+    "length_change_per_wiki": (feed.length_change_per_wiki, feed_sql.LENGTH_CHANGE_PER_WIKI_SQL),
+    "late_share_per_partition": (topic.late_share_per_partition, topic_sql.LATE_SHARE_PER_PARTITION_SQL),
 }
 
 for _size, _suffix in (("1 hour", "1h"), ("24 hours", "24h"), ("7 days", "7d"), ("30 days", "30d")):
