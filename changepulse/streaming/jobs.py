@@ -69,13 +69,29 @@ def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpo
     ]
 
 
+PUBLISHED_METRIC = "published"
+
+
 def start_publish(frames: DataFrame, topic_dir: str, checkpoint_dir: str, topic: str = DEFAULT_TOPIC,
                   once: bool = True) -> StreamingQuery:
-    """Every valid message keyed by host, as topic-shaped files (a file sink)."""
-    records = as_topic_records(msg.keyed_records(frames, topic), extra=("seq",))
+    """Every valid message keyed by host, as topic-shaped files (a file sink).
+
+    Each batch reports how many messages it published as the observed metric
+    ``published`` (``n``) of the query's progress.
+    """
+    records = (as_topic_records(msg.keyed_records(frames, topic), extra=("seq",))
+               .observe(PUBLISHED_METRIC, F.count(F.lit(1)).alias("n")))
     return _writer(records, checkpoint_dir, once).format("parquet").option("path", topic_dir).start()
 
 
+def start_topic_copy(records: DataFrame, out_dir: str, checkpoint_dir: str, topic: str = "my-out",
+                     once: bool = True) -> StreamingQuery:
+    """Copy every record of a topic stream, byte for byte, to ``topic`` (topic-shaped files)."""
+    copied = records.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                            F.lit(topic).alias("topic"), "key", "value", "timestamp")
+    return _writer(copied, checkpoint_dir, once).format("parquet").option("path", out_dir).start()
+
+
 def window_count_updates(records: DataFrame, size: str, grace_seconds: int) -> DataFrame:
     """Live class counts per host and window, with a watermark of ``grace_seconds``."""
     recs = classes.class_records(records)

@@ -97,3 +97,29 @@ def test_window_stream_within_bounds(spark, landed, size):
         assert live.get(key, 0) <= n
         if (end - last).total_seconds() + grace > 0:
             assert live.get(key) == n, key
+
+
+def test_publish_stream_reports_published_per_batch(spark, landed, scratch_dir):
+    from changepulse.streaming import jobs
+    from changepulse.streaming.sources import frame_stream
+
+    query = jobs.start_publish(frame_stream(spark, landed, "feed_frames*.parquet", 1), f"{scratch_dir}/t",
+                               f"{scratch_dir}/c")
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p.get("observedMetrics")]
+    assert len(batches) == PIECES
+    total = sum(p["observedMetrics"][jobs.PUBLISHED_METRIC]["n"] for p in batches)
+    assert total == feed.valid_messages(spark, SF).count()
+
+
+def test_topic_copy_stream_is_byte_exact(spark, landed, scratch_dir):
+    from changepulse.streaming import jobs
+    from changepulse.streaming.sources import topic_stream
+
+    jobs.start_topic_copy(topic_stream(spark, landed, "topic_records*.parquet", 1), f"{scratch_dir}/out",
+                          f"{scratch_dir}/ck").awaitTermination()
+    copied = spark.read.parquet(f"{scratch_dir}/out").drop("topic")
+    source = spark.read.parquet(f"{SF}/topic_records.parquet").select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value",
+        "timestamp")
+    same(source, copied)
