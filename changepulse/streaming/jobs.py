@@ -37,24 +37,33 @@ def _writer(df: DataFrame, checkpoint: str, once: bool):
     return w.trigger(availableNow=True) if once else w
 
 
+# State store for keys that never expire (every word, every user).
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark, n: int | None):
-    """Start a stateful query with ``n`` state partitions.
+def state_settings(spark, n: int | None, unbounded_keys: bool = False):
+    """Start a stateful query with ``n`` state partitions and, for unbounded keys, RocksDB state.
 
-    Spark fixes the number of state partitions from the session's shuffle
-    setting when a query first starts and keeps it in the checkpoint; the
-    session setting is restored once the query has started.
+    Spark fixes both when a query first starts and keeps them in the
+    checkpoint, so the session settings are restored once the query runs.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {}
+    if n is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(n)
+    if unbounded_keys:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
@@ -118,7 +127,7 @@ def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_
         write_batch(batch.withColumn("message", update_message(
             F.col("type"), bot, host_language(F.col("server_name")), F.col("n"))), out_dir, batch_id)
 
-    with state_partitions(records.sparkSession, n_state_partitions):
+    with state_settings(records.sparkSession, n_state_partitions):
         return _writer(updates, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
@@ -137,7 +146,7 @@ def start_word_count(records: DataFrame, out_dir: str, checkpoint_dir: str, once
                                  F.encode("word", "UTF-8").alias("key"), long_to_bytes(F.col("n")).alias("value")),
                     out_dir, batch_id)
 
-    with state_partitions(records.sparkSession, n_state_partitions):
+    with state_settings(records.sparkSession, n_state_partitions, unbounded_keys=True):
         return _writer(counts, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
@@ -210,7 +219,7 @@ def start_producer_report(frames: DataFrame, out_dir: str, checkpoint_dir: str,
         write_batch(leaders, f"{out_dir}/leaders", batch_id)
         write_batch(report, f"{out_dir}/report", batch_id)
 
-    with state_partitions(frames.sparkSession, n_state_partitions):
+    with state_settings(frames.sparkSession, n_state_partitions, unbounded_keys=True):
         return _writer(summary, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
