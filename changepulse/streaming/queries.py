@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX, WINDOW_SIZES
+from changepulse.operators.totals import TOTAL_COLUMNS
 from changepulse.plans.feed import DEFAULT_FIRST_N
 from changepulse.plans.feed_jobs import CHANGE_TABLE_SCHEMA
 from changepulse.sources.workspace import new_run_folder
@@ -117,7 +118,7 @@ def stream_action_totals(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Live running totals of new pages and edits by bots and humans."""
     report = _report(spark, tables_dir, out_dir, files_per_batch).where(F.col("section") == "actions")
     return report.agg(*[F.coalesce(F.max(F.when(F.col("position") == i + 1, F.col("n"))), F.lit(0)).alias(c)
-                        for i, c in enumerate(jobs.TOTAL_COLUMNS)])
+                        for i, c in enumerate(TOTAL_COLUMNS)])
 
 
 def stream_top_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
