@@ -28,25 +28,17 @@ def new_run_folder(spark: SparkSession, job: str, location: str | None = None) -
     return f"{shared_root(spark, location)}/{job}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` usable; keeps a directory the cluster already names."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    folder = named or shared_root(spark) + "/rdd-checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def stage(df: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table and read it back.
 
     Used where a plan reads the same derived rows twice (a table of block
-    totals and the rows themselves) and the input is expensive to decode:
-    the rows are written once to the shared checkpoint folder and both sides
-    read them from there; a lost executor recovers them from the files.
+    totals and the rows themselves) and the input is expensive to decode.
+    The table goes to a fresh folder under the shared checkpoint folder, so
+    both readers - and any task retried after a lost executor - read the
+    files instead of decoding the input again. (An RDD checkpoint of an
+    uncached plan would compute it twice: once to count, once to write.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{shared_root(spark, location)}/staged/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
