@@ -123,3 +123,15 @@ def test_topic_copy_stream_is_byte_exact(spark, landed, scratch_dir):
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value",
         "timestamp")
     same(source, copied)
+
+
+def test_window_stream_resumes_and_matches_batch_when_in_order(spark, scratch_dir, tmp_path):
+    folder = str(tmp_path / "topic")
+    order = ["timestamp", "partition", "offset"]
+    land(SF, "topic_records", folder, order, PIECES, 0, 2)
+    sq.stream_window_counts(spark, folder, "24 hours", out_dir=scratch_dir)
+    land(SF, "topic_records", folder, order, PIECES, 2, PIECES)
+    final = sq.stream_window_counts(spark, folder, "24 hours", out_dir=scratch_dir)
+    batch = (topic.activity_all_windows(spark, SF).where(F.col("window_size") == "24 hours")
+             .drop("window_size", "language"))
+    same(batch, final)
