@@ -42,3 +42,13 @@ def broker_stream(spark: SparkSession, servers: str, topic: str,
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
             .load())
+
+
+def read_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The state a stateful stream keeps in its checkpoint, as rows ``key, value, partition_id``.
+
+    For the word count the key holds the word and the value the aggregate
+    buffer with its running total (``count``): what the stream would resume
+    from after a stop.
+    """
+    return spark.read.format("statestore").load(checkpoint_dir)

@@ -135,3 +135,12 @@ def test_window_stream_resumes_and_matches_batch_when_in_order(spark, scratch_di
     batch = (topic.activity_all_windows(spark, SF).where(F.col("window_size") == "24 hours")
              .drop("window_size", "language"))
     same(batch, final)
+
+
+def test_word_count_state_holds_the_totals(spark, landed, scratch_dir):
+    from changepulse.streaming.sources import read_state
+
+    sq.stream_word_count(spark, landed, out_dir=scratch_dir)
+    state = read_state(spark, f"{scratch_dir}/checkpoint").select(
+        F.col("key.word").alias("word"), F.col("value.count").alias("n"))
+    same(topic.word_count(spark, SF), state)
