@@ -20,6 +20,7 @@ DEFAULT_TOPIC = "recent-changes"
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed frames of ``tables_dir``."""
     return read_table(spark, tables_dir, "feed_frames")
 
 
@@ -100,6 +101,7 @@ def flat_edit_records(change_rows: DataFrame) -> DataFrame:
 
 
 def flat_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat, labelled record of every edit: id, domain, namespace label, title, time, user and actor."""
     return flat_edit_records(changes(spark, tables_dir))
 
 
@@ -109,10 +111,12 @@ def action_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edits_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits per user across all hosts, with the ``seq`` of the user's first edit."""
     return edit_counts(changes(spark, tables_dir), ["user_name"])
 
 
 def edits_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits per host, with the ``seq`` of the host's first edit."""
     return edit_counts(changes(spark, tables_dir), ["server_name"])
 
 
@@ -124,10 +128,12 @@ def edits_per_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` users with the most edits, ties to the earlier first edit."""
     return top_k(edit_counts(changes(spark, tables_dir), ["user_name"]), k).select("rank", "user_name", "n_edits")
 
 
 def top_wikis(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` hosts with the most edits, ties to the earlier first edit."""
     return top_k(edit_counts(changes(spark, tables_dir), ["server_name"]), k).select("rank", "server_name", "n_edits")
 
 

@@ -15,14 +15,17 @@ from changepulse.sources.workspace import new_run_folder, stage
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change-topic records of ``tables_dir``."""
     return read_table(spark, tables_dir, "topic_records")
 
 
 def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer groups' committed positions of ``tables_dir``."""
     return read_table(spark, tables_dir, "consumer_commits")
 
 
 def class_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records in one of the four action/actor classes that carry a host key."""
     return classes.class_records(records(spark, tables_dir))
 
 
@@ -37,6 +40,7 @@ def decode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def action_actor_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded record in a class, with its type and actor."""
     return classes.action_actor_classes(topic_ops.decode_records(records(spark, tables_dir)))
 
 
@@ -128,10 +132,12 @@ def activity_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bot_share_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the four class counts over all time and the bots' share of edits."""
     return activity.bot_share_per_host(class_records(spark, tables_dir))
 
 
 def busiest_hour_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the hour with the most class records; ties to the earliest hour."""
     return activity.busiest_hour_per_host(class_records(spark, tables_dir))
 
 
