@@ -24,3 +24,19 @@ def advanced(positions: DataFrame, read: DataFrame) -> DataFrame:
     moved = read.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     return (positions.unionByName(moved)
             .groupBy("partition").agg(F.max("next_offset").alias("next_offset")))
+
+
+def in_range(records: DataFrame, start: DataFrame, end: DataFrame) -> DataFrame:
+    """Records from the ``start`` positions (inclusive) to the ``end`` positions (exclusive).
+
+    A job first fixes its end positions and then reads exactly this range, so
+    records landing while it runs wait for the next run instead of slipping
+    past the committed position uncounted. Both position tables have one row
+    per topic partition and are broadcast.
+    """
+    lo = start.select("partition", F.col("next_offset").alias("_from"))
+    hi = end.select("partition", F.col("next_offset").alias("_to"))
+    return (records.join(F.broadcast(hi), "partition")
+            .join(F.broadcast(lo), "partition", "left")
+            .where((F.col("offset") >= F.coalesce(F.col("_from"), F.lit(0))) & (F.col("offset") < F.col("_to")))
+            .drop("_from", "_to"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changepulse.functions.labels import host_language, update_message
 from changepulse.operators import activity, classes, late, offsets, words
-from changepulse.operators.positions import POSITION_SCHEMA, advanced, unread
+from changepulse.operators.positions import POSITION_SCHEMA, advanced, in_range, unread
 from changepulse.plans.topic import pipe_topic
 from changepulse.sources.sinks import as_topic_records, write_table
 from changepulse.sources.state import JobState
@@ -32,6 +32,13 @@ def _merge_counts(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataF
     return stored.unionByName(delta).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+def _claim_range(state: JobState, attempt: str, records: DataFrame) -> DataFrame:
+    """Fix this run's end positions (written with the attempt) and return the records up to them."""
+    start = state.read("positions", POSITION_SCHEMA)
+    end = state.write(attempt, "positions", advanced(start, unread(records, start).select("partition", "offset")))
+    return in_range(records, start, end)
+
+
 def _changed(merged: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """New totals of the keys a run touched."""
     return merged.join(delta.select(*keys), keys, "left_semi")
@@ -49,8 +56,7 @@ def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str) -
     """
     state = JobState(spark, state_dir)
     attempt = state.begin()
-    positions = state.read("positions", POSITION_SCHEMA)
-    fresh = unread(records, positions)
+    fresh = _claim_range(state, attempt, records)
     recs = state.write(attempt, "class_records", classes.class_records(fresh))
     carried = state.read("stream_time", STREAM_TIME_SCHEMA).withColumnRenamed("seen", "carried")
     timed = (late.with_stream_time(recs)
@@ -68,7 +74,6 @@ def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str) -
     state.write(attempt, "stream_time", state.read("stream_time", STREAM_TIME_SCHEMA)
                 .unionByName(recs.groupBy("partition", "type", "bot").agg(F.max("ts").alias("seen")))
                 .groupBy("partition", "type", "bot").agg(F.max("seen").alias("seen")))
-    state.write(attempt, "positions", advanced(positions, fresh.select("partition", "offset")))
     state.finish(attempt)
     return merged
 
@@ -87,12 +92,10 @@ def run_word_count(spark: SparkSession, records: DataFrame, state_dir: str) -> D
     """
     state = JobState(spark, state_dir)
     attempt = state.begin()
-    positions = state.read("positions", POSITION_SCHEMA)
-    fresh = unread(records, positions)
+    fresh = _claim_range(state, attempt, records)
     delta = state.write(attempt, "delta", words.topic_word_counts(fresh))
     merged = state.write(attempt, "counts", _merge_counts(state.read("counts", WORD_SCHEMA), delta, ["word"]))
     state.write(attempt, "out_pop", words.word_count_wire(_changed(merged, delta, ["word"])))
-    state.write(attempt, "positions", advanced(positions, fresh.select("partition", "offset")))
     state.finish(attempt)
     return merged
 
@@ -114,11 +117,12 @@ def run_topic_copy(spark: SparkSession, records: DataFrame, state_dir: str, topi
     Returns every record copied by the committed runs.
     """
     state = JobState(spark, state_dir)
-    positions = state.read("positions", POSITION_SCHEMA)
-    fresh = unread(records, positions)
-    copied = fresh.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                          F.lit(topic).alias("topic"), "key", "value", "timestamp")
-    state.commit({"copied": copied, "positions": advanced(positions, fresh.select("partition", "offset"))})
+    attempt = state.begin()
+    fresh = _claim_range(state, attempt, records)
+    state.write(attempt, "copied", fresh.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.lit(topic).alias("topic"), "key", "value", "timestamp"))
+    state.finish(attempt)
     done = state.committed_attempts().select("attempt")
     every = spark.read.schema(COPY_SCHEMA + ", attempt STRING").parquet(f"{state_dir}/copied")
     return (every.join(F.broadcast(done), "attempt", "left_semi")
@@ -131,11 +135,22 @@ def topic_copy_run(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return run_topic_copy(spark, read_table(spark, tables_dir, "topic_records"), folder)
 
 
-def _commit_positions(spark: SparkSession, group_id: str, records: DataFrame, pending: DataFrame,
-                      commits: DataFrame, out_dir: str) -> None:
-    """Write the group's new committed positions after its pending records are done."""
-    start = offsets.resume_positions(commits, group_id).select("partition", F.col("resume_offset").alias("next_offset"))
-    ends = advanced(start, pending.select("partition", "offset"))
+def _resume_range(spark: SparkSession, group_id: str, records: DataFrame, commits: DataFrame,
+                  out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The group's pending records, up to end positions fixed (and written) before reading them.
+
+    Returns ``(pending, ends)``; ``ends`` is one row per topic partition with
+    the position after the last pending record.
+    """
+    start = offsets.resume_positions(commits, group_id).select(
+        "partition", F.col("resume_offset").alias("next_offset"))
+    write_table(advanced(start, unread(records, start).select("partition", "offset")), f"{out_dir}/ends")
+    ends = spark.read.schema(POSITION_SCHEMA).parquet(f"{out_dir}/ends")
+    return in_range(records, start, ends), ends
+
+
+def _commit_positions(group_id: str, records: DataFrame, ends: DataFrame, out_dir: str) -> None:
+    """Write the group's new committed positions once its pending records are done."""
     topics = records.groupBy("partition").agg(F.max("topic").alias("topic"))
     new_commits = ends.join(F.broadcast(topics), "partition", "left")
     write_table(new_commits.select(F.lit(group_id).alias("group_id"), "topic", "partition",
@@ -148,15 +163,15 @@ def restart_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
                           group_id: str = WINDOWS_GROUP) -> DataFrame:
     """Counts a stopped windowed-count job adds when it resumes from its committed positions.
 
-    Writes the counts and the group's new positions to a new run folder.
+    Writes the counts and then the group's new positions to a new run folder.
     """
     folder = out_dir or new_run_folder(spark, "restart-windows")
     records = read_table(spark, tables_dir, "topic_records")
     commits = read_table(spark, tables_dir, "consumer_commits")
-    _, pending = offsets.split_at_positions(records, commits, group_id)
+    pending, ends = _resume_range(spark, group_id, records, commits, folder)
     counts = activity.all_window_counts(classes.class_records(pending), with_language=False)
     write_table(counts, f"{folder}/counts")
-    _commit_positions(spark, group_id, records, pending, commits, folder)
+    _commit_positions(group_id, records, ends, folder)
     return spark.read.parquet(f"{folder}/counts")
 
 
@@ -166,9 +181,9 @@ def restart_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder = out_dir or new_run_folder(spark, "restart-words")
     records = read_table(spark, tables_dir, "topic_records")
     commits = read_table(spark, tables_dir, "consumer_commits")
-    _, pending = offsets.split_at_positions(records, commits, group_id)
+    pending, ends = _resume_range(spark, group_id, records, commits, folder)
     write_table(words.topic_word_counts(pending), f"{folder}/counts")
-    _commit_positions(spark, group_id, records, pending, commits, folder)
+    _commit_positions(group_id, records, ends, folder)
     return spark.read.parquet(f"{folder}/counts")
 
 
@@ -179,14 +194,12 @@ def upsert_counts(spark: SparkSession, state_dir: str, records: DataFrame) -> Da
     with the merge, so merging the same records again adds nothing.
     """
     state = JobState(spark, state_dir)
-    positions = state.read("positions", POSITION_SCHEMA)
-    fresh = unread(records, positions)
+    attempt = state.begin()
+    fresh = _claim_range(state, attempt, records)
     delta = activity.all_window_counts(classes.class_records(fresh), with_language=False)
-    state.commit({
-        "counts": _merge_counts(state.read("counts", COUNT_SCHEMA), delta, COUNT_KEYS),
-        "positions": advanced(positions, fresh.select("partition", "offset")),
-    })
-    return state.read("counts", COUNT_SCHEMA)
+    merged = state.write(attempt, "counts", _merge_counts(state.read("counts", COUNT_SCHEMA), delta, COUNT_KEYS))
+    state.finish(attempt)
+    return merged
 
 
 def upsert_window_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
