@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changepulse.functions.json_fields import change_columns
 from changepulse.operators import messages as msg
 from changepulse.operators.rankings import DEFAULT_TOP
 from changepulse.operators.totals import statistics_report
@@ -19,7 +20,7 @@ CHANGE_TABLE_SCHEMA = (
     "server_name STRING, domain STRING, event_dt STRING, namespace INT, title STRING, "
     "old_length BIGINT, new_length BIGINT"
 )
-QUARANTINE_SCHEMA = "seq BIGINT, event STRING, data STRING, reason STRING"
+INGEST_SCHEMA = CHANGE_TABLE_SCHEMA + ", event STRING, data STRING, reason STRING, outcome STRING"
 
 
 def run_producer(spark: SparkSession, frames: DataFrame, out_dir: str, n: int = DEFAULT_FIRST_N,
@@ -58,28 +59,50 @@ def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Append the valid messages of ``frames`` to the typed change table, the rest to quarantine.
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
+
+def clean_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed change table held by an ingest table."""
+    return (spark.read.parquet(table_dir).where(F.col("outcome") == CLEAN)
+            .select(*[c.split()[0] for c in CHANGE_TABLE_SCHEMA.split(", ")]))
+
+
+def quarantined_frames(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined frames held by an ingest table, with their reason."""
+    return (spark.read.parquet(table_dir).where(F.col("outcome") == QUARANTINE)
+            .select("seq", "event", "data", "reason"))
+
+
+def ingest_rows(frames: DataFrame) -> DataFrame:
+    """Rows of an ingest table for ``frames``: typed fields, the frame for quarantined rows, ``outcome``."""
+    judged = msg.frame_reason(frames)
+    rejected = F.col("reason").isNotNull()
+    return judged.select(
+        F.col("seq"), F.col("received_at").alias("ts"), *change_columns(F.col("body")),
+        F.col("event"), F.when(rejected, F.col("data")).alias("data"), F.col("reason"),
+        F.when(rejected, F.lit(QUARANTINE)).otherwise(F.lit(CLEAN)).alias("outcome"))
+
+
+def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str) -> DataFrame:
+    """Append ``frames`` to an ingest table: valid messages typed, the rest quarantined.
+
+    One pass parses each body once and writes both parts in one job, as the
+    ``outcome=clean`` and ``outcome=quarantine`` partitions of one table.
     Frames whose ``seq`` is already stored are skipped, so ingesting the same
-    files again adds no rows. Returns the typed table as stored.
+    files again adds no rows. Returns the typed change table as stored.
     """
-    marked = msg.frame_reason(frames)
-    good = msg.decode_bodies(marked.where(F.col("reason").isNull()))
-    bad = marked.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
-    stored = _existing(spark, table_dir, CHANGE_TABLE_SCHEMA)
+    rows = ingest_rows(frames)
+    stored = _existing(spark, table_dir, INGEST_SCHEMA)
     if stored is not None:
-        good = good.join(stored.select("seq"), "seq", "left_anti")
-    held = _existing(spark, quarantine_dir, QUARANTINE_SCHEMA)
-    if held is not None:
-        bad = bad.join(held.select("seq"), "seq", "left_anti")
-    good.write.mode("append").parquet(table_dir)
-    bad.write.mode("append").parquet(quarantine_dir)
-    return spark.read.schema(CHANGE_TABLE_SCHEMA).parquet(table_dir)
+        rows = rows.join(stored.select("seq"), "seq", "left_anti")
+    rows.write.mode("append").partitionBy("outcome").parquet(table_dir)
+    return clean_changes(spark, table_dir)
 
 
 def feed_ingest_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest job: landed frames to the typed change table and a quarantine, in a new run folder."""
     folder = out_dir or new_run_folder(spark, "ingest")
     frames = spark.read.schema(FRAME_SCHEMA).parquet(table_path(tables_dir, "feed_frames"))
-    return ingest_frames(spark, frames, f"{folder}/changes", f"{folder}/quarantine")
+    return ingest_frames(spark, frames, f"{folder}/frames")

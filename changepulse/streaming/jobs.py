@@ -26,6 +26,7 @@ from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 from changepulse.operators.totals import ACTION_LABELS, TOTAL_COLUMNS
 from changepulse.operators.words import WORD_TOPIC, value_text
 from changepulse.plans.feed import DEFAULT_TOPIC
+from changepulse.plans.feed_jobs import ingest_rows
 from changepulse.sources.sinks import as_topic_records
 from changepulse.streaming.batches import read_batches, write_batch
 
@@ -64,16 +65,15 @@ def state_settings(spark, n: int | None, unbounded_keys: bool = False):
                 spark.conf.set(k, v)
 
 
-def start_ingest(frames: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                 once: bool = True) -> list[StreamingQuery]:
-    """Typed change table and quarantine from a stream of landed frames (two file sinks)."""
-    marked = msg.frame_reason(frames)
-    good = msg.decode_bodies(marked.where(F.col("reason").isNull()))
-    bad = marked.where(F.col("reason").isNotNull()).select("seq", "event", "data", "reason")
-    return [
-        _writer(good, f"{checkpoint_dir}/changes", once).format("parquet").option("path", table_dir).start(),
-        _writer(bad, f"{checkpoint_dir}/quarantine", once).format("parquet").option("path", quarantine_dir).start(),
-    ]
+def start_ingest(frames: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Ingest table from a stream of landed frames: typed changes and quarantine in one file sink.
+
+    Each frame is parsed once; the sink's commit log makes every row appear
+    exactly once, whatever the batch sizes or restarts. The two parts are the
+    ``outcome`` partitions of the table.
+    """
+    return (_writer(ingest_rows(frames), checkpoint_dir, once).format("parquet")
+            .partitionBy("outcome").option("path", table_dir).start())
 
 
 PUBLISHED_METRIC = "published"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX, WINDOW_SIZES
 from changepulse.operators.totals import TOTAL_COLUMNS
 from changepulse.plans.feed import DEFAULT_FIRST_N
-from changepulse.plans.feed_jobs import CHANGE_TABLE_SCHEMA
+from changepulse.plans.feed_jobs import clean_changes
 from changepulse.sources.workspace import new_run_folder
 from changepulse.streaming import jobs
 from changepulse.streaming.batches import last_batch, latest_per_key, read_batches
@@ -47,9 +47,9 @@ def stream_ingest_frames(spark: SparkSession, tables_dir: str, out_dir: str | No
                          files_per_batch: int = 1) -> DataFrame:
     """Streaming ingest of landed frames into the typed change table and a quarantine."""
     folder = out_dir or new_run_folder(spark, "stream-ingest")
-    _run(jobs.start_ingest(_frames(spark, tables_dir, files_per_batch), f"{folder}/changes",
-                           f"{folder}/quarantine", f"{folder}/checkpoints"))
-    return spark.read.schema(CHANGE_TABLE_SCHEMA).parquet(f"{folder}/changes")
+    _run([jobs.start_ingest(_frames(spark, tables_dir, files_per_batch), f"{folder}/frames",
+                            f"{folder}/checkpoint")])
+    return clean_changes(spark, f"{folder}/frames")
 
 
 def stream_publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

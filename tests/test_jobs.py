@@ -47,8 +47,7 @@ def test_ingest_is_idempotent(spark, scratch_dir):
     again = feed_jobs.feed_ingest_clean(spark, SF, out_dir=out)
     assert again.count() == n
     same(feed.changes(spark, SF), again)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    same(feed.rejected_frames(spark, SF), quarantine)
+    same(feed.rejected_frames(spark, SF), feed_jobs.quarantined_frames(spark, os.path.join(out, "frames")))
 
 
 def test_window_counts_run_equals_late_cutoff(spark, scratch_dir):

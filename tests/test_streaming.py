@@ -43,8 +43,9 @@ def same(a, b):
 
 def test_ingest_stream_equals_batch(spark, landed, scratch_dir):
     same(feed.changes(spark, SF), sq.stream_ingest_frames(spark, landed, out_dir=scratch_dir))
-    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
-    same(feed.rejected_frames(spark, SF), quarantine)
+    from changepulse.plans.feed_jobs import quarantined_frames
+
+    same(feed.rejected_frames(spark, SF), quarantined_frames(spark, f"{scratch_dir}/frames"))
 
 
 def test_ingest_stream_resumes_without_duplicates(spark, scratch_dir, tmp_path):
