@@ -18,10 +18,11 @@ from changepulse.functions.tokens import tokens
 from changepulse.functions.wire import long_to_bytes
 from changepulse.operators.prefix import running_count
 
-# Records per time block of the word changelog. A word that occurs in every
-# record (a field name) has about this many rows in one block, all numbered by
-# one task; the block length in seconds follows from the data's time span.
-CHANGELOG_BLOCK_RECORDS = 2_000_000
+# Records per time block of the word changelog. A word has at most this many
+# records' worth of occurrences in one block, all numbered by one task (a few
+# million rows even for a word repeated in every comment); the block length in
+# seconds follows from the data's time span.
+CHANGELOG_BLOCK_RECORDS = 500_000
 
 # Block length meaning "one block holds everything".
 SINGLE_BLOCK = 1 << 62
