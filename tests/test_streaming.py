@@ -145,3 +145,35 @@ def test_word_count_state_holds_the_totals(spark, landed, scratch_dir):
     state = read_state(spark, f"{scratch_dir}/checkpoint").select(
         F.col("key.word").alias("word"), F.col("value.count").alias("n"))
     same(topic.word_count(spark, SF), state)
+
+
+def _land_one_per_file(folder, times):
+    import datetime as dt
+    import json as js
+
+    import pyarrow as pa
+
+    os.makedirs(folder, exist_ok=True)
+    host = "en.wikipedia.org"
+    for i, when in enumerate(times):
+        # One made-up human edit per file, all on one host and partition.
+        value = js.dumps({"type": "edit", "bot": False, "user": "Zoe", "server_name": host}).encode()
+        stamp = dt.datetime.fromisoformat(f"2024-{when}:00").replace(tzinfo=dt.timezone.utc)
+        table = pa.table({
+            "key": pa.array([host.encode()], pa.binary()), "value": pa.array([value], pa.binary()),
+            "topic": ["recent-changes"], "partition": pa.array([0], pa.int32()), "offset": pa.array([i], pa.int64()),
+            "timestamp": pa.array([stamp], pa.timestamp("us", tz="UTC")), "timestampType": pa.array([0], pa.int32()),
+        })
+        pq.write_table(table, f"{folder}/topic_records-{i:04d}.parquet")
+        time.sleep(0.05)
+
+
+def test_watermark_drops_late_edits_batch_by_batch(spark, tmp_path):
+    times = ["01-01 00:10", "01-01 23:59", "01-01 23:59", "01-01 00:20", "01-02 00:00",
+             "01-01 00:30", "01-01 00:40", "01-01 01:10"]
+    folder = str(tmp_path / "late")
+    _land_one_per_file(folder, times)
+    for size, expected in (("1 hour", 3), ("24 hours", 5)):
+        counts = sq.stream_window_counts(spark, folder, size, out_dir=str(tmp_path / size.replace(" ", "")))
+        first = counts.where(F.col("window_start") == F.lit("2024-01-01 00:00:00").cast("timestamp")).collect()
+        assert [r["n"] for r in first] == [expected], size
