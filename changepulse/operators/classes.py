@@ -37,12 +37,11 @@ def action_actor_classes(decoded: DataFrame) -> DataFrame:
             .select("partition", "offset", "type", user_type(F.col("bot")).alias("user_type")))
 
 
-def class_records(records: DataFrame, with_user: bool = False) -> DataFrame:
+def class_records(records: DataFrame) -> DataFrame:
     """Class records of raw topic records that carry a key: the input of every windowed count.
 
     Only the fields the counts need are read from each value. Columns:
-    ``partition, offset, ts, server_name`` (the key as text), ``type``, ``bot``,
-    and ``user_name`` when asked for.
+    ``partition, offset, ts, server_name`` (the key as text), ``type`` and ``bot``.
     """
     body = F.col("body")
     cols = [
@@ -51,8 +50,6 @@ def class_records(records: DataFrame, with_user: bool = False) -> DataFrame:
         typed_field(body, "$.type", "string").alias("type"),
         typed_field(body, "$.bot", "boolean").alias("bot"),
     ]
-    if with_user:
-        cols.append(typed_field(body, "$.user", "string").alias("user_name"))
     with_key = records.where(F.col("key").isNotNull())
     return (with_parsed(with_key, parse_json_bytes(F.col("value")))
             .select(*cols)

@@ -148,3 +148,19 @@ def test_routed_updates_split_by_topic(spark, scratch_dir):
     routed = topic.routed_updates(spark, SF, out_dir=out)
     assert routed.count() == topic.activity_all_windows(spark, SF).count()
     assert {d for d in os.listdir(out) if d.startswith("topic=")} == {f"topic=pipe-{i}" for i in range(1, 17)}
+
+
+def test_topic_copy_keeps_null_keys_and_values(spark, scratch_dir):
+    odd = tables_dir("odd")
+    copied = topic_jobs.topic_copy_run(spark, odd, state_dir=os.path.join(scratch_dir, "odd-copy"))
+    source = read_table(spark, odd, "topic_records").select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value",
+        "timestamp")
+    assert source.where("key IS NULL OR value IS NULL").count() > 0
+    same(source, copied)
+
+
+def test_window_counts_run_on_odd_rows(spark, scratch_dir):
+    odd = tables_dir("odd")
+    counts = topic_jobs.window_counts_run(spark, odd, state_dir=os.path.join(scratch_dir, "odd-w"))
+    same(topic.late_cutoff_counts(spark, odd), counts)
