@@ -28,7 +28,7 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """
     group = list(group)
     if block is None:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     in_block = Window.partitionBy(*group, "_block")
     inside = (df.withColumn("_block", block)
               .withColumn("_rank", F.row_number().over(in_block.orderBy(*order)))
@@ -40,7 +40,7 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                    F.lit(0)))
                .drop("_rows"))
     return (inside.drop("_rows").join(earlier, [*group, "_block"])
-            .withColumn(name, F.col("_before") + F.col("_rank"))
+            .withColumn(name, (F.col("_before") + F.col("_rank")).cast("bigint"))
             .drop("_block", "_before", "_rank"))
 
 

@@ -28,3 +28,9 @@ def test_block_length_follows_volume(spark):
     records = read_table(spark, SF, "topic_records")
     assert words.changelog_block_seconds(records) == words.SINGLE_BLOCK
     assert 0 < words.changelog_block_seconds(records, block_records=100) < 45 * 86400
+
+
+def test_running_counts_are_bigint(spark):
+    recs = classes.class_records(read_table(spark, SF, "topic_records"))
+    for blocks in (37, 1 << 40):
+        assert dict(changelog.count_changelog(recs, block_rows=blocks).dtypes)["n"] == "bigint"
