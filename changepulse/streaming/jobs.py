@@ -27,6 +27,7 @@ from changepulse.operators.totals import ACTION_LABELS, TOTAL_COLUMNS
 from changepulse.operators.words import WORD_TOPIC, value_text
 from changepulse.plans.feed import DEFAULT_TOPIC
 from changepulse.plans.feed_jobs import ingest_rows
+from changepulse.plans.topic import pipe_topic
 from changepulse.sources.sinks import as_topic_records
 from changepulse.streaming.batches import read_batches, write_batch
 
@@ -115,8 +116,12 @@ UPDATE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, server_name STRI
 
 def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_dir: str,
                         grace_seconds: int | None = None, once: bool = True,
-                        n_state_partitions: int | None = None) -> StreamingQuery:
-    """Live windowed counts of one size; each batch writes its changed counts with log lines."""
+                        n_state_partitions: int | None = None, routed_dir: str | None = None) -> StreamingQuery:
+    """Live windowed counts of one size; each batch writes its changed counts with log lines.
+
+    With ``routed_dir`` each changed count is also sent to its topic
+    ``pipe-K``, host as key and value, as topic-shaped files split by topic.
+    """
     grace = DEFAULT_GRACE[size] if grace_seconds is None else grace_seconds
     updates = window_count_updates(records, size, grace)
 
@@ -124,6 +129,11 @@ def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_
         bot = F.col("user_type") == F.lit("bot")
         write_batch(batch.withColumn("message", update_message(
             F.col("type"), bot, host_language(F.col("server_name")), F.col("n"))), out_dir, batch_id)
+        if routed_dir:
+            routed = batch.select(pipe_topic(F.lit(size), F.col("type"), F.col("user_type")).alias("topic"),
+                                  "window_start", F.col("server_name").alias("key"),
+                                  F.col("server_name").alias("value"))
+            write_batch(as_topic_records(routed, extra=("window_start",)), routed_dir, batch_id)
 
     with state_settings(records.sparkSession, n_state_partitions):
         return _writer(updates, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()

@@ -69,7 +69,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str, size: str, out_di
     folder = out_dir or new_run_folder(spark, f"stream-windows-{SIZE_SUFFIX[size]}")
     _run([jobs.start_window_counts(_topic(spark, tables_dir, files_per_batch), size, f"{folder}/updates",
                                    f"{folder}/checkpoint", grace_seconds,
-                                   n_state_partitions=_cores(spark))])
+                                   n_state_partitions=_cores(spark), routed_dir=f"{folder}/routed")])
     updates = read_batches(spark, f"{folder}/updates", jobs.UPDATE_SCHEMA).drop("message")
     final = latest_per_key(updates, ["window_start", "server_name", "type", "user_type"])
     return final.select("window_start", "window_end", "server_name", "type", "user_type", "n")

@@ -177,3 +177,12 @@ def test_watermark_drops_late_edits_batch_by_batch(spark, tmp_path):
         counts = sq.stream_window_counts(spark, folder, size, out_dir=str(tmp_path / size.replace(" ", "")))
         first = counts.where(F.col("window_start") == F.lit("2024-01-01 00:00:00").cast("timestamp")).collect()
         assert [r["n"] for r in first] == [expected], size
+
+
+def test_window_stream_routes_to_its_pipes(spark, landed, scratch_dir):
+    from changepulse.streaming.batches import read_batches
+
+    sq.stream_window_counts(spark, landed, "7 days", out_dir=scratch_dir)
+    routed = read_batches(spark, f"{scratch_dir}/routed", "topic STRING, window_start TIMESTAMP, key BINARY, value BINARY")
+    assert {r[0] for r in routed.select("topic").distinct().collect()} == {"pipe-9", "pipe-10", "pipe-11", "pipe-12"}
+    assert routed.where("key != value").count() == 0
