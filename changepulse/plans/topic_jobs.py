@@ -125,7 +125,7 @@ def run_topic_copy(spark: SparkSession, records: DataFrame, state_dir: str, topi
     state.finish(attempt)
     done = state.committed_attempts().select("attempt")
     every = spark.read.schema(COPY_SCHEMA + ", attempt STRING").parquet(f"{state_dir}/copied")
-    return (every.join(F.broadcast(done), "attempt", "left_semi")
+    return (every.join(done, "attempt", "left_semi")
             .select("source_partition", "source_offset", "key", "value", "timestamp"))
 
 
