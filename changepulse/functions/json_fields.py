@@ -27,11 +27,6 @@ def parse_json_text(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_json_text(text: Column) -> Column:
-    """True when ``text`` parses as one JSON value; false for null, empty or broken text."""
-    return F.coalesce(parse_json_text(text).isNotNull(), F.lit(False))
-
-
 def utf8_text(raw: Column) -> Column:
     """Bytes read as UTF-8 text, each invalid sequence replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(raw.cast("string"))

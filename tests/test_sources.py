@@ -16,3 +16,12 @@ def test_json_landed_frames_decode_like_parquet(spark, tmp_path):
     from_parquet = msg.change_table(read_frames(spark, table_path(SF, "feed_frames")))
     cols = from_parquet.columns
     assert rows_of(from_json.toPandas(), cols) == rows_of(from_parquet.toPandas(), cols)
+
+
+def test_topic_files_reader_equals_table_reader(spark):
+    from changepulse.sources.tables import read_topic_files
+
+    by_path = read_topic_files(spark, table_path(SF, "topic_records"))
+    by_name = read_table(spark, SF, "topic_records")
+    assert by_path.schema == by_name.schema
+    assert by_path.exceptAll(by_name).count() == 0 and by_name.exceptAll(by_path).count() == 0
