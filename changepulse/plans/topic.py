@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changepulse.functions.labels import host_language, update_message, user_type
+from changepulse.functions.labels import host_language, namespace_label, update_message, user_type
 from changepulse.operators import activity, changelog, classes, late, offsets, sketches, words
 from changepulse.operators import topic as topic_ops
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
@@ -237,3 +237,19 @@ def late_share_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (marked.groupBy("window_size", "partition")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("late")).alias("n_late"))
             .withColumn("late_share", F.col("n_late").cast("double") / F.col("n_records").cast("double")))
+
+
+def activity_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily class counts per host and namespace label: where bots and humans create and edit.
+
+    Records decoded once; hosts are record keys (null keys left out); the
+    namespace label is ``unknown`` for unlisted or missing codes.
+    """
+    decoded = topic_ops.decode_records(records(spark, tables_dir), keep=("host",))
+    recs = decoded.where(classes.in_class(F.col("type"), F.col("bot")) & F.col("host").isNotNull())
+    return (recs.groupBy(activity.window_start(F.col("ts"), 86400).alias("window_start"),
+                         F.col("host").alias("server_name"),
+                         namespace_label(F.col("namespace")).alias("namespace"), "type", "bot")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("window_start", "server_name", "namespace", "type",
+                    user_type(F.col("bot")).alias("user_type"), "n"))

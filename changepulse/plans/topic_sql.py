@@ -213,3 +213,22 @@ SELECT window_size, partition, count(*) AS n_records, count(*) FILTER (WHERE lat
   CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
 FROM marked GROUP BY ALL
 """
+
+ACTIVITY_BY_NAMESPACE_SQL = TOPIC_DECODED_CTE + """
+, labels(code, label) AS (VALUES
+  (-2, 'Media'), (-1, 'Special'), (0, 'main namespace'), (1, 'Talk'),
+  (2, 'User'), (4, 'Wikipedia'), (6, 'File'), (8, 'MediaWiki'), (10, 'Template'),
+  (12, 'Help'), (14, 'Category'), (100, 'Portal'), (108, 'Book'), (118, 'Draft'),
+  (446, 'Education Program'), (710, 'TimedText'), (828, 'Module'), (2300, 'Gadget'),
+  (2302, 'Gadget definition')
+), all_labels AS (
+  SELECT code, label FROM labels
+  UNION ALL SELECT code + 1, label || ' Talk' FROM labels WHERE code >= 2
+)
+SELECT to_timestamp((epoch_us(d.ts) // 86400000000) * 86400) AS window_start, d.host AS server_name,
+  coalesce(l.label, 'unknown') AS namespace, d.type, CASE WHEN d.bot THEN 'bot' ELSE 'human' END AS user_type,
+  count(*) AS n
+FROM decoded d LEFT JOIN all_labels l ON l.code = d.namespace
+WHERE d.host IS NOT NULL AND d.type IN ('new', 'edit') AND d.bot IS NOT NULL
+GROUP BY ALL
+"""

@@ -44,6 +44,7 @@ CASES = {
     "pending_after_stop": (topic.pending_after_stop, topic_sql.PENDING_AFTER_STOP_SQL),
     "length_change_per_wiki": (feed.length_change_per_wiki, feed_sql.LENGTH_CHANGE_PER_WIKI_SQL),
     "late_share_per_partition": (topic.late_share_per_partition, topic_sql.LATE_SHARE_PER_PARTITION_SQL),
+    "activity_by_namespace": (topic.activity_by_namespace, topic_sql.ACTIVITY_BY_NAMESPACE_SQL),
 }
 
 for _size, _suffix in (("1 hour", "1h"), ("24 hours", "24h"), ("7 days", "7d"), ("30 days", "30d")):
