@@ -42,14 +42,19 @@ def frame_reason(frames: DataFrame) -> DataFrame:
 
 
 def valid_bodies(frames: DataFrame) -> DataFrame:
-    """Valid messages with their parsed ``body``."""
-    return with_body(frames).where(_is_message(F.col("event")) & F.col("body").isNotNull())
+    """Valid messages with their parsed ``body``.
+
+    The kind filter is a plain equality ahead of the parse, so the scan can
+    skip other frames and only messages are parsed.
+    """
+    messages = frames.where(F.col("event") == F.lit("message"))
+    return with_body(messages).where(F.col("body").isNotNull())
 
 
 def valid_messages(frames: DataFrame) -> DataFrame:
     """Frames that are messages with a JSON body: ``seq, received_at, data`` as landed."""
     return (frames
-            .where(_is_message(F.col("event")) & parse_json_text(F.col("data")).isNotNull())
+            .where((F.col("event") == F.lit("message")) & parse_json_text(F.col("data")).isNotNull())
             .select("seq", "received_at", "data"))
 
 
