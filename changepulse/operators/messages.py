@@ -33,8 +33,12 @@ def with_body(frames: DataFrame) -> DataFrame:
 
 
 def frame_reason(frames: DataFrame) -> DataFrame:
-    """Adds ``body`` and ``reason``: null for a valid message, else why the frame is dropped."""
-    return with_body(frames).withColumn(
+    """Adds ``body`` and ``reason``: null for a valid message, else why the frame is dropped.
+
+    Only frames of kind ``message`` are parsed; the others need no body.
+    """
+    body = F.when(_is_message(F.col("event")), parse_json_text(F.col("data")))
+    return with_parsed(frames, body).withColumn(
         "reason",
         F.when(~_is_message(F.col("event")), F.lit(NOT_MESSAGE))
         .when(F.col("body").isNull(), F.lit(BAD_JSON)),
