@@ -28,3 +28,17 @@ def test_uncommitted_attempt_is_ignored(spark, scratch_dir):
     assert again.run == 2
     assert [tuple(r) for r in again.read("counts", SCHEMA).collect()] == [("a", 2)]
     assert again.committed_attempts().count() == 2
+
+
+def test_replayed_batch_is_read_once(spark, scratch_dir):
+    from changepulse.streaming.batches import last_batch, latest_per_key, read_batches, write_batch
+
+    folder = os.path.join(scratch_dir, "updates")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), folder, 0)
+    write_batch(spark.createDataFrame([("a", 2)], SCHEMA), folder, 1)
+    # Batch 1 runs again after a failure and writes the same rows a second time.
+    write_batch(spark.createDataFrame([("a", 2)], SCHEMA), folder, 1)
+    rows = read_batches(spark, folder, SCHEMA)
+    assert rows.count() == 3
+    assert sorted(tuple(r) for r in latest_per_key(rows, ["k"]).collect()) == [("a", 2), ("b", 1)]
+    assert [tuple(r) for r in last_batch(spark, folder, SCHEMA).collect()] == [("a", 2)]
