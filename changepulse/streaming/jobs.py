@@ -247,9 +247,8 @@ def start_first_n(frames: DataFrame, n: int, out_dir: str, checkpoint_dir: str)
         taken = read_batches(spark, out_dir, schema).where(F.col("batch") < batch_id).count()
         left = n - taken
         if left > 0:
-            chosen = msg.first_messages(batch, left)
-            write_batch(chosen, out_dir, batch_id)
-            taken += chosen.count()
+            written = write_batch(msg.first_messages(batch, left), out_dir, batch_id)
+            taken += spark.read.parquet(written).count()
         state["done"] = taken >= n
 
     valid = msg.valid_messages(frames)
