@@ -17,6 +17,7 @@ def physical(df) -> str:
 @pytest.mark.parametrize("query", [
     topic.activity_all_windows, topic.hourly_activity_by_wiki, topic.decode_changes, topic.bot_share_per_wiki,
     topic.top_wikis_per_day, topic.word_count, feed.action_totals, feed.top_users_per_wiki,
+    topic.activity_by_namespace, feed.length_change_per_wiki, feed.edits_per_namespace,
 ])
 def test_one_scan_one_parse_no_python(spark, query):
     plan = physical(query(spark, SF))
