@@ -43,26 +43,41 @@ def split_at_positions(records: DataFrame, commits: DataFrame, group_id: str) ->
     return (marked.where(~pending).drop("resume_offset"), marked.where(pending).drop("resume_offset"))
 
 
-def pending_after_stop(records: DataFrame, commits: DataFrame) -> DataFrame:
+# Offsets per bucket when counting pending records: whole buckets are counted
+# from a small table, only each group's boundary bucket is read record by record.
+PENDING_BUCKET = 1 << 20
+
+
+def pending_after_stop(records: DataFrame, commits: DataFrame, bucket_rows: int = PENDING_BUCKET) -> DataFrame:
     """Per group and topic partition: ``resume_offset``, ``log_end`` and ``pending`` records.
 
     One row per group named in the commits and partition present in the
     records. The list of groups enters as a scalar subquery, so the partition
-    statistics are paired with the groups without a join.
+    statistics are paired with the groups without a join. Records are counted
+    per (partition, offset bucket); buckets wholly past a resume position are
+    summed from that small table, and only the bucket holding the position is
+    matched record by record.
     """
     groups = commits.select(F.sort_array(F.collect_set("group_id"))).scalar()
-    per_group = (records.select("partition").distinct()
-                 .select("partition", F.explode(groups).alias("group_id")))
-    positions = resume_positions(commits)
-    pairs = (per_group.join(positions, ["group_id", "partition"], "left")
-             .withColumn("resume_offset", F.coalesce(F.col("resume_offset"), F.lit(0).cast("bigint"))))
-    offsets = records.select("partition", "offset")
-    if pairs.count() <= BROADCAST_POSITIONS_MAX_ROWS:
-        pairs_side = F.broadcast(pairs)
-    else:
-        pairs_side = pairs
-    counted = (offsets.join(pairs_side, "partition")
-               .groupBy("group_id", "partition", "resume_offset")
-               .agg(F.count_if(F.col("offset") >= F.col("resume_offset")).alias("pending"),
-                    (F.max("offset") + 1).alias("log_end")))
-    return counted.select("group_id", "partition", "resume_offset", "log_end", "pending")
+    bucket = F.floor(F.col("offset") / F.lit(bucket_rows))
+    offsets = records.select("partition", "offset").withColumn("bucket", bucket)
+    per_bucket = offsets.groupBy("partition", "bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("offset").alias("top"))
+    logs = per_bucket.groupBy("partition").agg((F.max("top") + 1).alias("log_end"))
+    pairs = (logs.select("partition", "log_end", F.explode(groups).alias("group_id"))
+             .join(resume_positions(commits), ["group_id", "partition"], "left")
+             .withColumn("resume_offset", F.coalesce(F.col("resume_offset"), F.lit(0).cast("bigint")))
+             .withColumn("resume_bucket", F.floor(F.col("resume_offset") / F.lit(bucket_rows))))
+    whole = (per_bucket.join(pairs.select("group_id", "partition", "resume_bucket"), "partition")
+             .where(F.col("bucket") > F.col("resume_bucket"))
+             .groupBy("group_id", "partition").agg(F.sum("rows").alias("whole")))
+    edge = pairs.select("group_id", "partition", F.col("resume_bucket").alias("bucket"), "resume_offset")
+    if edge.count() <= BROADCAST_POSITIONS_MAX_ROWS:
+        edge = F.broadcast(edge)
+    boundary = (offsets.join(edge, ["partition", "bucket"])
+                .where(F.col("offset") >= F.col("resume_offset"))
+                .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("edge")))
+    return (pairs.join(whole, ["group_id", "partition"], "left")
+            .join(boundary, ["group_id", "partition"], "left")
+            .select("group_id", "partition", "resume_offset", "log_end",
+                    (F.coalesce(F.col("whole"), F.lit(0)) + F.coalesce(F.col("edge"), F.lit(0))).alias("pending")))

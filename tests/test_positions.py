@@ -18,3 +18,17 @@ def test_positions_advance_past_what_was_read(spark):
     start = spark.createDataFrame([(0, 2), (1, 9)], POSITION_SCHEMA)
     moved = {r["partition"]: r["next_offset"] for r in advanced(start, unread(records, start)).collect()}
     assert moved == {0: 5, 1: 9, 3: 1}
+
+
+def test_pending_counts_do_not_depend_on_bucket_size(spark):
+    import os
+
+    from changepulse.operators.offsets import pending_after_stop
+    from changepulse.sources.tables import read_table
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    records = read_table(spark, folder, "topic_records")
+    commits = read_table(spark, folder, "consumer_commits")
+    a = pending_after_stop(records, commits, bucket_rows=7)
+    b = pending_after_stop(records, commits)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
