@@ -100,7 +100,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", sample
     there is nothing to learn and the result is None.
     """
     sample = with_statistics(labelled_sample(docs, labels, label, sample_size, text, key))
-    rows = sample.select("statistics.*", "label").orderBy(*COUNTS, "label").toPandas()
+    rows = sample.select("statistics.*", "label").toPandas().sort_values([*COUNTS, "label"])
     if rows["label"].nunique() < 2:
         return None
     return boosted_trees.fit(feature_matrix(rows), rows["label"].to_numpy(float), tuple(FEATURES.values()))
