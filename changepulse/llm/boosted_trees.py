@@ -69,7 +69,8 @@ def fit(x: np.ndarray, y: np.ndarray, signs: tuple[int, ...], n_trees: int = 60,
     between them then bounds every value below them, so the whole tree, and
     with it the sum of trees, is monotonic.
     """
-    edges = [np.unique(np.quantile(column, np.linspace(0, 1, n_bins + 1)[1:-1])) for column in x.T]
+    values = [np.unique(np.quantile(column, np.linspace(0, 1, n_bins))) for column in x.T]
+    edges = [(v[1:] + v[:-1]) / 2 for v in values]  # thresholds lie in the gaps between values
     bins = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T, strict=True)], axis=1)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     bias = float(np.log(share / (1 - share)))

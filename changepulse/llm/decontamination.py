@@ -88,7 +88,7 @@ def prepare_items(ids: list[int | None], texts: pa.Array, max_edit_share: float
     whole = [(i, found.hashes[a:b]) for i, a, b in zip(ids, found.bounds[:-1], found.bounds[1:], strict=True)
              if b - a >= MIN_ITEM_WORDS]
     words = [w for _, w in whole]
-    steps = min((3 * len(w) // 2 for w in words), default=1)
+    steps = min((3 * len(w) // 2 for w in words), default=SAMPLED_STEPS)
     starts = np.cumsum([0, *map(len, words)])[:-1].astype(np.int64)
     codes = np.concatenate([*words, np.zeros(steps, np.uint64)])
     keys = sampled_keys(codes, starts, steps).T.ravel()

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changepulse.sources.workspace import stage
+
 LEDGER_SCHEMA = ("blob binary, rules array<string>, "
                  "spans array<struct<rule: string, kind: string, start: int, end: int>>")
 
@@ -119,6 +121,8 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: st
              .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
                  F.col("span.start").alias("start"), rank.alias("rank"), F.col("span.end").alias("end"),
                  F.col("span.kind").alias("kind")))).alias("_found")))
+    # Written out, the findings join as a plain table, and Spark can split a content that very many files share.
+    found = stage(found)
     spans = F.transform(F.coalesce("_found", F.array()), lambda s: F.struct(s.kind, s.start, s.end))
     blob = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     return (docs.drop(into).withColumn("_blob", blob).join(found, F.col("_blob") == found.blob, "left")
