@@ -10,7 +10,7 @@ never an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that ``schema_of_variant`` gives to each JSON scalar kind we accept.
@@ -22,9 +22,23 @@ _VARIANT_KIND = {
 }
 
 
+# Stands behind the text while it is parsed, to tell one whole value from a value with more text behind it.
+END_MARK = "end of the frame"
+
+
 def parse_json_text(text: Column) -> Column:
-    """VARIANT of ``text`` when it parses as JSON (any value, ``null`` too), else NULL."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text`` when all of it parses as one JSON value (``null`` too), else NULL.
+
+    Spark's parser stops after the first complete value, so the text is put
+    in a list in front of a mark: the mark is the second entry only if the
+    text is exactly one value. Of repeated keys in an object the last counts,
+    for which the session's ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = F.transform(F.array(framed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END_MARK, F.variant_get(v, "$[0]", "variant")))
+    return F.when(~F.contains(text, F.lit(END_MARK)), F.get(whole, 0))
 
 
 def utf8_text(raw: Column) -> Column:

@@ -96,47 +96,57 @@ def keyed_records(frames: DataFrame, topic: str) -> DataFrame:
         F.col("data").alias("value"))
 
 
-# Largest n taken with Spark's top-n operator, which keeps n rows per task.
-TOP_N_MAX = 100_000
-
-# Value ranges per narrowing step of :func:`first_by`.
+# Value ranges per narrowing step of :func:`nth_smallest`.
 RANGES_PER_STEP = 1024
 
 
-def first_by(df: DataFrame, n: int, col: str = "seq") -> DataFrame:
-    """The ``n`` rows with the smallest values of the unique column ``col``.
+def nth_smallest(df: DataFrame, n: int, col: str) -> int | None:
+    """The ``n``-th smallest value (from 1) of the unique integer column ``col``; None if there are fewer.
 
-    Small ``n`` uses Spark's top-n. For a large ``n`` the value span is cut
-    into equal ranges; a table of per-range counts (at most
-    ``RANGES_PER_STEP`` rows) locates the range that holds the n-th value,
-    every earlier range is kept whole and the search narrows into that one
-    range until what is left fits a top-n. No step sorts the whole table.
+    The value span is cut into ranges; their counts, at most
+    ``RANGES_PER_STEP`` rows, tell which range holds the value, and the search
+    goes on inside it. Only ``col`` is read and nothing is sorted.
     """
+    span = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("rows")).first()
+    if span["rows"] < n:
+        return None
+    lo, hi, left = span["lo"], span["hi"], n
+    while lo < hi:
+        width = -(-(hi - lo + 1) // RANGES_PER_STEP)
+        inside = df.where(F.col(col).between(lo, hi))
+        counts = inside.groupBy(F.floor((F.col(col) - lo) / width).alias("range")).agg(F.count("*").alias("rows"))
+        for row in sorted(counts.collect()):
+            if row["rows"] >= left:
+                lo, hi = lo + row["range"] * width, min(hi, lo + (row["range"] + 1) * width - 1)
+                break
+            left -= row["rows"]
+    return lo
+
+
+def first_by(df: DataFrame, n: int, col: str = "seq") -> DataFrame:
+    """The ``n`` rows with the smallest values of the unique integer column ``col`` (all if fewer)."""
     if n < 0:
         raise ValueError(f"the number of rows must not be negative, got {n}")
     if n == 0:
         return df.limit(0)
-    if n <= TOP_N_MAX:
-        return df.orderBy(col).limit(n)
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
-    if stats["rows"] <= n:
-        return df
-    lo, hi = stats["lo"], stats["hi"]
-    width = max(1, -(-(hi - lo + 1) // RANGES_PER_STEP))
-    bucket = F.floor((F.col(col) - F.lit(lo)) / F.lit(width))
-    counts = sorted(df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-    taken = 0
-    for row in counts:
-        if taken + row["c"] >= n:
-            whole = df.where(F.col(col) < F.lit(lo + row["b"] * width))
-            inside = df.where((bucket == F.lit(row["b"])))
-            return whole.unionByName(first_by(inside, n - taken, col))
-        taken += row["c"]
-    return df
-
-
-def first_messages(messages: DataFrame, n: int) -> DataFrame:
-    """The ``n`` valid messages with the smallest ``seq`` (all if fewer); see :func:`first_by`."""
+    last = nth_smallest(df, n, col)
+    return df if last is None else df.where(F.col(col) <= last)
+
+
+def first_messages(frames: DataFrame, n: int) -> DataFrame:
+    """The ``n`` valid messages of ``frames`` with the smallest ``seq`` (all if fewer).
+
+    Bodies are parsed only up to the place where ``n`` message frames have
+    been sent; as few of those are invalid, a step or two beyond it suffice.
+    """
     if n < 0:
         raise ValueError(f"the number of messages must not be negative, got {n}")
-    return first_by(messages, n, "seq")
+    sent, wanted, found = frames.where(F.col("event") == F.lit("message")), n, 0
+    while n and found < n:
+        last = nth_smallest(sent, wanted, "seq")
+        if last is None:
+            return first_by(valid_messages(frames), n)
+        head = valid_messages(frames.where(F.col("seq") <= last))
+        found = head.count()
+        wanted += 2 * (n - found)
+    return first_by(head if n else valid_messages(frames), n)

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest position table (groups x partitions) that is broadcast to the tasks
-# reading the topic; a larger one is joined with a shuffle instead.
-BROADCAST_POSITIONS_MAX_ROWS = 1_000_000
-
+from changepulse.operators.positions import from_positions
+from changepulse.sources.workspace import stage
 
 def resume_positions(commits: DataFrame, group_id: str | None = None) -> DataFrame:
     """``group_id, partition, resume_offset`` of every committed (group, partition)."""
@@ -27,20 +25,11 @@ def resume_positions(commits: DataFrame, group_id: str | None = None) -> DataFra
     return latest.select("group_id", "partition", F.col("latest.committed_offset").alias("resume_offset"))
 
 
-def _attach_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Left join of records with their partition's position; small tables are broadcast."""
-    if positions.count() <= BROADCAST_POSITIONS_MAX_ROWS:
-        positions = F.broadcast(positions)
-    return records.join(positions, "partition", "left")
-
-
 def split_at_positions(records: DataFrame, commits: DataFrame, group_id: str) -> tuple[DataFrame, DataFrame]:
     """Records a group has done (offset below its position) and those still pending."""
-    positions = resume_positions(commits, group_id).select("partition", "resume_offset")
-    marked = _attach_positions(records, positions).withColumn(
-        "resume_offset", F.coalesce(F.col("resume_offset"), F.lit(0)))
-    pending = F.col("offset") >= F.col("resume_offset")
-    return (marked.where(~pending).drop("resume_offset"), marked.where(pending).drop("resume_offset"))
+    positions = resume_positions(commits, group_id).withColumnRenamed("resume_offset", "next_offset")
+    pending = from_positions(positions)
+    return records.where(~pending), records.where(pending)
 
 
 # Offsets per bucket when counting pending records: whole buckets are counted
@@ -61,8 +50,8 @@ def pending_after_stop(records: DataFrame, commits: DataFrame, bucket_rows: int
     groups = commits.select(F.sort_array(F.collect_set("group_id"))).scalar()
     bucket = F.floor(F.col("offset") / F.lit(bucket_rows))
     offsets = records.select("partition", "offset").withColumn("bucket", bucket)
-    per_bucket = offsets.groupBy("partition", "bucket").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("offset").alias("top"))
+    per_bucket = stage(offsets.groupBy("partition", "bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("offset").alias("top")))
     logs = per_bucket.groupBy("partition").agg((F.max("top") + 1).alias("log_end"))
     pairs = (logs.select("partition", "log_end", F.explode(groups).alias("group_id"))
              .join(resume_positions(commits), ["group_id", "partition"], "left")
@@ -72,8 +61,6 @@ def pending_after_stop(records: DataFrame, commits: DataFrame, bucket_rows: int
              .where(F.col("bucket") > F.col("resume_bucket"))
              .groupBy("group_id", "partition").agg(F.sum("rows").alias("whole")))
     edge = pairs.select("group_id", "partition", F.col("resume_bucket").alias("bucket"), "resume_offset")
-    if edge.count() <= BROADCAST_POSITIONS_MAX_ROWS:
-        edge = F.broadcast(edge)
     boundary = (offsets.join(edge, ["partition", "bucket"])
                 .where(F.col("offset") >= F.col("resume_offset"))
                 .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("edge")))

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSITION_SCHEMA = "partition INT, next_offset BIGINT"
 
 
-def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's position; every record of an unknown partition.
+def _known(positions: DataFrame) -> dict[int, int]:
+    """Positions by topic partition; there is one row per partition of the topic."""
+    return {row["partition"]: row["next_offset"] for row in positions.select("partition", "next_offset").collect()}
+
+
+def from_positions(positions: DataFrame) -> Column:
+    """Condition on ``partition`` and ``offset``: at or after the partition's position, or of an unknown partition.
 
-    The position table has one row per topic partition, so it is broadcast to
-    the tasks that read the topic and the topic itself is never shuffled.
+    The positions enter as literals, so the scan skips what was read before.
     """
-    return (records.join(F.broadcast(positions.select("partition", "next_offset")), "partition", "left")
-            .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
-            .drop("next_offset"))
+    known = _known(positions)
+    rest = ~F.col("partition").isin(list(known)) if known else F.lit(True)
+    return reduce(Column.__or__, [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in known.items()], rest)
+
+
+def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's position; every record of an unknown partition."""
+    return records.where(from_positions(positions))
 
 
 def advanced(positions: DataFrame, read: DataFrame) -> DataFrame:
@@ -31,12 +42,9 @@ def in_range(records: DataFrame, start: DataFrame, end: DataFrame) -> DataFrame:
 
     A job first fixes its end positions and then reads exactly this range, so
     records landing while it runs wait for the next run instead of slipping
-    past the committed position uncounted. Both position tables have one row
-    per topic partition and are broadcast.
+    past the committed position uncounted. The bounds reach the scan.
     """
-    lo = start.select("partition", F.col("next_offset").alias("_from"))
-    hi = end.select("partition", F.col("next_offset").alias("_to"))
-    return (records.join(F.broadcast(hi), "partition")
-            .join(F.broadcast(lo), "partition", "left")
-            .where((F.col("offset") >= F.coalesce(F.col("_from"), F.lit(0))) & (F.col("offset") < F.col("_to")))
-            .drop("_from", "_to"))
+    first, ends = _known(start), _known(end)
+    ranges = [(F.col("partition") == p) & (F.col("offset") >= first.get(p, 0)) & (F.col("offset") < o)
+              for p, o in ends.items()]
+    return records.where(reduce(Column.__or__, ranges, F.lit(False)))

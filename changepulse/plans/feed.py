@@ -46,7 +46,7 @@ def published_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_n_events(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FIRST_N) -> DataFrame:
     """The first ``n`` valid messages by ``seq``, of any type."""
-    return msg.first_messages(valid_messages(spark, tables_dir), n)
+    return msg.first_messages(frames(spark, tables_dir), n)
 
 
 def keyed_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -167,7 +167,7 @@ def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,
     ``k``-th largest count minus ``error x E``.
     """
     edits = changes(spark, tables_dir).where((F.col("type") == F.lit("edit")) & F.col("user_name").isNotNull())
-    found, _ = sketches.frequent_items(edits, "user_name", sketches.capacity_for(error))
+    found = sketches.frequent_items(edits, "user_name", k, error / 2)
     return (top_k(found, k, count_col="n_est", tie_cols=("item",))
             .select("rank", F.col("item").alias("user_name"), "n_est"))
 

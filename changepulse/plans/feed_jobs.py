@@ -30,14 +30,16 @@ def run_producer(spark: SparkSession, frames: DataFrame, out_dir: str, n: int =
     Writes the published records to ``out_dir/topic`` (topic-shaped files) and
     the report to ``out_dir/report``; returns the report as written. The
     report is computed from the published records, so it describes exactly
-    what was sent.
+    what was sent. With ``n`` 0 nothing is sent and the report has no rows.
     """
-    chosen = msg.first_messages(msg.valid_messages(frames), n)
+    chosen = msg.first_messages(frames, n)
     published = keyed_messages(chosen, topic)
     write_topic_files(as_topic_records(published, extra=("seq",)), f"{out_dir}/topic")
     sent = spark.read.parquet(f"{out_dir}/topic").select(
         "seq", F.lit(None).cast("timestamp").alias("received_at"), F.col("value").cast("string").alias("data"))
     report = statistics_report(msg.decode_messages(sent), k)
+    if n == 0:
+        report = report.limit(0)
     write_table(report, f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 

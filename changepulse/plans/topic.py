@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,8 +224,8 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0
     """
     texts = words.value_text(records(spark, tables_dir).select("value"))
     occurrences = texts.select(F.explode(words.tokens(F.col("text"))).alias("word"))
-    found, total = sketches.frequent_items(occurrences, "word", sketches.capacity_for(error))
-    return (found.where(F.col("n_est") >= total * F.lit(share - error))
+    found = sketches.frequent_items(occurrences, "word", math.ceil(1 / (share - error)), error / 2)
+    return (found.where(F.col("n_est") >= F.col("total") * F.lit(share - error / 2))
             .select(F.col("item").alias("word"), "n_est"))
 
 

@@ -71,8 +71,8 @@ def test_totals_and_rankings_with_ties(spark):
 
 
 def test_first_nine_counts_other_types_toward_n(spark):
-    nine = msg.first_messages(msg.valid_messages(frames(spark, [
-        (seq, "message", json.dumps(event(t, b, u, host))) for seq, _, host, t, b, u in EDGE_ROWS])), 9)
+    nine = msg.first_messages(frames(spark, [
+        (seq, "message", json.dumps(event(t, b, u, host))) for seq, _, host, t, b, u in EDGE_ROWS]), 9)
     assert tuple(totals.action_totals(msg.decode_messages(nine)).first()) == (1, 1, 1, 4)
 
 
@@ -104,7 +104,7 @@ def test_bad_frames(spark):
 def test_top_k_per_group_matches_full_sort(spark):
     rows = [("h1", f"u{i}", i % 7, i) for i in range(200)] + [("h2", "solo", 3, 1)]
     counts = spark.createDataFrame(rows, "server_name string, user_name string, n_edits bigint, first_seq bigint")
-    got = rankings.top_k_per_group(counts, ["server_name"], ["user_name"], 5, buckets=8).collect()
+    got = rankings.top_k_per_group(counts, ["server_name"], ["user_name"], 5).collect()
     expected = sorted(rows, key=lambda r: (r[0], -r[2], r[3]))
     want = {}
     for r in expected:

@@ -37,7 +37,7 @@ def test_producer_run_with_large_n_equals_statistics_report(spark, scratch_dir):
 
 def test_producer_run_zero_gives_no_rows(spark, scratch_dir):
     report = feed_jobs.producer_run(spark, SF, n=0, out_dir=os.path.join(scratch_dir, "p"))
-    assert report.where("section != 'actions' OR n != 0").count() == 0
+    assert report.count() == 0
 
 
 def test_ingest_is_idempotent(spark, scratch_dir):

@@ -32,3 +32,15 @@ def test_pending_counts_do_not_depend_on_bucket_size(spark):
     a = pending_after_stop(records, commits, bucket_rows=7)
     b = pending_after_stop(records, commits)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bounds_reach_the_scan(spark):
+    from changepulse.sources.tables import read_table
+    from tests.conftest import tables_dir
+
+    records = read_table(spark, tables_dir("sf0.001"), "topic_records")
+    start = spark.createDataFrame([(0, 40), (1, 7)], POSITION_SCHEMA)
+    end = spark.createDataFrame([(0, 90), (1, 80), (2, 5)], POSITION_SCHEMA)
+    for read in (unread(records, start), in_range(records, start, end)):
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(offset,40)" in plan.split("PushedFilters")[1]
