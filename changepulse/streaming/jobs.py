@@ -127,10 +127,10 @@ def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         bot = F.col("user_type") == F.lit("bot")
-        write_batch(batch.withColumn("message", update_message(
+        written = write_batch(batch.withColumn("message", update_message(
             F.col("type"), bot, host_language(F.col("server_name")), F.col("n"))), out_dir, batch_id)
-        if routed_dir:
-            routed = batch.select(pipe_topic(F.lit(size), F.col("type"), F.col("user_type")).alias("topic"),
+        if routed_dir:  # from the written rows: reading the batch again would update the state again
+            routed = written.select(pipe_topic(F.lit(size), F.col("type"), F.col("user_type")).alias("topic"),
                                   "window_start", F.col("server_name").alias("key"),
                                   F.col("server_name").alias("value"))
             write_batch(as_topic_records(routed, extra=("window_start",)), routed_dir, batch_id)
@@ -223,7 +223,8 @@ def start_producer_report(frames: DataFrame, out_dir: str, checkpoint_dir: str,
         before = kept.where(F.col("batch") < batch_id)
         newest = before.agg(F.max("batch")).scalar()
         previous = before.where(F.col("batch") == newest).drop("batch")
-        leaders, report = refresh_report(spark, batch, previous, k)
+        changed = write_batch(batch, f"{out_dir}/changed", batch_id)  # the state is updated once, by this write
+        leaders, report = refresh_report(spark, changed, previous, k)
         write_batch(leaders, f"{out_dir}/leaders", batch_id)
         write_batch(report, f"{out_dir}/report", batch_id)
 
@@ -247,8 +248,8 @@ def start_first_n(frames: DataFrame, n: int, out_dir: str, checkpoint_dir: str)
         taken = read_batches(spark, out_dir, schema).where(F.col("batch") < batch_id).count()
         left = n - taken
         if left > 0:
-            written = write_batch(msg.first_messages(batch, left), out_dir, batch_id)
-            taken += spark.read.parquet(written).count()
+            written = write_batch(batch.orderBy("seq").limit(left), out_dir, batch_id)
+            taken += written.count()
         state["done"] = taken >= n
 
     valid = msg.valid_messages(frames)

@@ -42,3 +42,13 @@ def test_replayed_batch_is_read_once(spark, scratch_dir):
     assert rows.count() == 3
     assert sorted(tuple(r) for r in latest_per_key(rows, ["k"]).collect()) == [("a", 2), ("b", 1)]
     assert [tuple(r) for r in last_batch(spark, folder, SCHEMA).collect()] == [("a", 2)]
+
+
+def test_half_written_attempt_is_never_read(spark, scratch_dir):
+    from changepulse.streaming.batches import read_batches, write_batch
+
+    folder = f"{scratch_dir}/out"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), folder, 0)
+    # What a run that died while writing leaves behind, under a name that sorts first.
+    spark.createDataFrame([("a", 1)], SCHEMA).write.parquet(f"{folder}/batch=0/attempt=0")
+    assert read_batches(spark, folder, SCHEMA).count() == 2
