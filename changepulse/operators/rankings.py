@@ -4,10 +4,9 @@ Ties between equal counts go to the key whose first edit came first (the
 smaller ``first_seq``), so every ranking is a total order and ``rank`` is never
 shared. Global top-k runs as a per-partition top-k and a merge of k rows per
 partition. Per-group top-k must never rank a hot group (the busiest host) in
-one task: for small k Spark keeps only the top k of each group in every task
-before the shuffle (a partial window group limit), so at most ``k`` rows per
-task reach the group's final task; for a k above Spark's limit for that
-rewrite, the ranking runs in two rounds over hash buckets of the ranked key.
+one task: Spark keeps only the top k of each group in every task before the
+shuffle (a partial window group limit), so at most ``k`` rows per task reach
+the group's final task.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TOP = 5
-DEFAULT_BUCKETS = 64
-GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def edit_counts(changes: DataFrame, keys: Sequence[str], order_col: str = "seq") -> DataFrame:
@@ -52,29 +49,16 @@ def top_k(counts: DataFrame, k: int = DEFAULT_TOP, count_col: str = "n_edits",
 
 def top_k_per_group(counts: DataFrame, group: Sequence[str], item: Sequence[str],
                     k: int = DEFAULT_TOP, count_col: str = "n_edits",
-                    tie_cols: Sequence[str] = ("first_seq",),
-                    buckets: int | None = None) -> DataFrame:
+                    tie_cols: Sequence[str] = ("first_seq",)) -> DataFrame:
     """Per group, the ``k`` rows with the largest count, numbered 1..k in ``rank``.
 
-    ``buckets`` forces the two-round form; by default it is used only when k
-    exceeds Spark's partial group limit. Exact either way: every row of a
-    group's top k is among the top k of its own bucket and of its own task.
+    Every task keeps the top ``k`` of each group before the shuffle, as long as
+    ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``; raise
+    that setting for a larger ``k``.
     """
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
     order = _ranking_order(count_col, tie_cols + tuple(item))
-    if buckets is None:
-        limit = int(counts.sparkSession.conf.get(GROUP_LIMIT_CONF, "1000"))
-        buckets = DEFAULT_BUCKETS if k > limit else 1
-    ranked = counts
-    if buckets > 1:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in item]), F.lit(buckets))
-        ranked = (counts
-                  .withColumn("_bucket", bucket)
-                  .withColumn("_rn", F.row_number().over(
-                      Window.partitionBy(*group, "_bucket").orderBy(*order)))
-                  .where(F.col("_rn") <= k)
-                  .drop("_bucket", "_rn"))
-    return (ranked
+    return (counts
             .withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
             .where(F.col("rank") <= k))

@@ -1,73 +1,28 @@
-"""Frequent items with bounded memory: a mergeable Misra-Gries summary.
-
-With ``capacity`` counters, every estimate lies in ``[n - N / (capacity + 1), n]``
-for an item of true count ``n`` among ``N`` items. Each task summarizes its
-own items (pandas inside ``mapInPandas``, one summary per task, never more
-than ``capacity`` counters), Spark sums the summaries by item, and one
-threshold - the ``capacity + 1``-th largest summed count, found by a top-n -
-is subtracted from all of them, as the merge rule of the summary requires.
-"""
+"""Frequent items with bounded memory, from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.sources.workspace import stage
-
-SUMMARY_SCHEMA = "item STRING, count BIGINT"
-
-
-def capacity_for(error: float) -> int:
-    """Counters needed so that every estimate is within ``error x N`` of the truth."""
-    if not 0 < error < 1:
-        raise ValueError(f"error must lie between 0 and 1, got {error}")
-    return math.ceil(1 / error)
-
-
-def _task_summaries(capacity: int):
-    """Per-task summarizer for ``mapInPandas``.
-
-    Everything it needs is defined inside, so Spark ships it to the Python
-    workers by value and they need not have this package installed. It also
-    reports the task's item count in a row with a null item.
-    """
-    def shrink(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        return counts[counts > cut] - cut
+# A sketch of m counters errs by at most this many m-ths of the number of items.
+SKETCH_ERROR = 3.5
+MAX_TRACKED = 1_000_000
 
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        seen_items = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            seen_items += len(items)
-            counts = shrink(counts.add(items.value_counts(), fill_value=0).astype("int64"))
-        yield pd.DataFrame({"item": list(counts.index) + [None],
-                            "count": list(counts.to_numpy(dtype="int64")) + [seen_items]})
-    return summarize
 
+def tracked_for(error: float) -> int:
+    """Counters needed so that every estimate is within ``error x N`` of the truth, for ``N`` items."""
+    if not SKETCH_ERROR / MAX_TRACKED <= error < 1:
+        raise ValueError(f"error must lie between {SKETCH_ERROR / MAX_TRACKED} and 1, got {error}")
+    return math.ceil(SKETCH_ERROR / error)
 
-def frequent_items(items: DataFrame, item_col: str, capacity: int) -> tuple[DataFrame, Column]:
-    """Items a Misra-Gries summary of ``capacity`` counters keeps, and the number of items.
 
-    Returns ``(found, total)``: ``found`` has columns ``item, n_est``; ``total``
-    is a scalar column with the count of non-null items. The merged summaries
-    are staged once, so the items are read and summarized a single time.
-    """
-    col = items.select(F.col(item_col).cast("string").alias("item"))
-    merged = stage(col.mapInPandas(_task_summaries(capacity), SUMMARY_SCHEMA)
-                   .groupBy("item").agg(F.sum("count").alias("count")))
-    total = merged.where(F.col("item").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    summed = merged.where(F.col("item").isNotNull())
-    top = summed.orderBy(F.col("count").desc()).limit(capacity + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))).scalar()
-    found = (summed.withColumn("n_est", F.col("count") - cut)
-             .where(F.col("n_est") > 0)
-             .select(F.col("item"), F.col("n_est").cast("bigint")))
-    return found, total
+def frequent_items(items: DataFrame, item_col: str, k: int, error: float) -> DataFrame:
+    """``item, n_est, total``: the ``k`` items with the largest estimates, and the number of non-null items."""
+    tracked = max(k, tracked_for(error))
+    top = F.call_function("approx_top_k", F.col(item_col), F.lit(k), F.lit(tracked))
+    found = items.where(F.col(item_col).isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
+    return found.select(F.explode("top").alias("t"), "total").select(
+        F.col("t.item").alias("item"), F.col("t.count").alias("n_est"), "total")

@@ -8,25 +8,19 @@ record (field names, the leading empty token) never flood one task.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changepulse.functions.json_fields import utf8_text
 from changepulse.functions.tokens import tokens
 from changepulse.functions.wire import long_to_bytes
 from changepulse.operators.prefix import running_count
+from changepulse.sources.workspace import stage
 
-# Records per time block of the word changelog. A word has at most this many
-# records' worth of occurrences in one block, all numbered by one task (a few
-# million rows even for a word repeated in every comment); the block length in
-# seconds follows from the data's time span.
+# Records per block of the word changelog. A word has at most this many records'
+# worth of occurrences in one block (and those of one more minute), all numbered by one task.
 CHANGELOG_BLOCK_RECORDS = 500_000
 
-# Block length meaning "one block holds everything".
-SINGLE_BLOCK = 1 << 62
-
 WORD_TOPIC = "out-pop"
 
 
@@ -61,26 +55,27 @@ def word_count_wire(counts: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
                          long_to_bytes(F.col("n")).alias("value"))
 
 
-def changelog_block_seconds(records: DataFrame, block_records: int = CHANGELOG_BLOCK_RECORDS) -> int:
-    """Block length that puts about ``block_records`` records in a block, from one cheap scan."""
-    stats = records.agg(F.count(F.lit(1)).alias("n"),
-                        (F.unix_seconds(F.max("timestamp")) - F.unix_seconds(F.min("timestamp"))).alias("span")).first()
-    if not stats["n"] or stats["n"] <= block_records:
-        return SINGLE_BLOCK
-    return max(1, math.ceil((stats["span"] + 1) * block_records / stats["n"]))
+def minute_blocks(records: DataFrame, block_records: int = CHANGELOG_BLOCK_RECORDS) -> DataFrame:
+    """``minute, block``: minutes in order, grouped so that a block holds about ``block_records`` records.
+
+    The bounds follow the record counts, so a few records with a stray
+    timestamp do not change the size of the other blocks.
+    """
+    counts = records.groupBy(F.floor(F.unix_seconds("timestamp") / 60).alias("minute")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select("minute", F.floor(F.coalesce(before, F.lit(0)) / F.lit(block_records)).alias("block"))
 
 
-def word_changelog(records: DataFrame, block_seconds: int | None = None) -> DataFrame:
+def word_changelog(records: DataFrame, block_records: int = CHANGELOG_BLOCK_RECORDS) -> DataFrame:
     """Running count of each word after every occurrence.
 
     Occurrences are ordered by record ``(timestamp, partition, offset)`` and by
     position inside the value. Columns: ``partition, offset, position, word, n``.
+    The values are tokenized once; the occurrences are staged with their block.
     """
-    if block_seconds is None:
-        block_seconds = changelog_block_seconds(records)
-    occ = token_occurrences(value_text(records.select("partition", "offset", "timestamp", "value")).drop("value"))
-    block = None if block_seconds >= SINGLE_BLOCK else \
-        F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000))
+    minute = F.floor(F.unix_seconds("timestamp") / 60).alias("minute")
+    texts = value_text(records.select("partition", "offset", "timestamp", minute, "value")).drop("value")
+    occ = stage(token_occurrences(texts.join(minute_blocks(records, block_records), "minute")))
     ordered = running_count(
-        occ, ["word"], [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("position")], block)
+        occ, ["word"], [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("position")], F.col("block"))
     return ordered.select("partition", "offset", "position", "word", "n")

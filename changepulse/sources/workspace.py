@@ -1,8 +1,9 @@
 """Where jobs keep their outputs, checkpoints and state.
 
 On a cluster this must be a folder every executor can reach. It is taken, in
-order, from an explicit argument, from the session's ``spark.checkpoint.dir``
-and from the session's warehouse folder. Each run that is not given a fixed
+order, from an explicit argument and from the session's
+``spark.checkpoint.dir``. Only a session on one machine falls back to its
+warehouse folder; on a cluster a missing setting is an error. Each run that is not given a fixed
 location writes into a fresh sub-folder, so no run overwrites another's files.
 """
 
@@ -20,6 +21,8 @@ def shared_root(spark: SparkSession, location: str | None = None) -> str:
     checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/changepulse"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from changepulse.operators import changelog, classes, words
 from changepulse.sources.tables import read_table
 from tests.conftest import tables_dir
@@ -20,14 +22,20 @@ def test_count_changelog_blocks(spark):
 
 def test_word_changelog_blocks(spark):
     records = read_table(spark, SF, "topic_records").where("offset < 400")
-    same(words.word_changelog(records, block_seconds=3 * 3600), words.word_changelog(records))
-    same(words.word_changelog(records, block_seconds=600), words.word_changelog(records))
+    whole = words.word_changelog(records)
+    same(words.word_changelog(records, block_records=50), whole)
+    same(words.word_changelog(records, block_records=1), whole)
+
+
+def test_stray_timestamp_leaves_the_blocks_small(spark):
+    records = read_table(spark, SF, "topic_records").select("timestamp", "offset")
+    stray = records.union(spark.sql("SELECT TIMESTAMP '1970-01-01 00:00:00', 0L"))
 
+    def largest(rows):
+        minutes = rows.withColumn("minute", F.floor(F.unix_seconds("timestamp") / 60))
+        return minutes.join(words.minute_blocks(rows, 100), "minute").groupBy("block").count().agg(F.max("count")).first()[0]
 
-def test_block_length_follows_volume(spark):
-    records = read_table(spark, SF, "topic_records")
-    assert words.changelog_block_seconds(records) == words.SINGLE_BLOCK
-    assert 0 < words.changelog_block_seconds(records, block_records=100) < 45 * 86400
+    assert abs(largest(stray) - largest(records)) <= 50
 
 
 def test_running_counts_are_bigint(spark):

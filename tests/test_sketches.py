@@ -28,7 +28,7 @@ def test_frequent_words_with_coarse_error_still_bounded(spark):
         if n >= 0.01 * total:
             assert word in found
     for word, est in found.items():
-        assert exact[word] - 0.005 * total <= est <= exact[word]
+        assert abs(est - exact[word]) <= 0.005 * total
 
 
 def test_approx_top_users_bounds(spark):
