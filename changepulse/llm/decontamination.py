@@ -46,19 +46,18 @@ def sampled_keys(codes: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarra
         edges = np.arange(SAMPLED_STEPS + 1) * steps // SAMPLED_STEPS
         picks = [set(random.integers(edges[:-1], edges[1:]).tolist()) for _ in range(SAMPLES)]
         salted, last = mixed(codes + np.uint64(walk + 1)), 1 + max(map(max, picks))
-        for low in range(0, len(starts), WINDOWS_AT_ONCE):
-            at = starts[low : low + WINDOWS_AT_ONCE].copy()
-            for step in range(last):
-                if step % 64 == 0 and step:
-                    salted = mixed(salted)
-                sampling = [k for k, pick in enumerate(picks) if step in pick]
-                if sampling:
-                    written = codes[at]
-                for k in sampling:
-                    part = keys[walk * SAMPLES + k, low : low + WINDOWS_AT_ONCE]
-                    part *= np.uint64(BASE)
-                    part += written
-                at += (salted[at] >> np.uint64(step % 64) & np.uint64(1)).view(np.int64)
+        at = starts.copy()
+        for step in range(last):
+            if step % 64 == 0 and step:
+                salted = mixed(salted)
+            sampling = [k for k, pick in enumerate(picks) if step in pick]
+            if sampling:
+                written = codes[at]
+            for k in sampling:
+                part = keys[walk * SAMPLES + k]
+                part *= np.uint64(BASE)
+                part += written
+            at += (salted[at] >> np.uint64(step % 64) & np.uint64(1)).view(np.int64)
     for k, column in enumerate(keys):
         column[:] = mixed(column + np.uint64(k))
     return keys
@@ -121,22 +120,27 @@ def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None, int, int]]]:
-    """For each text, the items it holds as ``(item id, fewest edits, first word of the window)``."""
-    found = normal_words(texts)
-    best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
-    if items.words and len(found.hashes):
-        codes = np.concatenate([found.hashes, np.zeros(items.steps, np.uint64)])
-        keys = sampled_keys(codes, np.arange(len(found.hashes)), items.steps)
+def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
+    """Window starts and items with an equal key; ``codes`` ends with a walk's length of padding."""
+    for first in range(0, len(codes) - items.steps, WINDOWS_AT_ONCE):
+        part = codes[first : first + WINDOWS_AT_ONCE + items.steps]
+        keys = sampled_keys(part, np.arange(len(part) - items.steps), items.steps)
         samples, rows = np.divmod(np.flatnonzero(items.seen[_slot(keys, items.seen)]), keys.shape[1])
         values = keys[samples, rows]
         low, high = np.searchsorted(items.keys, values), np.searchsorted(items.keys, values, "right")
         hits = high - low
-        rows = np.repeat(rows, hits)
         places = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)
-        owners = found.owners()
-        pairs = np.unique(np.stack([rows, items.owners[places]], axis=1), axis=0)
-        for start, item in pairs.tolist():
+        pairs = np.unique(np.stack([np.repeat(rows, hits) + first, items.owners[places]], axis=1), axis=0)
+        yield from pairs.tolist()
+
+
+def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None, int, int]]]:
+    """For each text, the items it holds as ``(item id, fewest edits, first word of the window)``."""
+    found = normal_words(texts)
+    best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
+    if items.words and len(found.hashes):
+        codes, owners = np.concatenate([found.hashes, np.zeros(items.steps, np.uint64)]), found.owners()
+        for start, item in candidates(codes, items):
             text, limit, words = owners[start], items.limits[item], items.words[item]
             first = max(start - limit, found.bounds[text])
             window = found.hashes[first : min(start + len(words) + limit, found.bounds[text + 1])]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from changepulse.llm import boosted_trees
 from changepulse.llm.text_hashes import (LINE_END, WHITE_SPACE, byte_set, count_bytes, mixed, pieces, repeats, runs,
@@ -57,13 +57,6 @@ def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-@F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
-def _statistics(texts: pa.Array) -> pa.Array:
-    parts = [count_statistics(part) for part in slices(texts)]
-    columns = [np.concatenate([p[c] for p in parts]) if parts else np.zeros(0, np.int64) for c in COUNTS]
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
-
-
 def feature_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
     """One row of :data:`FEATURES` for each document."""
     c = {k: np.asarray(v, float) for k, v in counts.items()}
@@ -73,9 +66,18 @@ def feature_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
                      c["n_marks"] / words, words / lines], axis=1)
 
 
-def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
-    """Add the struct column ``into`` with the counts of :func:`count_statistics`."""
-    return docs.withColumn(into, _statistics(F.col(text)))
+def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics",
+                    trees: boosted_trees.Trees | None = None) -> DataFrame:
+    """Add the struct column ``into``: the counts of :func:`count_statistics` and the trees' ``score`` (or null)."""
+    @F.arrow_udf(StructType([*[StructField(c, LongType()) for c in COUNTS], StructField("score", DoubleType())]))
+    def statistics(texts: pa.Array) -> pa.Array:
+        parts = [count_statistics(part) for part in slices(texts)]
+        counts = {c: np.concatenate([p[c] for p in parts]) if parts else np.zeros(0, np.int64) for c in COUNTS}
+        score = [None] * len(texts) if trees is None else trees.probability(feature_matrix(counts))
+        return pa.StructArray.from_arrays([*[pa.array(counts[c], pa.int64()) for c in COUNTS],
+                                           pa.array(score, pa.float64())], [*COUNTS, "score"])
+
+    return docs.withColumn(into, statistics(F.col(text)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, text: str = "text",
@@ -117,16 +119,9 @@ def judge(docs: DataFrame, trees: boosted_trees.Trees | None, min_score: float =
     ``docs`` stays, repeated ones too, with all its columns (a column named
     like ``into`` is replaced).
     """
-    @F.arrow_udf("double")
-    def score(*counts: pa.Array) -> pa.Array:
-        x = feature_matrix({k: c.to_numpy(zero_copy_only=False) for k, c in zip(COUNTS, counts, strict=True)})
-        return pa.array(trees.probability(x), pa.float64())
-
-    found = with_statistics(docs, text, into)
-    counts = [F.col(f"{into}.{c}") for c in COUNTS]
+    found = with_statistics(docs, text, into, trees)
     words, repeated = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    scored = F.lit(None).cast("double") if trees is None else score(*counts)
-    found = found.withColumn(into, F.struct(*counts, failed.alias("base_failed"), scored.alias("score")))
+    found = found.withColumn(into, F.col(into).withField("base_failed", failed))
     passed = ~F.col(f"{into}.base_failed") & F.coalesce(F.col(f"{into}.score") >= min_score, F.lit(True))
     return found.withColumn(into, F.col(into).withField("kept", passed))
