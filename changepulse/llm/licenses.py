@@ -9,6 +9,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changepulse.sources.workspace import stage
+
 # Notices by which files name their licence.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -26,6 +28,10 @@ LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 MIN_COSINE = 0.75
 
+# Words of notices that prose is full of.
+COMMON_WORDS = {"a", "by", "code", "file", "general", "is", "of", "public", "source", "subject", "terms", "the", "this",
+                "to", "under", "use", "version", "work"}
+
 
 def template_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, tuple[float, int]]], float]:
     """TF-IDF weight and count of each term of each notice, and the weight of a term that no notice has."""
@@ -39,14 +45,14 @@ def template_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, tuple
 def anchor_terms(vectors: dict[str, dict[str, tuple[float, int]]], min_cosine: float) -> list[str]:
     """Terms of which a line must hold one to reach ``min_cosine`` with any notice.
 
-    For each notice its longest terms, which prose seldom has, are taken until
+    For each notice its longest terms, common words last, are taken until
     the rest, all that a line without them could share, is too light for the
     wanted cosine.
     """
     anchors = set()
     for terms in vectors.values():
         rest = whole = sum(weight**2 for weight, _ in terms.values())
-        for term, (weight, _) in sorted(terms.items(), key=lambda x: (-len(x[0]), x[0])):
+        for term, (weight, _) in sorted(terms.items(), key=lambda x: (x[0] in COMMON_WORDS, -len(x[0]), x[0])):
             if rest < min_cosine**2 * whole:
                 break
             anchors.add(term)
@@ -93,6 +99,7 @@ def own_licenses(files: DataFrame, notices: dict[str, str] | None = None, path:
     content = F.xxhash64(path, text)
     lines = files.select(content.alias("_content"), F.explode(F.filter(
         F.split(F.lower(text), "\n"), lambda line: line.rlike(pattern))).alias("line")).distinct()
+    lines = stage(lines)  # the texts are searched once, not for each use of the lines
     best = (lines.join(similar_notices(lines, notices, min_cosine), "line").groupBy("_content")
             .agg(F.min(F.struct((-F.col("cosine")).alias("distance"), "license")).alias("_best")))
     found = F.when(F.col("_best").isNotNull(), F.struct(F.col("_best.license").alias("license"),
