@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = "[A-Za-z0-9_]+"
+SCRIPT_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}_]+"
 LEADING_SEPARATOR = "^[^A-Za-z0-9_]"
 
 
@@ -27,3 +28,8 @@ def tokens(text: Column) -> Column:
         F.array(F.lit("")),
     ).otherwise(F.array().cast("array<string>"))
     return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(F.concat(leading, words))
+
+
+def script_words(text: Column) -> Column:
+    """Lower-cased words of ``text`` in any script: runs of letters, combining marks, decimal digits and ``_``."""
+    return F.regexp_extract_all(F.lower(text), F.lit(SCRIPT_WORD_PATTERN), 0)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changepulse.functions.labels import host_language, user_type
+from changepulse.functions.times import iso_time
 
 HOUR_SECONDS = 3600
 
@@ -95,6 +96,31 @@ def hourly_counts(class_recs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def rolled_up(hourly: DataFrame, keys: list[str], sums: list[str],
+              sizes: tuple[str, ...] = tuple(WINDOW_SIZES)) -> DataFrame:
+    """Hourly sums per ``window_start`` and ``keys``, summed into the windows of every size.
+
+    Columns: ``window_size, window_start, window_end``, the keys and the sums.
+    """
+    per_size = with_sizes(hourly, F.col("window_start"), sizes)
+    return (per_size.groupBy("window_size", "window_start", "window_end", *keys)
+            .agg(*[F.sum(c).alias(c) for c in sums]))
+
+
+def with_sizes(rows: DataFrame, ts: Column, sizes: tuple[str, ...] = tuple(WINDOW_SIZES)) -> DataFrame:
+    """Each row once per window size, with ``window_size`` and the bounds of its window at ``ts``."""
+    size_table = F.array(*[
+        F.struct(F.lit(name).alias("size"), F.lit(WINDOW_SIZES[name] * 1_000_000).cast("bigint").alias("us"))
+        for name in sizes
+    ])
+    start_us = F.col("_us") - F.pmod(F.col("_us"), F.col("_size.us"))
+    return (rows.withColumn("_us", F.unix_micros(ts)).withColumn("_size", F.explode(size_table))
+            .withColumn("window_size", F.col("_size.size"))
+            .withColumn("window_start", F.timestamp_micros(start_us))
+            .withColumn("window_end", F.timestamp_micros(start_us + F.col("_size.us")))
+            .drop("_us", "_size"))
+
+
 def all_window_counts(class_recs: DataFrame, sizes: tuple[str, ...] = tuple(WINDOW_SIZES),
                       with_language: bool = True) -> DataFrame:
     """Counts at every size in one job: hourly counts, summed into the larger windows.
@@ -102,27 +128,44 @@ def all_window_counts(class_recs: DataFrame, sizes: tuple[str, ...] = tuple(WIND
     Columns: ``window_size, window_start, window_end, server_name, [language,]
     type, user_type, n``.
     """
-    hourly = hourly_counts(class_recs)
-    size_table = F.array(*[
-        F.struct(F.lit(name).alias("size"), F.lit(WINDOW_SIZES[name]).cast("bigint").alias("seconds"))
-        for name in sizes
-    ])
-    per_size = (hourly
-                .select("*", F.explode(size_table).alias("s"))
-                .select(
-                    F.col("s.size").alias("window_size"),
-                    F.col("s.seconds").alias("seconds"),
-                    F.timestamp_micros(
-                        F.unix_micros("window_start")
-                        - F.pmod(F.unix_micros("window_start"), F.col("s.seconds") * 1_000_000)
-                    ).alias("window_start"),
-                    *GROUP_KEYS, "n"))
-    rolled = (per_size
-              .groupBy("window_size", "seconds", "window_start", *GROUP_KEYS)
-              .agg(F.sum("n").alias("n"))
-              .withColumn("window_end", F.timestamp_micros(
-                  F.unix_micros("window_start") + F.col("seconds") * 1_000_000)))
-    return _labelled(rolled, None, with_language)
+    return _labelled(rolled_up(hourly_counts(class_recs), GROUP_KEYS, ["n"], sizes), None, with_language)
+
+
+def happened_and_sent_counts(class_recs: DataFrame) -> DataFrame:
+    """Windowed counts by the time a change happened, next to those by the time it was sent.
+
+    ``class_recs`` carry ``ts`` (sent) and ``event_dt`` (happened). A change
+    whose ``event_dt`` is no ISO 8601 time with a zone counts as sent only.
+    Columns: ``window_size, window_start, window_end, server_name, type,
+    user_type, n_happened, n_sent``.
+    """
+    def at(ts: Column, happened: int) -> Column:
+        return F.struct(ts.alias("ts"), F.lit(happened).alias("n_happened"), F.lit(1 - happened).alias("n_sent"))
+
+    times = F.array(at(iso_time(F.col("event_dt")), 1), at(F.col("ts"), 0))
+    hourly = (class_recs.select(*GROUP_KEYS, F.inline(times)).where(F.col("ts").isNotNull())
+              .groupBy(window_start(F.col("ts"), HOUR_SECONDS).alias("window_start"), *GROUP_KEYS)
+              .agg(F.sum("n_happened").alias("n_happened"), F.sum("n_sent").alias("n_sent")))
+    return (rolled_up(hourly, GROUP_KEYS, ["n_happened", "n_sent"])
+            .select("window_size", "window_start", "window_end", "server_name", "type",
+                    user_type(F.col("bot")).alias("user_type"), "n_happened", "n_sent"))
+
+
+def active_editors(class_recs: DataFrame) -> DataFrame:
+    """Exact number of different users who edited each host per window, bots and humans apart.
+
+    ``class_recs`` carry ``user_name``; records without one are left out.
+    Repeated edits of a user fall together per hour before they are spread
+    over the window sizes. Columns: ``window_size, window_start, window_end,
+    server_name, user_type, n_users``.
+    """
+    edits = class_recs.where((F.col("type") == "edit") & F.col("user_name").isNotNull())
+    hourly = edits.select(window_start(F.col("ts"), HOUR_SECONDS).alias("window_start"),
+                          "server_name", "bot", "user_name").distinct()
+    return (with_sizes(hourly, F.col("window_start"))
+            .groupBy("window_size", "window_start", "window_end", "server_name",
+                     user_type(F.col("bot")).alias("user_type"))
+            .agg(F.count_distinct("user_name").alias("n_users")))
 
 
 def activity_by_language(class_recs: DataFrame, size: str = "24 hours") -> DataFrame:

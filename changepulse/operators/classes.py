@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.functions.json_fields import parse_json_bytes, typed_field, with_parsed
+from changepulse.functions.json_fields import CHANGE_FIELDS, parse_json_bytes, typed_field, with_parsed
 from changepulse.functions.labels import user_type
 
 ACTIONS = ("new", "edit")
@@ -37,11 +37,12 @@ def action_actor_classes(decoded: DataFrame) -> DataFrame:
             .select("partition", "offset", "type", user_type(F.col("bot")).alias("user_type")))
 
 
-def class_records(records: DataFrame) -> DataFrame:
+def class_records(records: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """Class records of raw topic records that carry a key: the input of every windowed count.
 
     Only the fields the counts need are read from each value. Columns:
-    ``partition, offset, ts, server_name`` (the key as text), ``type`` and ``bot``.
+    ``partition, offset, ts, server_name`` (the key as text), ``type``, ``bot``
+    and the further change-event columns named in ``fields``.
     """
     body = F.col("body")
     cols = [
@@ -49,6 +50,7 @@ def class_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("server_name"),
         typed_field(body, "$.type", "string").alias("type"),
         typed_field(body, "$.bot", "boolean").alias("bot"),
+        *[typed_field(body, path, kind).alias(name) for name, path, kind in CHANGE_FIELDS if name in fields],
     ]
     with_key = records.where(F.col("key").isNotNull())
     return (with_parsed(with_key, parse_json_bytes(F.col("value")))

@@ -88,10 +88,13 @@ def change_table(frames: DataFrame) -> DataFrame:
     return decode_bodies(valid_bodies(frames))
 
 
-def keyed_records(frames: DataFrame, topic: str) -> DataFrame:
-    """Valid messages as records for ``topic``: key the JSON ``server_name`` text, value the data."""
+def keyed_records(frames: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid messages as records for ``topic``: key the JSON ``server_name`` text, value the data.
+
+    ``keep`` names further frame columns to carry along.
+    """
     return valid_bodies(frames).select(
-        "seq", F.lit(topic).alias("topic"),
+        "seq", *keep, F.lit(topic).alias("topic"),
         typed_field(F.col("body"), "$.server_name", "string").alias("key"),
         F.col("data").alias("value"))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changepulse.functions.json_fields import typed_field
 from changepulse.functions.labels import namespace_label, user_type
+from changepulse.functions.tokens import script_words
+from changepulse.operators import deliveries, sketches
 from changepulse.operators import messages as msg
-from changepulse.operators import sketches
 from changepulse.operators.rankings import DEFAULT_TOP, edit_counts, top_k, top_k_per_group
 from changepulse.operators.totals import action_totals as totals_of
 from changepulse.operators.totals import statistics_report as report_of
@@ -158,6 +160,23 @@ def statistics_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP
     return spark.read.parquet(folder)
 
 
+def missing_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gaps in the upstream offsets of the landed frames: changes to fetch again."""
+    return deliveries.missing_offsets(deliveries.delivered_offsets(frames(spark, tables_dir)))
+
+
+def comment_words_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word occurs in the comments of a host's edits, repeated deliveries included."""
+    body = F.col("body")
+    edits = (msg.valid_bodies(frames(spark, tables_dir))
+             .where(typed_field(body, "$.type", "string") == "edit")
+             .select(typed_field(body, "$.server_name", "string").alias("server_name"),
+                     typed_field(body, "$.comment", "string").alias("comment")))
+    return (edits.where(F.col("server_name").isNotNull())
+            .select("server_name", F.explode(script_words(F.col("comment"))).alias("word"))
+            .groupBy("server_name", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def approx_top_users(spark: SparkSession, tables_dir: str, error: float = 0.001,
                      k: int = DEFAULT_TOP) -> DataFrame:
     """Approximate most active editors, from a bounded-memory summary of edit counts.

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.functions.json_fields import change_columns
+from changepulse.operators import activity
 from changepulse.operators import messages as msg
+from changepulse.operators.classes import class_records
 from changepulse.operators.rankings import DEFAULT_TOP
 from changepulse.operators.totals import statistics_report
 from changepulse.plans.feed import DEFAULT_FIRST_N, DEFAULT_TOPIC, keyed_messages
-from changepulse.sources.sinks import as_topic_records, write_table, write_topic_files
-from changepulse.sources.tables import FRAME_SCHEMA, read_frames, table_path
+from changepulse.sources.sinks import as_topic_records, write_table, write_topic_broker, write_topic_files
+from changepulse.sources.tables import FRAME_SCHEMA, read_frames, read_topic_broker, read_topic_files, table_path
 from changepulse.sources.workspace import new_run_folder
 
 CHANGE_TABLE_SCHEMA = (
@@ -87,6 +89,16 @@ def ingest_rows(frames: DataFrame) -> DataFrame:
         F.when(rejected, F.lit(QUARANTINE)).otherwise(F.lit(CLEAN)).alias("outcome"))
 
 
+def unstored(frames: DataFrame, stored: DataFrame) -> DataFrame:
+    """Frames whose ``seq`` is not in ``stored``; of that table only the range of ``frames`` is read.
+
+    The frames are not parsed yet, so known ones cost no more than their ``seq``.
+    """
+    span = frames.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).first()
+    known = stored.where(F.col("seq").between(span["first"], span["last"])).select("seq")
+    return frames.join(known, "seq", "left_anti")
+
+
 def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str) -> DataFrame:
     """Append ``frames`` to an ingest table: valid messages typed, the rest quarantined.
 
@@ -95,11 +107,9 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, table_dir: str) -> Dat
     Frames whose ``seq`` is already stored are skipped, so ingesting the same
     files again adds no rows. Returns the typed change table as stored.
     """
-    rows = ingest_rows(frames)
     stored = _existing(spark, table_dir, INGEST_SCHEMA)
-    if stored is not None:
-        rows = rows.join(stored.select("seq"), "seq", "left_anti")
-    rows.write.mode("append").partitionBy("outcome").parquet(table_dir)
+    fresh = frames if stored is None else unstored(frames, stored)
+    ingest_rows(fresh).write.mode("append").partitionBy("outcome").parquet(table_dir)
     return clean_changes(spark, table_dir)
 
 
@@ -108,3 +118,53 @@ def feed_ingest_clean(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder = out_dir or new_run_folder(spark, "ingest")
     frames = spark.read.schema(FRAME_SCHEMA).parquet(table_path(tables_dir, "feed_frames"))
     return ingest_frames(spark, frames, f"{folder}/frames")
+
+
+ONCE_SCHEMA = CHANGE_TABLE_SCHEMA + ", frame_id STRING"
+
+
+def ingest_once(spark: SparkSession, frames: DataFrame, table_dir: str) -> DataFrame:
+    """Append the changes of ``frames`` that the table in ``table_dir`` does not hold yet, each once.
+
+    Valid messages with one ``frame_id`` are deliveries of one change, of which
+    the one with the smallest ``seq`` is stored; a message without ``frame_id``
+    is a change of its own. A change that is stored never changes. Returns the
+    typed change table as stored.
+    """
+    stored = _existing(spark, table_dir, ONCE_SCHEMA)
+    if stored is not None:
+        frames = unstored(frames, stored).join(stored.select("frame_id").dropna(), "frame_id", "left_anti")
+    parsed = msg.valid_bodies(frames).select(
+        "seq", F.col("received_at").alias("ts"), *change_columns(F.col("body")), "frame_id")
+    own_key = F.when(F.col("frame_id").isNull(), F.col("seq"))
+    first = parsed.groupBy("frame_id", own_key.alias("own_key")).agg(
+        F.min_by(F.struct(*[c for c in parsed.columns if c != "frame_id"]), "seq").alias("change"))
+    first.select("change.*", "frame_id").write.mode("append").parquet(table_dir)
+    return spark.read.schema(CHANGE_TABLE_SCHEMA).parquet(table_dir)
+
+
+def ingest_once_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest job without repeats: every change of the feed once, however often it was delivered."""
+    folder = out_dir or new_run_folder(spark, "ingest-once")
+    return ingest_once(spark, read_frames(spark, table_path(tables_dir, "feed_frames")), f"{folder}/changes")
+
+
+def feed_to_windows_run(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                        out_dir: str | None = None, servers: str | None = None) -> DataFrame:
+    """Publish the feed's valid messages to ``topic``, then count new pages and edits from that topic.
+
+    The topic is a folder of topic-shaped files, or a live one of the broker at
+    ``servers``. A message is keyed by its host and its record time is when its
+    frame landed. Returns the counts at all window sizes, by published key.
+    """
+    folder = out_dir or new_run_folder(spark, "feed-to-windows")
+    frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
+    records = as_topic_records(msg.keyed_records(frames, topic, keep=("received_at",)), extra=("received_at",))
+    timed = records.withColumnRenamed("received_at", "timestamp")
+    if servers:
+        write_topic_broker(timed, servers)
+        published = read_topic_broker(spark, servers, topic)
+    else:
+        write_topic_files(timed, f"{folder}/{topic}")
+        published = read_topic_files(spark, f"{folder}/{topic}")
+    return activity.all_window_counts(class_records(published))

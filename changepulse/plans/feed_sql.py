@@ -167,3 +167,50 @@ FROM changes
 WHERE type IN ('edit', 'new') AND bot IS NOT NULL AND server_name IS NOT NULL AND new_length IS NOT NULL
 GROUP BY ALL
 """
+
+MISSING_FRAMES_SQL = """
+WITH entries AS (
+  SELECT unnest(json_extract(frame_id, '$[*]')) AS entry FROM feed_frames
+  WHERE coalesce(json_valid(frame_id), false)
+), delivered AS (
+  SELECT DISTINCT json_extract_string(entry, '$.topic') AS topic,
+    TRY_CAST(json_extract(entry, '$.partition') AS INTEGER) AS partition,
+    TRY_CAST(json_extract(entry, '$.offset') AS BIGINT) AS "offset"
+  FROM entries
+  WHERE json_type(entry, '$.topic') = 'VARCHAR' AND json_type(entry, '$.partition') IN ('BIGINT', 'UBIGINT')
+    AND json_type(entry, '$.offset') IN ('BIGINT', 'UBIGINT')
+), steps AS (
+  SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS before FROM delivered
+)
+SELECT topic, partition, before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS n_missing
+FROM steps WHERE "offset" > before + 1
+"""
+
+COMMENT_WORDS_PER_WIKI_SQL = FEED_CHANGES_CTE + r"""
+, comments AS (
+  SELECT server_name, json_extract_string(data, '$.comment') AS comment
+  FROM edits JOIN valid USING (seq)
+  WHERE server_name IS NOT NULL AND json_type(data, '$.comment') = 'VARCHAR'
+), words AS (
+  SELECT server_name, unnest(regexp_extract_all(lower(comment), '[\p{L}\p{M}\p{Nd}_]+')) AS word FROM comments
+)
+SELECT server_name, word, count(*) AS n FROM words GROUP BY ALL
+"""
+
+INGEST_ONCE_SQL = FEED_CHANGES_CTE + """
+SELECT changes.* FROM changes JOIN feed_frames USING (seq)
+QUALIFY frame_id IS NULL OR row_number() OVER (PARTITION BY frame_id ORDER BY seq) = 1
+"""
+
+FEED_TO_WINDOWS_SQL = FEED_CHANGES_CTE + """
+, sizes(window_size, secs) AS (VALUES
+  ('1 hour', 3600::BIGINT), ('24 hours', 86400::BIGINT), ('7 days', 604800::BIGINT), ('30 days', 2592000::BIGINT)
+)
+SELECT window_size, to_timestamp((epoch_us(ts) // (secs * 1000000)) * secs) AS window_start,
+  to_timestamp((epoch_us(ts) // (secs * 1000000)) * secs + secs) AS window_end, server_name,
+  CASE WHEN strpos(server_name, '.') = 3 THEN substr(server_name, 1, 2) END AS language, type,
+  CASE WHEN bot THEN 'bot' ELSE 'human' END AS user_type, count(*) AS n
+FROM changes, sizes
+WHERE server_name IS NOT NULL AND type IN ('new', 'edit') AND bot IS NOT NULL
+GROUP BY ALL
+"""

@@ -59,6 +59,17 @@ def activity_all_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.all_window_counts(class_records(spark, tables_dir))
 
 
+def event_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All windowed counts by the time changes happened, next to the counts by the time they were sent."""
+    return activity.happened_and_sent_counts(
+        classes.class_records(records(spark, tables_dir), fields=("event_dt",)))
+
+
+def active_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different bots and humans edited each host, at the four window sizes."""
+    return activity.active_editors(classes.class_records(records(spark, tables_dir), fields=("user_name",)))
+
+
 def class_window_counts(spark: SparkSession, tables_dir: str, size: str, change_type: str,
                         bot: bool) -> DataFrame:
     """One of the sixteen fixed counts: one class at one window size, per host."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changepulse.functions.json_fields import change_columns, parse_json_bytes, typed_field, with_parsed
 from changepulse.functions.labels import host_language, update_message
 from changepulse.operators import activity, classes, late, offsets, words
 from changepulse.operators.positions import POSITION_SCHEMA, advanced, in_range, unread
@@ -212,3 +213,47 @@ def upsert_window_counts(spark: SparkSession, tables_dir: str, state_dir: str |
     upsert_counts(spark, folder, done)
     upsert_counts(spark, folder, pending)
     return upsert_counts(spark, folder, pending)
+
+
+PAGE_KEYS = ["server_name", "title"]
+PAGE_SCHEMA = ("server_name STRING, title STRING, revision BIGINT, partition INT, offset BIGINT, "
+               "length BIGINT, user_name STRING, changed_at TIMESTAMP")
+
+
+def page_revisions(records: DataFrame) -> DataFrame:
+    """Every known page revision in topic records: edits and new pages with a host, title and revision."""
+    body = F.col("body")
+    revision = typed_field(body, "$.revision.new", "bigint").alias("revision")
+    parsed = with_parsed(records, parse_json_bytes(F.col("value")))
+    return (parsed.select("partition", "offset", F.col("timestamp").alias("changed_at"),
+                          *change_columns(body), revision)
+            .where(F.col("type").isin("edit", "new")).dropna(subset=[*PAGE_KEYS, "revision"])
+            .select(*PAGE_KEYS, "revision", "partition", "offset", F.col("new_length").alias("length"),
+                    "user_name", "changed_at"))
+
+
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Per page the row with the largest revision; among equal ones the largest partition, then offset."""
+    values = [c for c in revisions.columns if c not in PAGE_KEYS]
+    return (revisions.groupBy(*PAGE_KEYS).agg(F.max(F.struct(*values)).alias("newest"))
+            .select(*PAGE_KEYS, "newest.*"))
+
+
+def run_page_table(spark: SparkSession, records: DataFrame, state_dir: str) -> DataFrame:
+    """Merge the records not yet read into the page table and commit the positions.
+
+    A page keeps its newest revision, in whatever order the records arrive.
+    Returns the page table after the run.
+    """
+    state = JobState(spark, state_dir)
+    attempt = state.begin()
+    fresh = newest_revisions(page_revisions(_claim_range(state, attempt, records)))
+    pages = state.write(attempt, "pages", newest_revisions(state.read("pages", PAGE_SCHEMA).unionByName(fresh)))
+    state.finish(attempt)
+    return pages.select(*PAGE_KEYS, "revision", "length", "user_name", "changed_at")
+
+
+def page_table_run(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Page table job: the newest revision of every page; state in a new folder unless given."""
+    folder = state_dir or new_run_folder(spark, "page-table")
+    return run_page_table(spark, read_table(spark, tables_dir, "topic_records"), folder)

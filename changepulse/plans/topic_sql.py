@@ -232,3 +232,40 @@ FROM decoded d LEFT JOIN all_labels l ON l.code = d.namespace
 WHERE d.host IS NOT NULL AND d.type IN ('new', 'edit') AND d.bot IS NOT NULL
 GROUP BY ALL
 """
+
+EVENT_TIME_COUNTS_SQL = TOPIC_DECODED_CTE + r"""
+, times AS (
+  SELECT d.ts, d.host AS server_name, d.type, CASE WHEN d.bot THEN 'bot' ELSE 'human' END AS user_type,
+    CASE WHEN regexp_matches(event_dt, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+      THEN TRY_CAST(event_dt AS TIMESTAMPTZ) END AS happened
+  FROM decoded d WHERE host IS NOT NULL AND type IN ('new', 'edit') AND bot IS NOT NULL
+), both_times AS (
+  SELECT epoch_us(ts) AS us, server_name, type, user_type, 0 AS happened, 1 AS sent FROM times
+  UNION ALL
+  SELECT epoch_us(happened), server_name, type, user_type, 1, 0 FROM times WHERE happened IS NOT NULL
+)
+SELECT window_size, to_timestamp((us // (secs * 1000000)) * secs) AS window_start,
+  to_timestamp((us // (secs * 1000000)) * secs + secs) AS window_end, server_name, type, user_type,
+  sum(happened)::BIGINT AS n_happened, sum(sent)::BIGINT AS n_sent
+FROM both_times, sizes GROUP BY ALL
+"""
+
+ACTIVE_EDITORS_SQL = TOPIC_DECODED_CTE + """
+SELECT s.window_size, to_timestamp((epoch_us(ts) // (secs * 1000000)) * secs) AS window_start,
+  to_timestamp((epoch_us(ts) // (secs * 1000000)) * secs + secs) AS window_end, host AS server_name,
+  CASE WHEN bot THEN 'bot' ELSE 'human' END AS user_type, count(DISTINCT user_name) AS n_users
+FROM decoded, sizes s
+WHERE host IS NOT NULL AND type = 'edit' AND bot IS NOT NULL AND user_name IS NOT NULL
+GROUP BY ALL
+"""
+
+PAGE_TABLE_SQL = TOPIC_DECODED_CTE + """
+, revised AS (
+  SELECT d.*, CASE WHEN json_type(body, '$.revision.new') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract(body, '$.revision.new') AS BIGINT) END AS revision
+  FROM decoded d JOIN raw USING (partition, "offset")
+)
+SELECT DISTINCT server_name, title, revision, new_length AS length, user_name, ts AS changed_at
+FROM revised WHERE type IN ('edit', 'new') AND server_name IS NOT NULL AND title IS NOT NULL AND revision IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY server_name, title ORDER BY revision DESC, partition DESC, "offset" DESC) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changepulse.functions.wire import text_to_bytes
+from changepulse.sources.tables import TIME_HEADER
 
 
 def as_topic_records(df: DataFrame, key: str = "key", value: str = "value",
@@ -33,9 +34,18 @@ def write_topic_files(df: DataFrame, path: str, split_by_topic: bool = False) ->
 
 
 def write_topic_broker(df: DataFrame, servers: str) -> None:
-    """Send topic records to a live broker through Spark's Kafka sink (needs the connector)."""
-    df.select("topic", "key", "value").write.format("kafka") \
-        .option("kafka.bootstrap.servers", servers).save()
+    """Send topic records to a live broker through Spark's Kafka sink (needs the connector).
+
+    The sink stamps records with the time of sending. A ``timestamp`` column
+    travels as the header :data:`TIME_HEADER`, in microseconds, which the
+    topic's reader puts back in place of that time.
+    """
+    columns = ["topic", "key", "value"]
+    if "timestamp" in df.columns:
+        micros = F.encode(F.unix_micros("timestamp").cast("string"), "UTF-8")
+        df = df.withColumn("headers", F.array(F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value"))))
+        columns.append("headers")
+    df.select(columns).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ column of the wrong type fails at the scan instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landed server-sent frames of the change feed.
 FRAME_SCHEMA = "seq BIGINT, received_at TIMESTAMP, event STRING, frame_id STRING, data STRING"
@@ -23,6 +24,9 @@ COMMIT_SCHEMA = (
     "committed_at TIMESTAMP, metadata STRING"
 )
 
+# Header that carries a record's time to a broker, in microseconds since 1970.
+TIME_HEADER = "time"
+
 SCHEMAS = {
     "feed_frames": FRAME_SCHEMA,
     "topic_records": TOPIC_SCHEMA,
@@ -55,10 +59,20 @@ def read_topic_broker(spark: SparkSession, servers: str, topic: str,
     """Read every record of a live topic through Spark's Kafka source.
 
     Needs the Kafka connector on the classpath; the columns equal those of
-    :data:`TOPIC_SCHEMA`, so every operator works on either reader.
+    :data:`TOPIC_SCHEMA`, so every operator works on either reader. A record
+    time sent as the header :data:`TIME_HEADER` replaces the time of sending.
     """
-    return (spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load())
+    records = (spark.read.format("kafka")
+               .option("kafka.bootstrap.servers", servers)
+               .option("subscribe", topic)
+               .option("startingOffsets", starting_offsets)
+               .option("includeHeaders", "true")
+               .load())
+    return with_sent_time(records)
+
+
+def with_sent_time(records: DataFrame) -> DataFrame:
+    """Put the record time from the header :data:`TIME_HEADER`, if there is one, in ``timestamp``."""
+    header = F.get(F.filter("headers", lambda h: h["key"] == TIME_HEADER), 0)["value"]
+    sent = F.timestamp_micros(header.cast("string").cast("bigint"))
+    return records.withColumn("timestamp", F.coalesce(sent, F.col("timestamp"))).drop("headers")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from changepulse.operators import activity, classes
 from changepulse.plans import feed, feed_jobs, feed_sql, topic, topic_jobs
-from changepulse.sources.tables import read_table
+from changepulse.sources.tables import FRAME_SCHEMA, read_table
+from tests.builders import event, topic_records, ts
 from tests.conftest import assert_same_rows, duckdb_result, rows_of, tables_dir
 
 SF = tables_dir("sf0.01")
@@ -164,3 +165,43 @@ def test_window_counts_run_on_odd_rows(spark, scratch_dir):
     odd = tables_dir("odd")
     counts = topic_jobs.window_counts_run(spark, odd, state_dir=os.path.join(scratch_dir, "odd-w"))
     same(topic.late_cutoff_counts(spark, odd), counts)
+
+
+def test_ingest_once_keeps_the_first_delivery_over_runs(spark, scratch_dir):
+    # Frames made up for the test: cursor "a" is delivered three times, the second time with another body.
+    def frames(*rows):
+        return spark.createDataFrame([(seq, ts("2026-03-01 00:00:00"), "message", cursor, data)
+                                      for seq, cursor, data in rows], FRAME_SCHEMA)
+
+    out = os.path.join(scratch_dir, "once")
+    early = frames((1, "a", "{oops"), (2, "a", '{"title": "first"}'), (3, "a", '{"title": "second"}'),
+                   (4, None, '{"title": "x"}'), (5, None, '{"title": "x"}'))
+    stored = feed_jobs.ingest_once(spark, early, out)
+    assert {(r.seq, r.title) for r in stored.collect()} == {(2, "first"), (4, "x"), (5, "x")}
+    feed_jobs.ingest_once(spark, early, out)
+    later = frames((6, "a", '{"title": "third"}'), (7, "b", '{"title": "first"}'))
+    stored = feed_jobs.ingest_once(spark, later, out)
+    assert sorted((r.seq, r.title) for r in stored.collect()) == [(2, "first"), (4, "x"), (5, "x"), (7, "first")]
+
+
+def test_page_table_never_goes_back_to_an_older_revision(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "pages")
+
+    def edit(offset, revision, length):
+        return (0, offset, f"2026-03-01 00:00:0{offset}", "de.wikinet.example",
+                event("edit", None, "Ann", "de.wikinet.example", title="T",
+                      revision={"new": revision}, length={"new": length}))
+
+    rows = [edit(0, 5, 50), edit(1, 7, 70), edit(2, 6, 60), edit(3, 7, 71)]
+    topic_jobs.run_page_table(spark, topic_records(spark, rows[:2]), state)
+    page = topic_jobs.run_page_table(spark, topic_records(spark, rows[:3]), state).collect()
+    assert [(r.revision, r.length) for r in page] == [(7, 70)]
+    page = topic_jobs.run_page_table(spark, topic_records(spark, rows), state).collect()
+    assert [(r.revision, r.length, r.changed_at) for r in page] == [(7, 71, ts("2026-03-01 00:00:03"))]
+
+
+def test_page_table_in_parts_equals_one_run(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "parts")
+    records = read_table(spark, SF, "topic_records")
+    topic_jobs.run_page_table(spark, records.where("offset < 400"), state)
+    same(topic_jobs.page_table_run(spark, SF), topic_jobs.run_page_table(spark, records, state))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from changepulse.plans import feed, feed_sql, topic, topic_sql
+from changepulse.plans import feed, feed_jobs, feed_sql, topic, topic_jobs, topic_sql
 from tests.conftest import assert_same_rows, duckdb_result, tables_dir
 
 CASES = {
@@ -45,6 +45,13 @@ CASES = {
     "length_change_per_wiki": (feed.length_change_per_wiki, feed_sql.LENGTH_CHANGE_PER_WIKI_SQL),
     "late_share_per_partition": (topic.late_share_per_partition, topic_sql.LATE_SHARE_PER_PARTITION_SQL),
     "activity_by_namespace": (topic.activity_by_namespace, topic_sql.ACTIVITY_BY_NAMESPACE_SQL),
+    "event_time_counts": (topic.event_time_counts, topic_sql.EVENT_TIME_COUNTS_SQL),
+    "active_editors": (topic.active_editors, topic_sql.ACTIVE_EDITORS_SQL),
+    "page_table_run": (topic_jobs.page_table_run, topic_sql.PAGE_TABLE_SQL),
+    "missing_frames": (feed.missing_frames, feed_sql.MISSING_FRAMES_SQL),
+    "comment_words_per_wiki": (feed.comment_words_per_wiki, feed_sql.COMMENT_WORDS_PER_WIKI_SQL),
+    "ingest_once_run": (feed_jobs.ingest_once_run, feed_sql.INGEST_ONCE_SQL),
+    "feed_to_windows_run": (feed_jobs.feed_to_windows_run, feed_sql.FEED_TO_WINDOWS_SQL),
 }
 
 for _size, _suffix in (("1 hour", "1h"), ("24 hours", "24h"), ("7 days", "7d"), ("30 days", "30d")):
