@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changepulse.functions.labels import host_language, update_message, user_type
 from changepulse.functions.tokens import tokens
 from changepulse.functions.wire import long_to_bytes
-from changepulse.operators import classes, messages as msg
-from changepulse.operators.activity import DEFAULT_GRACE
+from changepulse.operators import classes, late, messages as msg
+from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 from changepulse.operators.totals import ACTION_LABELS, TOTAL_COLUMNS
 from changepulse.operators.words import WORD_TOPIC, value_text
@@ -29,7 +31,7 @@ from changepulse.plans.feed import DEFAULT_TOPIC
 from changepulse.plans.feed_jobs import ingest_rows
 from changepulse.plans.topic import pipe_topic
 from changepulse.sources.sinks import as_topic_records
-from changepulse.streaming.batches import read_batches, write_batch
+from changepulse.streaming.batches import latest_per_key, read_batch, read_batches, write_batch
 
 
 def _writer(df: DataFrame, checkpoint: str, once: bool):
@@ -139,6 +141,55 @@ def start_window_counts(records: DataFrame, size: str, out_dir: str, checkpoint_
         return _writer(updates, checkpoint_dir, once).outputMode("update").foreachBatch(emit).start()
 
 
+def start_all_window_counts(records: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True,
+                            n_state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Start all sixteen windowed counts: one query for each window size, each for all four classes.
+
+    A query has one watermark and every size its own grace, hence a query for
+    each size. Started again with the same folders, all go on where they
+    stopped. :func:`live_counts` reads the counts.
+    """
+    return [start_window_counts(records, size, f"{out_dir}/{suffix}/updates", f"{checkpoint_dir}/{suffix}", once=once,
+                                n_state_partitions=n_state_partitions, routed_dir=f"{out_dir}/{suffix}/routed")
+            for size, suffix in SIZE_SUFFIX.items()]
+
+
+def live_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last count of every window that :func:`start_all_window_counts` has sent, all sizes together."""
+    keys = ["window_start", "window_end", "server_name", "type", "user_type"]
+    return reduce(DataFrame.unionByName, [
+        latest_per_key(read_batches(spark, f"{out_dir}/{suffix}/updates", UPDATE_SCHEMA).drop("message"), keys)
+        .select(F.lit(size).alias("window_size"), *keys, "n") for size, suffix in SIZE_SUFFIX.items()])
+
+
+CLOCK_SCHEMA = "seen TIMESTAMP, before TIMESTAMP"
+LATE_SCHEMA = ("window_size STRING, partition INT, offset BIGINT, server_name STRING, type STRING, user_type STRING, "
+               "timestamp TIMESTAMP, window_end TIMESTAMP, seen TIMESTAMP")
+# Where the watermark of a new query stands.
+CLOCK_START = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def start_late_records(records: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """The class records that live windowed counts over the same batches drop, per window size.
+
+    A live count drops a record when its window plus grace had closed by the
+    watermark of the batch before, which follows the largest timestamp of the
+    batches before that one. That clock is kept with every batch, so a
+    restart goes on with it.
+    """
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark, clock = batch.sparkSession, f"{out_dir}/clock"
+        last = read_batch(spark, clock, CLOCK_SCHEMA, batch_id - 1).first()
+        seen, before = last or (CLOCK_START, CLOCK_START)
+        newest = Observation()
+        timed = batch.observe(newest, F.max("ts").alias("ts")).withColumn("seen", F.lit(before))
+        write_batch(late.late_records(late.mark_late(timed, DEFAULT_GRACE)), f"{out_dir}/late", batch_id)
+        now = spark.createDataFrame([(newest.get["ts"], seen)], CLOCK_SCHEMA)
+        write_batch(now.select(F.greatest("seen", "before").alias("seen"), "before"), clock, batch_id)
+
+    return _writer(classes.class_records(records), checkpoint_dir, once).foreachBatch(emit).start()
+
+
 WORD_UPDATE_SCHEMA = "word STRING, n BIGINT, topic STRING, key BINARY, value BINARY"
 
 
@@ -219,10 +270,7 @@ def start_producer_report(frames: DataFrame, out_dir: str, checkpoint_dir: str,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = read_batches(spark, f"{out_dir}/leaders", SUMMARY_SCHEMA)
-        before = kept.where(F.col("batch") < batch_id)
-        newest = before.agg(F.max("batch")).scalar()
-        previous = before.where(F.col("batch") == newest).drop("batch")
+        previous = read_batch(spark, f"{out_dir}/leaders", SUMMARY_SCHEMA, batch_id - 1)
         changed = write_batch(batch, f"{out_dir}/changed", batch_id)  # the state is updated once, by this write
         leaders, report = refresh_report(spark, changed, previous, k)
         write_batch(leaders, f"{out_dir}/leaders", batch_id)

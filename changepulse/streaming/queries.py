@@ -13,11 +13,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changepulse.operators import classes, late
 from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX, WINDOW_SIZES
 from changepulse.operators.totals import TOTAL_COLUMNS
 from changepulse.plans.feed import DEFAULT_FIRST_N
 from changepulse.plans.feed_jobs import clean_changes
-from changepulse.sources.workspace import new_run_folder
+from changepulse.sources.sinks import write_table
+from changepulse.sources.tables import read_topic_files
+from changepulse.sources.workspace import new_run_folder, stage
 from changepulse.streaming import jobs
 from changepulse.streaming.batches import last_batch, latest_per_key, read_batches
 from changepulse.streaming.sources import frame_stream, topic_stream
@@ -90,6 +93,40 @@ stream_window_counts_30d = _sized("30 days")
 assert set(SIZE_SUFFIX) == set(WINDOW_SIZES)
 
 
+def live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
+                 files_per_batch: int = 1) -> DataFrame:
+    """All sixteen live counts over the topic files landed in ``topic_dir``: the last count of every window.
+
+    Called again with the same ``out_dir``, it counts the files landed since.
+    """
+    folder = out_dir or new_run_folder(spark, "live-windows")
+    _run(jobs.start_all_window_counts(topic_stream(spark, topic_dir, files_per_batch=files_per_batch), f"{folder}/counts",
+                                      f"{folder}/checkpoint", n_state_partitions=_cores(spark)))
+    return jobs.live_counts(spark, f"{folder}/counts")
+
+
+def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
+                      files_per_batch: int = 1) -> DataFrame:
+    """The class records that the live counts over ``topic_dir`` drop as too late, with their micro-batch.
+
+    Runs the live counts as well and writes their final state to
+    ``out_dir/final``: dropped and counted records add up to all class records.
+    ``in_replay`` tells whether the record-by-record cut-off drops a record too.
+    """
+    folder = out_dir or new_run_folder(spark, "live-late-records")
+    late_query = jobs.start_late_records(topic_stream(spark, topic_dir, files_per_batch=files_per_batch),
+                                         f"{folder}/dropped", f"{folder}/checkpoint/late")
+    write_table(live_windows(spark, topic_dir, folder, files_per_batch), f"{folder}/final")
+    _run([late_query])
+    dropped = read_batches(spark, f"{folder}/dropped/late", jobs.LATE_SCHEMA).drop("seen")
+    records = stage(classes.class_records(read_topic_files(spark, topic_dir)))
+    replayed = (late.late_records(late.marked_records(records))
+                .select("window_size", "partition", "offset", F.lit(True).alias("in_replay")))
+    return (dropped.join(replayed, ["window_size", "partition", "offset"], "left")
+            .select("window_size", "batch", "partition", "offset", "server_name", "type", "user_type", "timestamp",
+                    "window_end", F.coalesce("in_replay", F.lit(False)).alias("in_replay")))
+
+
 def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       files_per_batch: int = 1) -> DataFrame:
     """Live word count over the topic values: the last total sent for every word."""
