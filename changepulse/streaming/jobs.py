@@ -184,8 +184,9 @@ def start_late_records(records: DataFrame, out_dir: str, checkpoint_dir: str, on
         newest = Observation()
         timed = batch.observe(newest, F.max("ts").alias("ts")).withColumn("seen", F.lit(before))
         write_batch(late.late_records(late.mark_late(timed, DEFAULT_GRACE)), f"{out_dir}/late", batch_id)
-        now = spark.createDataFrame([(newest.get["ts"], seen)], CLOCK_SCHEMA)
-        write_batch(now.select(F.greatest("seen", "before").alias("seen"), "before"), clock, batch_id)
+        latest = F.greatest(F.lit(newest.get["ts"]).cast("timestamp"), F.lit(seen))
+        now = spark.range(0, 1, 1, 1).select(latest.alias("seen"), F.lit(seen).alias("before"))
+        write_batch(now, clock, batch_id)
 
     return _writer(classes.class_records(records), checkpoint_dir, once).foreachBatch(emit).start()
 

@@ -94,19 +94,20 @@ assert set(SIZE_SUFFIX) == set(WINDOW_SIZES)
 
 
 def live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """All sixteen live counts over the topic files landed in ``topic_dir``: the last count of every window.
 
     Called again with the same ``out_dir``, it counts the files landed since.
+    ``state_partitions`` (default: the number of cores) is fixed by the first call.
     """
     folder = out_dir or new_run_folder(spark, "live-windows")
     _run(jobs.start_all_window_counts(topic_stream(spark, topic_dir, files_per_batch=files_per_batch), f"{folder}/counts",
-                                      f"{folder}/checkpoint", n_state_partitions=_cores(spark)))
+                                      f"{folder}/checkpoint", n_state_partitions=state_partitions or _cores(spark)))
     return jobs.live_counts(spark, f"{folder}/counts")
 
 
 def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """The class records that the live counts over ``topic_dir`` drop as too late, with their micro-batch.
 
     Runs the live counts as well and writes their final state to
@@ -116,7 +117,7 @@ def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None =
     folder = out_dir or new_run_folder(spark, "live-late-records")
     late_query = jobs.start_late_records(topic_stream(spark, topic_dir, files_per_batch=files_per_batch),
                                          f"{folder}/dropped", f"{folder}/checkpoint/late")
-    write_table(live_windows(spark, topic_dir, folder, files_per_batch), f"{folder}/final")
+    write_table(live_windows(spark, topic_dir, folder, files_per_batch, state_partitions), f"{folder}/final")
     _run([late_query])
     dropped = read_batches(spark, f"{folder}/dropped/late", jobs.LATE_SCHEMA).drop("seen")
     records = stage(classes.class_records(read_topic_files(spark, topic_dir)))
