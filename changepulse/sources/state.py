@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_LOG_SCHEMA = "run BIGINT, attempt STRING, committed_at TIMESTAMP"
+COMMIT_LOG_SCHEMA = "attempt STRING, committed_at TIMESTAMP, run BIGINT"
 
 
 class JobState:
@@ -62,11 +62,14 @@ class JobState:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def finish(self, attempt: str) -> int:
-        """Record the attempt as the next committed run; returns the run number."""
+        """Record the attempt as the next committed run; returns the run number.
+
+        Every run has its own folder in the log. If another job has committed
+        this run in the meantime, the write fails and the attempt stays unused.
+        """
         run = self.run + 1
-        (self.spark.createDataFrame([(run, attempt)], "run BIGINT, attempt STRING")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{self.folder}/commits"))
+        (self.spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
+         .write.mode("errorifexists").parquet(f"{self.folder}/commits/run={run}"))
         self._latest = (run, attempt)
         return run
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from changepulse.sources.state import JobState
 
 SCHEMA = "k STRING, n BIGINT"
@@ -52,3 +55,11 @@ def test_half_written_attempt_is_never_read(spark, scratch_dir):
     # What a run that died while writing leaves behind, under a name that sorts first.
     spark.createDataFrame([("a", 1)], SCHEMA).write.parquet(f"{folder}/batch=0/attempt=0")
     assert read_batches(spark, folder, SCHEMA).count() == 2
+
+
+def test_of_two_runs_at_once_only_one_commits(spark, scratch_dir):
+    one, other = JobState(spark, scratch_dir), JobState(spark, scratch_dir)
+    one.commit({"t": spark.range(1)})
+    with pytest.raises(AnalysisException):
+        other.commit({"t": spark.range(2)})
+    assert JobState(spark, scratch_dir).read("t", "id BIGINT").count() == 1
