@@ -5,7 +5,8 @@ walks over a word sequence, writing one word per step and moving on when a
 random bit of that word says so; two sequences a few edits apart soon write
 the same words again. Equal words at a few sampled steps then make a
 candidate, repeated over several walks and samples, and an exact edit
-distance decides.
+distance decides. Windows are as long as the shortest item; longer items are
+covered by several, so edits in one part of an item do not hide the rest.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ MARKS = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
 MIN_ITEM_WORDS = 8
 MAX_EDIT_SHARE = 0.2
 WALKS, SAMPLES, SAMPLED_STEPS = 4, 9, 4
-ITEMS_PER_BLOCK = 20_000
+ITEMS_PER_BLOCK = 5_000
 WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -65,7 +66,11 @@ def sampled_keys(codes: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarra
 
 @dataclass
 class Items:
-    """Benchmark items ready for search: their ids, words, edit limits and hash keys."""
+    """Benchmark items ready for search: their ids, words, edit limits and hash keys.
+
+    ``owners`` and ``shifts`` tell for each key the item it comes from and the
+    word of the item at which its window begins.
+    """
 
     ids: list[int | None]
     words: list[np.ndarray]
@@ -73,6 +78,7 @@ class Items:
     steps: int
     keys: np.ndarray
     owners: np.ndarray
+    shifts: np.ndarray
     seen: np.ndarray
 
 
@@ -87,15 +93,19 @@ def prepare_items(ids: list[int | None], texts: pa.Array, max_edit_share: float
     whole = [(i, found.hashes[a:b]) for i, a, b in zip(ids, found.bounds[:-1], found.bounds[1:], strict=True)
              if b - a >= MIN_ITEM_WORDS]
     words = [w for _, w in whole]
-    steps = min((3 * len(w) // 2 for w in words), default=SAMPLED_STEPS)
-    starts = np.cumsum([0, *map(len, words)])[:-1].astype(np.int64)
+    shortest = min(map(len, words), default=MIN_ITEM_WORDS)
+    steps = 3 * shortest // 2
+    shifts = [np.unique([*range(0, len(w) - shortest, shortest), len(w) - shortest]) for w in words]
+    owners = np.repeat(np.arange(len(words)), list(map(len, shifts)))
+    begins = np.cumsum([0, *map(len, words)])[:-1].astype(np.int64)
+    shifts = np.concatenate([*shifts, np.zeros(0, np.int64)]).astype(np.int64)
     codes = np.concatenate([*words, np.zeros(steps, np.uint64)])
-    keys = sampled_keys(codes, starts, steps).T.ravel()
+    keys = sampled_keys(codes, begins[owners] + shifts, steps).T.ravel()
     order = np.argsort(keys)
     seen = np.zeros(1 << (64 * len(keys) + 1).bit_length(), bool)
     seen[_slot(keys, seen)] = True
     return Items([i for i, _ in whole], words, [int(max_edit_share * len(w)) for w in words], steps, keys[order],
-                 np.repeat(np.arange(len(words)), WALKS * SAMPLES)[order], seen)
+                 np.repeat(owners, WALKS * SAMPLES)[order], np.repeat(shifts, WALKS * SAMPLES)[order], seen)
 
 
 def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -120,8 +130,11 @@ def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
-    """Window starts and items with an equal key; ``codes`` ends with a walk's length of padding."""
+def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """Window starts and items with an equal key, and the word of the item that the window begins with.
+
+    ``codes`` ends with a walk's length of padding.
+    """
     for first in range(0, len(codes) - items.steps, WINDOWS_AT_ONCE):
         part = codes[first : first + WINDOWS_AT_ONCE + items.steps]
         keys = sampled_keys(part, np.arange(len(part) - items.steps), items.steps)
@@ -130,8 +143,8 @@ def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
         low, high = np.searchsorted(items.keys, values), np.searchsorted(items.keys, values, "right")
         hits = high - low
         places = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)
-        pairs = np.unique(np.stack([np.repeat(rows, hits) + first, items.owners[places]], axis=1), axis=0)
-        yield from pairs.tolist()
+        found = np.stack([np.repeat(rows, hits) + first, items.owners[places], items.shifts[places]], axis=1)
+        yield from np.unique(found, axis=0).tolist()
 
 
 def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None, int, int]]]:
@@ -140,8 +153,8 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
     best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
     if items.words and len(found.hashes):
         codes, owners = np.concatenate([found.hashes, np.zeros(items.steps, np.uint64)]), found.owners()
-        for start, item in candidates(codes, items):
-            text, limit, words = owners[start], items.limits[item], items.words[item]
+        for at, item, shift in candidates(codes, items):
+            text, start, limit, words = owners[at], at - shift, items.limits[item], items.words[item]
             first = max(start - limit, found.bounds[text])
             window = found.hashes[first : min(start + len(words) + limit, found.bounds[text + 1])]
             here = set(window.tolist())
@@ -149,7 +162,7 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
                 continue
             edits, _ = fewest_edits(words, window)
             if edits <= limit:
-                place = (edits, int(start - found.bounds[text]))
+                place = (edits, max(0, int(start - found.bounds[text])))
                 best[text][item] = min(best[text].get(item, place), place)
     for leaks in best:
         yield [(items.ids[item], edits, word) for item, (edits, word) in sorted(leaks.items())]
@@ -175,7 +188,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MA
     An item is found where at most ``max_edit_share`` of its words are
     inserted, deleted or replaced; case and ASCII marks do not count. Items
     of fewer than 8 words, null ones among them, are left out. The benchmark
-    is searched in blocks of about 20,000 items, each shipped to the tasks by itself.
+    is searched in blocks of about 5,000 items, each shipped to the tasks by itself.
     Null and empty texts hold nothing. Rows and other columns stay, except a
     column named like ``into``.
     """

@@ -111,6 +111,16 @@ def test_edited_items_are_found_and_clean_texts_are_not():
     assert not any(decontamination.find_leaks(clean, items))
 
 
+def test_long_items_are_found_when_all_edits_lie_at_their_start():
+    source = random.Random(8)
+    words = ["".join(source.choices("abcdefghij", k=4)) for _ in range(3000)]
+    benchmark = [source.choices(words, k=size) for size in (15, *[50] * 100)]
+    items = decontamination.prepare_items(list(range(101)), pa.array([" ".join(b) for b in benchmark]))
+    texts = pa.array([" ".join(source.choices(words, k=10) + b[10:]) for b in benchmark[1:]])
+    found = [[i for i, _, _ in leaks] for leaks in decontamination.find_leaks(texts, items)]
+    assert np.mean([n in f for n, f in enumerate(found, 1)]) >= 0.95
+
+
 def test_leaks_column_keeps_rows_and_searches_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 1)
     items = [(1, "one two three four five six seven eight nine"), (2, "red orange yellow green blue indigo violet black white"),
