@@ -7,6 +7,8 @@ letters, digits and ``_`` (the ``\\W+`` split of Java regular expressions):
 * a separator before the first word gives one leading empty token;
 * trailing separators give nothing;
 * other text without any word character gives no token.
+
+Empty tokens can be left out.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ SCRIPT_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}_]+"
 LEADING_SEPARATOR = "^[^A-Za-z0-9_]"
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, keep_empty: bool = True) -> Column:
     """Array of the tokens of ``text``; an empty array for null text."""
     lowered = F.lower(text)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    if not keep_empty:
+        return F.coalesce(words, F.array().cast("array<string>"))
     leading = F.when(
         (lowered == F.lit("")) | (lowered.rlike(LEADING_SEPARATOR) & (F.size(words) > 0)),
         F.array(F.lit("")),

@@ -36,17 +36,17 @@ def token_occurrences(texts: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("position", (F.col("position") + 1).cast("int"))
 
 
-def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word, n``: occurrences of every token over all texts, the empty token included."""
+def word_counts(texts: DataFrame, text_col: str = "text", keep_empty: bool = True) -> DataFrame:
+    """``word, n``: occurrences of every token over all texts, the empty token included unless it is not wanted."""
     return (texts
-            .select(F.explode(tokens(F.col(text_col))).alias("word"))
+            .select(F.explode(tokens(F.col(text_col), keep_empty)).alias("word"))
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def topic_word_counts(records: DataFrame) -> DataFrame:
+def topic_word_counts(records: DataFrame, keep_empty: bool = True) -> DataFrame:
     """``word, n`` over the values of topic records; null values give no token."""
-    return word_counts(value_text(records.select("value")))
+    return word_counts(value_text(records.select("value")), keep_empty=keep_empty)
 
 
 def word_count_wire(counts: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:

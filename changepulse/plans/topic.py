@@ -203,9 +203,9 @@ def window_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every token of the raw topic values."""
-    return words.topic_word_counts(records(spark, tables_dir))
+def word_count(spark: SparkSession, tables_dir: str, keep_empty: bool = True) -> DataFrame:
+    """Occurrences of every token of the raw topic values, the empty token included unless it is not wanted."""
+    return words.topic_word_counts(records(spark, tables_dir), keep_empty)
 
 
 def word_count_wire(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

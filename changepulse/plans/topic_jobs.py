@@ -1,7 +1,17 @@
-"""Resumable jobs over the change topic: windowed counts, word count, copy, restarts."""
+"""Resumable jobs over the change topic: windowed counts, word count, copy, restarts.
+
+Jobs that produce records for other topics write them as topic-shaped tables.
+With ``send`` they also hand each run's records to that function just before
+the run commits, for example ``functools.partial(write_topic_broker,
+servers="host:9092")`` for a live topic. A run that fails after sending sends
+again when it is repeated, so delivery is at least once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +22,7 @@ from changepulse.operators.positions import POSITION_SCHEMA, advanced, in_range,
 from changepulse.plans.topic import pipe_topic
 from changepulse.sources.sinks import as_topic_records, write_table
 from changepulse.sources.state import JobState
-from changepulse.sources.tables import read_table
+from changepulse.sources.tables import COMMIT_SCHEMA, read_table
 from changepulse.sources.workspace import new_run_folder
 
 COUNT_KEYS = ["window_size", "window_start", "window_end", "server_name", "type", "user_type"]
@@ -24,6 +34,8 @@ STREAM_TIME_SCHEMA = "partition INT, type STRING, bot BOOLEAN, seen TIMESTAMP"
 WORD_SCHEMA = "word STRING, n BIGINT"
 COPY_TOPIC = "my-out"
 
+Send = Callable[[DataFrame], None]
+
 WINDOWS_GROUP = "change-stats-windows"
 WORDS_GROUP = "change-stats-words"
 
@@ -45,7 +57,7 @@ def _changed(merged: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     return merged.join(delta.select(*keys), keys, "left_semi")
 
 
-def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str) -> DataFrame:
+def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str, send: Send | None = None) -> DataFrame:
     """One run of the windowed-count job: read from the stored positions, count, commit.
 
     Applies the late cut-off with the stream time carried over from earlier
@@ -71,10 +83,12 @@ def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str) -
         F.col("type"), bot, host_language(F.col("server_name")), F.col("n")).alias("message")))
     routed = changed.select(pipe_topic(F.col("window_size"), F.col("type"), F.col("user_type")).alias("topic"),
                             "window_start", F.col("server_name").alias("key"), F.col("server_name").alias("value"))
-    state.write(attempt, "routed", as_topic_records(routed, extra=("window_start",)))
+    sent = state.write(attempt, "routed", as_topic_records(routed, extra=("window_start",)))
     state.write(attempt, "stream_time", state.read("stream_time", STREAM_TIME_SCHEMA)
                 .unionByName(recs.groupBy("partition", "type", "bot").agg(F.max("ts").alias("seen")))
                 .groupBy("partition", "type", "bot").agg(F.max("seen").alias("seen")))
+    if send:
+        send(sent)
     state.finish(attempt)
     return merged
 
@@ -85,7 +99,7 @@ def window_counts_run(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return run_window_counts(spark, read_table(spark, tables_dir, "topic_records"), folder)
 
 
-def run_word_count(spark: SparkSession, records: DataFrame, state_dir: str) -> DataFrame:
+def run_word_count(spark: SparkSession, records: DataFrame, state_dir: str, send: Send | None = None) -> DataFrame:
     """One run of the word-count job: count new values, send changed totals, commit.
 
     Changed totals go to topic ``out-pop`` as 8-byte big-endian longs.
@@ -96,7 +110,9 @@ def run_word_count(spark: SparkSession, records: DataFrame, state_dir: str) -> D
     fresh = _claim_range(state, attempt, records)
     delta = state.write(attempt, "delta", words.topic_word_counts(fresh))
     merged = state.write(attempt, "counts", _merge_counts(state.read("counts", WORD_SCHEMA), delta, ["word"]))
-    state.write(attempt, "out_pop", words.word_count_wire(_changed(merged, delta, ["word"])))
+    sent = state.write(attempt, "out_pop", as_topic_records(words.word_count_wire(_changed(merged, delta, ["word"]))))
+    if send:
+        send(sent)
     state.finish(attempt)
     return merged
 
@@ -112,7 +128,8 @@ COPY_SCHEMA = (
 )
 
 
-def run_topic_copy(spark: SparkSession, records: DataFrame, state_dir: str, topic: str = COPY_TOPIC) -> DataFrame:
+def run_topic_copy(spark: SparkSession, records: DataFrame, state_dir: str, topic: str = COPY_TOPIC,
+                   send: Send | None = None) -> DataFrame:
     """Copy the records not yet copied to ``topic``, byte for byte, and commit the positions.
 
     Returns every record copied by the committed runs.
@@ -120,9 +137,11 @@ def run_topic_copy(spark: SparkSession, records: DataFrame, state_dir: str, topi
     state = JobState(spark, state_dir)
     attempt = state.begin()
     fresh = _claim_range(state, attempt, records)
-    state.write(attempt, "copied", fresh.select(
+    copied = state.write(attempt, "copied", fresh.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.lit(topic).alias("topic"), "key", "value", "timestamp"))
+    if send:
+        send(copied)
     state.finish(attempt)
     done = state.committed_attempts().select("attempt")
     every = spark.read.schema(COPY_SCHEMA + ", attempt STRING").parquet(f"{state_dir}/copied")
@@ -136,6 +155,15 @@ def topic_copy_run(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return run_topic_copy(spark, read_table(spark, tables_dir, "topic_records"), folder)
 
 
+def _known_commits(spark: SparkSession, tables_dir: str, commit_log: str) -> DataFrame:
+    """The consumer commits of ``tables_dir`` and those that earlier restarts added to ``commit_log``."""
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    try:
+        return commits.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(commit_log))
+    except AnalysisException:
+        return commits
+
+
 def _resume_range(spark: SparkSession, group_id: str, records: DataFrame, commits: DataFrame,
                   out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The group's pending records, up to end positions fixed (and written) before reading them.
@@ -150,41 +178,50 @@ def _resume_range(spark: SparkSession, group_id: str, records: DataFrame, commit
     return in_range(records, start, ends), ends
 
 
-def _commit_positions(group_id: str, records: DataFrame, ends: DataFrame, out_dir: str) -> None:
-    """Write the group's new committed positions once its pending records are done."""
+def _commit_positions(group_id: str, records: DataFrame, ends: DataFrame, commits: DataFrame, commit_log: str) -> None:
+    """Add the group's new committed positions to the log once its pending records are done.
+
+    The latest commit counts, so none is dated before the group's earlier ones, even where clocks differ.
+    """
+    last = commits.where(F.col("group_id") == group_id).agg(F.max("committed_at")).first()[0]
     topics = records.groupBy("partition").agg(F.max("topic").alias("topic"))
     new_commits = ends.join(F.broadcast(topics), "partition", "left")
-    write_table(new_commits.select(F.lit(group_id).alias("group_id"), "topic", "partition",
-                                   F.col("next_offset").alias("committed_offset"),
-                                   F.current_timestamp().alias("committed_at"),
-                                   F.lit(None).cast("string").alias("metadata")), f"{out_dir}/commits")
+    rows = new_commits.select(F.lit(group_id).alias("group_id"), "topic", "partition",
+                              F.col("next_offset").alias("committed_offset"),
+                              F.greatest(F.current_timestamp(), F.lit(last).cast("timestamp")).alias("committed_at"),
+                              F.lit(None).cast("string").alias("metadata"))
+    rows.coalesce(1).write.mode("append").parquet(commit_log)
 
 
 def restart_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          group_id: str = WINDOWS_GROUP) -> DataFrame:
+                          group_id: str = WINDOWS_GROUP, commit_log: str | None = None) -> DataFrame:
     """Counts a stopped windowed-count job adds when it resumes from its committed positions.
 
-    Writes the counts and then the group's new positions to a new run folder.
+    Writes the counts to a new run folder and then adds the group's new
+    positions to ``commit_log`` (default: ``commits`` in that folder). Another
+    restart with the same log goes on behind them.
     """
     folder = out_dir or new_run_folder(spark, "restart-windows")
+    log = commit_log or f"{folder}/commits"
     records = read_table(spark, tables_dir, "topic_records")
-    commits = read_table(spark, tables_dir, "consumer_commits")
+    commits = _known_commits(spark, tables_dir, log)
     pending, ends = _resume_range(spark, group_id, records, commits, folder)
     counts = activity.all_window_counts(classes.class_records(pending), with_language=False)
     write_table(counts, f"{folder}/counts")
-    _commit_positions(group_id, records, ends, folder)
+    _commit_positions(group_id, records, ends, commits, log)
     return spark.read.parquet(f"{folder}/counts")
 
 
 def restart_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       group_id: str = WORDS_GROUP) -> DataFrame:
-    """Token counts a stopped word-count job adds when it resumes from its committed positions."""
+                       group_id: str = WORDS_GROUP, commit_log: str | None = None) -> DataFrame:
+    """Token counts a stopped word-count job adds when it resumes; ``commit_log`` as for the windowed counts."""
     folder = out_dir or new_run_folder(spark, "restart-words")
+    log = commit_log or f"{folder}/commits"
     records = read_table(spark, tables_dir, "topic_records")
-    commits = read_table(spark, tables_dir, "consumer_commits")
+    commits = _known_commits(spark, tables_dir, log)
     pending, ends = _resume_range(spark, group_id, records, commits, folder)
     write_table(words.topic_word_counts(pending), f"{folder}/counts")
-    _commit_positions(group_id, records, ends, folder)
+    _commit_positions(group_id, records, ends, commits, log)
     return spark.read.parquet(f"{folder}/counts")
 
 

@@ -10,9 +10,17 @@ location writes into a fresh sub-folder, so no run overwrites another's files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that stage() made in this process, by the table it returned; no other folder is ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
+
 
 def shared_root(spark: SparkSession, location: str | None = None) -> str:
     """Shared base folder for job outputs."""
@@ -40,8 +48,44 @@ def stage(df: DataFrame, location: str | None = None) -> DataFrame:
     both readers - and any task retried after a lost executor - read the
     files instead of decoding the input again. (An RDD checkpoint of an
     uncached plan would compute it twice: once to count, once to write.)
+    The table stays until :func:`drop_staged` or the end of a
+    :func:`temporary_tables` block removes it.
     """
     spark = df.sparkSession
     folder = f"{shared_root(spark, location)}/staged/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    if (tables := _temporary.get()) is not None:
+        tables.append(table)
+    return table
+
+
+def drop_staged(table: DataFrame) -> None:
+    """Remove the files of a table that :func:`stage` returned; plans that read it cannot run any more."""
+    folder = _folders.pop(table, None)
+    if folder is None:
+        return
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove all tables staged inside the block when it ends.
+
+    Queries return plans that still read their staged tables, so write or
+    collect a result inside the block::
+
+        with temporary_tables():
+            late_cutoff_counts(spark, folder).write.parquet(target)
+    """
+    tables: list[DataFrame] = []
+    before = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for table in tables:
+            drop_staged(table)

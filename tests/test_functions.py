@@ -25,8 +25,9 @@ from changepulse.functions.wire import long_to_bytes
     (None, []),
 ])
 def test_tokens(spark, text, expected):
-    got = spark.createDataFrame([(text,)], "t string").select(tokens(F.col("t"))).first()[0]
-    assert got == expected
+    row = spark.createDataFrame([(text,)], "t string").select(tokens(F.col("t")), tokens(F.col("t"), keep_empty=False)).first()
+    assert row[0] == expected
+    assert row[1] == [token for token in expected if token]
 
 
 @pytest.mark.parametrize("host, language", [

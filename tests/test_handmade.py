@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from changepulse.operators import activity, classes, messages as msg, rankings, totals
+from changepulse.plans import topic
 from tests.builders import event, frames, topic_records
 
 # seq, time, host, type, bot, user: edits around window edges (made-up hosts and users).
@@ -115,3 +116,23 @@ def test_top_k_per_group_matches_full_sort(spark):
     for r in sorted(got, key=lambda r: (r["server_name"], r["rank"])):
         have.setdefault(r["server_name"], []).append(r["user_name"])
     assert have == want
+
+
+def test_update_stream_holds_every_new_total_of_every_window_size(spark, scratch_dir):
+    host, other = "de.wikinet.example", "fr.wikinet.example"
+    rows = [(0, 0, "2026-03-01 00:10:00", host, event("edit", False, "Ann", host)),
+            (0, 1, "2026-03-01 00:20:00", other, event("new", True, "Bot", other)),
+            (0, 2, "2026-03-01 00:30:00", host, event("log", False, "Ann", host)),
+            (0, 3, "2026-03-01 01:10:00", host, event("edit", False, "Ann", host)),
+            (1, 0, "2026-03-01 01:20:00", host, event("edit", False, "Zoe", host))]
+    topic_records(spark, rows).write.parquet(f"{scratch_dir}/topic_records.parquet")
+    updates = topic.window_update_stream(spark, scratch_dir)
+    got = {(r.window_size, r.partition, r.offset): (r.topic, r.key, r.type, r.user_type, r.n) for r in updates.collect()}
+    totals_at = {(0, 0): (1, 1), (0, 3): (1, 2), (1, 0): (2, 3)}  # in its hour, in any longer window
+    expected = {}
+    for k, size in enumerate(("1 hour", "24 hours", "7 days", "30 days")):
+        expected[size, 0, 1] = (f"pipe-{4 * k + 1}", other, "new", "bot", 1)
+        for at, (hour, longer) in totals_at.items():
+            expected[size, *at] = (f"pipe-{4 * k + 4}", host, "edit", "human", longer if k else hour)
+    assert got == expected and updates.count() == len(expected)
+    assert all(str(r.n) in r.message for r in updates.collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changepulse.operators import activity, classes
 from changepulse.plans import feed, feed_jobs, feed_sql, topic, topic_jobs
+from changepulse.sources.state import JobState
 from changepulse.sources.tables import FRAME_SCHEMA, read_table
 from tests.builders import event, topic_records, ts
 from tests.conftest import assert_same_rows, duckdb_result, rows_of, tables_dir
@@ -112,6 +113,52 @@ def test_restart_word_count_adds_up(spark, scratch_dir):
     same(topic.word_count(spark, SF), total)
 
 
+def test_second_restart_goes_on_behind_the_first(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    for restart in (topic_jobs.restart_window_counts, topic_jobs.restart_word_count):
+        first = restart(spark, SF, out_dir=os.path.join(scratch_dir, restart.__name__, "1"), commit_log=log)
+        assert first.count() > 0
+        again = restart(spark, SF, out_dir=os.path.join(scratch_dir, restart.__name__, "2"), commit_log=log)
+        assert again.count() == 0
+
+
+def test_jobs_send_what_they_write_for_other_topics(spark, scratch_dir):
+    rows = [(0, 0, "2026-03-01 00:00:01", "de.wikinet.example", event("edit", False, "Ann", "de.wikinet.example")),
+            (0, 1, "2026-03-01 00:00:02", None, None)]
+    records, sent = topic_records(spark, rows), []
+
+    def send(batch):
+        assert dict(batch.dtypes)["key"] == dict(batch.dtypes)["value"] == "binary"
+        sent.append(sorted((r.topic, bytes(r.key or b""), bytes(r.value or b"")) for r in batch.collect()))
+
+    topic_jobs.run_window_counts(spark, records, os.path.join(scratch_dir, "w"), send)
+    host = b"de.wikinet.example"
+    assert sent.pop() == sorted((f"pipe-{k}", host, host) for k in (4, 8, 12, 16))
+    topic_jobs.run_topic_copy(spark, records, os.path.join(scratch_dir, "c"), send=send)
+    assert sent.pop() == [("my-out", b"", b""), ("my-out", host, bytes(records.first().value))]
+    counts = topic_jobs.run_word_count(spark, records, os.path.join(scratch_dir, "n"), send)
+    assert sent.pop() == sorted(("out-pop", r.word.encode(), r.n.to_bytes(8, "big")) for r in counts.collect())
+    topic_jobs.run_topic_copy(spark, records, os.path.join(scratch_dir, "c"), send=send)
+    assert sent.pop() == []
+
+
+def test_window_counts_run_writes_messages_and_routed_records_of_changed_counts(spark, scratch_dir):
+    state, host = os.path.join(scratch_dir, "w"), "de.wikinet.example"
+    rows = [(0, 0, "2026-03-01 00:00:01", host, event("edit", False, "Ann", host)),
+            (0, 1, "2026-03-01 00:00:02", "fr.wikinet.example", event("new", True, "Bot", "fr.wikinet.example")),
+            (0, 2, "2026-03-01 00:00:03", host, event("edit", False, "Ann", host))]
+    topic_jobs.run_window_counts(spark, topic_records(spark, rows[:2]), state)
+    topic_jobs.run_window_counts(spark, topic_records(spark, rows), state)
+    last = JobState(spark, state)
+    messages = last.read("messages", topic_jobs.COUNT_SCHEMA + ", message STRING").collect()
+    assert {(r.window_size, r.server_name, r.n) for r in messages} == {
+        (size, host, 2) for size in ("1 hour", "24 hours", "7 days", "30 days")}
+    assert all("2" in r.message for r in messages)
+    routed = last.read("routed", "topic STRING, key BINARY, value BINARY").collect()
+    assert sorted((r.topic, r.key.decode(), r.value.decode()) for r in routed) == sorted(
+        (f"pipe-{k}", host, host) for k in (4, 8, 12, 16))
+
+
 def test_upsert_equals_all_windows(spark, scratch_dir):
     merged = topic_jobs.upsert_window_counts(spark, SF, state_dir=os.path.join(scratch_dir, "u"))
     same(topic.activity_all_windows(spark, SF).drop("language"), merged)
