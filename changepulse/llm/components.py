@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.sources.workspace import stage
+from changepulse.sources.workspace import drop_staged, stage
 
 
 def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of every node to its smallest neighbour, then does so for the
     smaller ones; the paths shrink until every node hangs on its component.
     Rounds grow with the logarithm of the graph. Each writes its links to the
-    shared folder, which cuts the lineage and survives lost executors. Nodes
-    without a link to another node are absent.
+    shared folder, which cuts the lineage and survives lost executors, and
+    removes those of the round before. Nodes without a link to another node
+    are absent.
     """
     now = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     now = stage(now.where("node > other").distinct())
@@ -44,4 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = now.unionByName(now.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _to_smallest(both, larger_only=True).distinct()
-        now = stage(_to_smallest(large, larger_only=False).where("node > other").distinct())
+        shorter = stage(_to_smallest(large, larger_only=False).where("node > other").distinct())
+        drop_staged(now)
+        now = shorter

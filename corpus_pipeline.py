@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changepulse.llm import decontamination, packing, quality_rules, secret_ledger, simhash
 from changepulse.sources.tables import table_path
-from changepulse.sources.workspace import new_run_folder
+from changepulse.sources.workspace import new_run_folder, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -24,11 +24,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Of repeated rows with one id a single row stays. A document without an id
-    is known by a hash of its text, which ranks behind all ids.
+    Different texts under one id are different documents; of repeated rows
+    with the same id and text a single row stays. Documents without an id rank
+    behind all others.
     """
-    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", stand_in))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"),
+                                             F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")))
     chosen = simhash.near_duplicates(keyed, key="_key").where("_key = component_id").select("_key").distinct()
     return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
@@ -65,6 +66,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``; returns the packed token windows."""
     docs, folder = spark.read.parquet(table_path(tables_dir, "documents")), new_run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        with temporary_tables():
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -27,3 +27,12 @@ def test_pipeline_removes_faults_and_keeps_clean_documents(spark, scratch_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     read = {r.doc_id: tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows}
     assert read[0] == texts[0] and read[104] == texts[104].replace(secret, "[secret]")
+
+
+def test_near_duplicates_keep_different_texts_under_one_id(spark):
+    texts = ["the quick fox jumps over a lazy dog", "rain falls on seven hills at night", "bread and salt lie on the table"]
+    docs = spark.createDataFrame([(3, texts[0]), (3, texts[1]), (3, texts[1]), (5, texts[1]), (None, texts[0]), (None, texts[2]),
+                                  (None, texts[2]), (0, None), (7, "")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, texts[0]), (3, texts[1]), (None, texts[2]), (0, None)], key=str)
