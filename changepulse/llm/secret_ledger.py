@@ -35,13 +35,25 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key runs from its BEGIN line through its END line, whatever joins the lines (line ends, escaped ones, quotes,
+# headers of encrypted keys). A key without an END line runs as far as its characters do. All loops are possessive, so
+# long texts cost one pass and no stack.
+_KEY = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): [^\n\\]*+|[\s\"'+]|\\++[nrt/]?)*+"
+PRIVATE_KEY = (
+    f"-----BEGIN {_KEY}(?:"
+    r"(?:[^A-Za-z0-9+/-]++|[A-Za-z0-9+/]{1,15}+(?![A-Za-z0-9+/])|-(?!----))*+[A-Za-z0-9+/]{16}"
+    rf"[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY}"
+    rf"|{_KEY_HEADERS}[A-Za-z0-9+/]{{16}}[A-Za-z0-9+/=\s\"'\\]*+"
+    r"|[A-Za-z0-9+/=\s]*+)")
+
 # Assignments of passwords and tokens, cloud access keys, long hexadecimal strings, and, beyond those, private
 # key blocks, signed web tokens and access tokens of code hosts.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
-    Rule("private", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 40),
+    Rule("private", PRIVATE_KEY, 40, version=2),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 36),
     Rule("host", r"gh[pousr]_[A-Za-z0-9]{36,}", 40),
 )
