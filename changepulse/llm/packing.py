@@ -18,6 +18,8 @@ from pyspark.sql.types import LongType, StructType
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 1
+# Written out in a text, this mark is one token with an id behind those of the rank file.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 def read_ranks(tokenizer_dir: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
@@ -42,11 +44,12 @@ def token_windows(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=shared.value, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=shared.value,
+                                     special_tokens=SPECIAL_TOKENS)
         for texts in batches:
             bounds, starts, lengths, totals, ids = [0], [], [], [], []
             for value in texts:
-                found = np.array([*encoding.encode_ordinary(value.as_py() or ""), END_OF_TEXT], "<u4")
+                found = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 for start in range(0, len(found), capacity):
                     part = found[start : start + capacity]
                     starts.append(start)

@@ -8,7 +8,8 @@ import pyarrow as pa
 from changepulse.llm import packing, token_counts
 
 TEXTS = ["The quick brown fox, the quick brown dog.", None, "", "  spaces \n\n and\ttabs  ", "漢字 🙂 naïve 12345",
-         "word " * 3000, "the the the", "<|endoftext|> as text"]
+         "word " * 3000, "the the the", "<|endoftext|> as text",
+         "one  <|endoftext|>\n two<|endoftext|><|endoftext|>"]
 
 
 def test_trie_counts_equal_the_unigram_model():
@@ -32,7 +33,6 @@ def test_windows_hold_every_token_in_order_and_sequences_have_no_gap(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, "kept", 7) for i, t in enumerate(TEXTS * 3)],
                                  "doc_id long, text string, source string, offset int")
     windows = packing.token_windows(docs, packing.read_ranks(), 64)
