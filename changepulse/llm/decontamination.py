@@ -5,8 +5,10 @@ walks over a word sequence, writing one word per step and moving on when a
 random bit of that word says so; two sequences a few edits apart soon write
 the same words again. Equal words at a few sampled steps then make a
 candidate, repeated over several walks and samples, and an exact edit
-distance decides. Windows are as long as the shortest item; longer items are
-covered by several, so edits in one part of an item do not hide the rest.
+distance decides. Windows are short and of one length, and overlapping ones
+cover each item, so edits in one part of an item do not hide the rest, and
+what is found does not depend on the other items. Items shorter than a window
+are found by an exact match of all their words.
 """
 
 from __future__ import annotations
@@ -17,22 +19,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.llm.text_hashes import BASE, WHITE_SPACE, byte_set, mixed, pieces, slices, text_bytes
+from changepulse.llm.text_hashes import BASE, WHITE_SPACE, byte_set, mixed, pieces, runs, slices, text_bytes
 
 MARKS = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
-MIN_ITEM_WORDS = 8
+# Scripts that put no spaces between words, the marks used with them, and the first UTF-8 bytes of both.
+UNSPACED = (r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
+UNSPACED_MARKS = (r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}"
+                  r"\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
+UNSPACED_BYTES = byte_set(bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0]))
+WINDOW_WORDS, WINDOW_SHIFT = 8, 4
+WALK_STEPS = 3 * WINDOW_WORDS // 2
 MAX_EDIT_SHARE = 0.2
 WALKS, SAMPLES, SAMPLED_STEPS = 4, 9, 4
-ITEMS_PER_BLOCK = 5_000
+ITEMS_PER_BLOCK, SIZE_PER_BLOCK = 5_000, 1 << 19
 WINDOWS_AT_ONCE = 1 << 15
 
 
 def normal_words(texts: pa.Array):
-    """Words without ASCII marks, blind to the case of A-Z."""
-    return pieces(*text_bytes(texts), WHITE_SPACE | MARKS, fold_case=True)
+    """Words without marks, blind to the case of A-Z; in scripts without spaces each character is a word."""
+    data, offsets = text_bytes(texts)
+    if UNSPACED_BYTES[data].any():
+        spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED_MARKS, " ")
+        data, offsets = text_bytes(pc.replace_substring_regex(spaced, UNSPACED, r" \0 "))
+    return pieces(data, offsets, WHITE_SPACE | MARKS, fold_case=True)
 
 
 def sampled_keys(codes: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
@@ -69,17 +82,19 @@ class Items:
     """Benchmark items ready for search: their ids, words, edit limits and hash keys.
 
     ``owners`` and ``shifts`` tell for each key the item it comes from and the
-    word of the item at which its window begins.
+    word of the item at which its window begins. ``short`` has the items that
+    are shorter than a window: by their number of words, then by the hash of
+    all their words. They stand behind the others in ``ids``.
     """
 
     ids: list[int | None]
     words: list[np.ndarray]
     limits: list[int]
-    steps: int
     keys: np.ndarray
     owners: np.ndarray
     shifts: np.ndarray
     seen: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
 
 def _slot(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -88,24 +103,29 @@ def _slot(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def prepare_items(ids: list[int | None], texts: pa.Array, max_edit_share: float = MAX_EDIT_SHARE) -> Items:
-    """Embed the items. Those with fewer than MIN_ITEM_WORDS words identify no leak and are left out."""
+    """Embed the items. Those without any word are left out."""
     found = normal_words(texts)
-    whole = [(i, found.hashes[a:b]) for i, a, b in zip(ids, found.bounds[:-1], found.bounds[1:], strict=True)
-             if b - a >= MIN_ITEM_WORDS]
-    words = [w for _, w in whole]
-    shortest = min(map(len, words), default=MIN_ITEM_WORDS)
-    steps = 3 * shortest // 2
-    shifts = [np.unique([*range(0, len(w) - shortest, shortest), len(w) - shortest]) for w in words]
+    parts = [(i, found.hashes[a:b]) for i, a, b in zip(ids, found.bounds[:-1], found.bounds[1:], strict=True)]
+    whole = [(i, w) for i, w in parts if len(w) >= WINDOW_WORDS]
+    words, names = [w for _, w in whole], [i for i, _ in whole]
+    short: dict[int, dict[int, list[int]]] = {}
+    for length in range(1, WINDOW_WORDS):
+        for first, key in zip(*(x.tolist() for x in runs(found, length)[::-1]), strict=True):
+            item = int(np.searchsorted(found.bounds, first, "right")) - 1
+            if len(parts[item][1]) == length:
+                short.setdefault(length, {}).setdefault(key, []).append(len(names))
+                names.append(ids[item])
+    shifts = [np.unique([*range(0, len(w) - WINDOW_WORDS, WINDOW_SHIFT), len(w) - WINDOW_WORDS]) for w in words]
     owners = np.repeat(np.arange(len(words)), list(map(len, shifts)))
     begins = np.cumsum([0, *map(len, words)])[:-1].astype(np.int64)
     shifts = np.concatenate([*shifts, np.zeros(0, np.int64)]).astype(np.int64)
-    codes = np.concatenate([*words, np.zeros(steps, np.uint64)])
-    keys = sampled_keys(codes, begins[owners] + shifts, steps).T.ravel()
+    codes = np.concatenate([*words, np.zeros(WALK_STEPS, np.uint64)])
+    keys = sampled_keys(codes, begins[owners] + shifts, WALK_STEPS).T.ravel()
     order = np.argsort(keys)
     seen = np.zeros(1 << (64 * len(keys) + 1).bit_length(), bool)
     seen[_slot(keys, seen)] = True
-    return Items([i for i, _ in whole], words, [int(max_edit_share * len(w)) for w in words], steps, keys[order],
-                 np.repeat(owners, WALKS * SAMPLES)[order], np.repeat(shifts, WALKS * SAMPLES)[order], seen)
+    return Items(names, words, [int(max_edit_share * len(w)) for w in words], keys[order],
+                 np.repeat(owners, WALKS * SAMPLES)[order], np.repeat(shifts, WALKS * SAMPLES)[order], seen, short)
 
 
 def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -135,9 +155,9 @@ def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]
 
     ``codes`` ends with a walk's length of padding.
     """
-    for first in range(0, len(codes) - items.steps, WINDOWS_AT_ONCE):
-        part = codes[first : first + WINDOWS_AT_ONCE + items.steps]
-        keys = sampled_keys(part, np.arange(len(part) - items.steps), items.steps)
+    for first in range(0, len(codes) - WALK_STEPS, WINDOWS_AT_ONCE):
+        part = codes[first : first + WINDOWS_AT_ONCE + WALK_STEPS]
+        keys = sampled_keys(part, np.arange(len(part) - WALK_STEPS), WALK_STEPS)
         samples, rows = np.divmod(np.flatnonzero(items.seen[_slot(keys, items.seen)]), keys.shape[1])
         values = keys[samples, rows]
         low, high = np.searchsorted(items.keys, values), np.searchsorted(items.keys, values, "right")
@@ -152,9 +172,13 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
     found = normal_words(texts)
     best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
     if items.words and len(found.hashes):
-        codes, owners = np.concatenate([found.hashes, np.zeros(items.steps, np.uint64)]), found.owners()
+        codes, owners = np.concatenate([found.hashes, np.zeros(WALK_STEPS, np.uint64)]), found.owners()
+        tried = set()
         for at, item, shift in candidates(codes, items):
             text, start, limit, words = owners[at], at - shift, items.limits[item], items.words[item]
+            if (text, item, start) in tried:  # several windows of an item lead to the same place
+                continue
+            tried.add((text, item, start))
             first = max(start - limit, found.bounds[text])
             window = found.hashes[first : min(start + len(words) + limit, found.bounds[text + 1])]
             here = set(window.tolist())
@@ -164,6 +188,14 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
             if edits <= limit:
                 place = (edits, max(0, int(start - found.bounds[text])))
                 best[text][item] = min(best[text].get(item, place), place)
+    for length, short in items.short.items():
+        hashes, firsts = runs(found, length)
+        hits = np.flatnonzero(np.isin(hashes, np.fromiter(short, np.uint64)))
+        texts_hit = np.searchsorted(found.bounds, firsts[hits], "right") - 1
+        _, once = np.unique(np.stack([texts_hit.astype(np.uint64), hashes[hits]]), axis=1, return_index=True)
+        for hit, text in zip(hits[once], texts_hit[once], strict=True):
+            for item in short[int(hashes[hit])]:
+                best[text][item] = (0, int(firsts[hit] - found.bounds[text]))
     for leaks in best:
         yield [(items.ids[item], edits, word) for item, (edits, word) in sorted(leaks.items())]
 
@@ -186,14 +218,19 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MA
     """Add the array column ``into``: ``item_id, n_edits, first_word`` of every benchmark item found in the text.
 
     An item is found where at most ``max_edit_share`` of its words are
-    inserted, deleted or replaced; case and ASCII marks do not count. Items
-    of fewer than 8 words, null ones among them, are left out. The benchmark
-    is searched in blocks of about 5,000 items, each shipped to the tasks by itself.
+    inserted, deleted or replaced; case and marks do not count. In scripts
+    without spaces each character is a word. Items of fewer than 8 words are
+    found where all their words stand in a row unchanged; items without a word
+    are never found. The benchmark is searched in blocks of at most about
+    5,000 items, fewer if they are long, each shipped to the tasks by itself.
     Null and empty texts hold nothing. Rows and other columns stay, except a
     column named like ``into``.
     """
     query = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct()
-    blocks = max(1, math.ceil(query.count() / ITEMS_PER_BLOCK))
+    # Characters, those outside ASCII several times, as they are more often words of their own.
+    size = F.coalesce(F.sum(2 * F.octet_length("text") - F.length("text")), F.lit(0))
+    count, total = query.agg(F.count("*"), size).first()
+    blocks = max(1, math.ceil(count / ITEMS_PER_BLOCK), math.ceil(total / SIZE_PER_BLOCK))
     found = []
     for block in range(blocks):
         rows = query.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").toArrow()

@@ -121,6 +121,27 @@ def test_long_items_are_found_when_all_edits_lie_at_their_start():
     assert np.mean([n in f for n, f in enumerate(found, 1)]) >= 0.95
 
 
+def test_benchmarks_of_long_items_only_are_found_at_the_edit_limit():
+    source = random.Random(5)
+    words = ["".join(source.choices("abcdefghij", k=4)) for _ in range(3000)]
+    for size in (60, 300):
+        benchmark = [source.choices(words, k=size) for _ in range(60)]
+        items = decontamination.prepare_items(list(range(60)), pa.array([" ".join(b) for b in benchmark]))
+        for held in benchmark:
+            for place in source.sample(range(size), size // 5):
+                held[place] = source.choice(words)
+        found = decontamination.find_leaks(pa.array([" ".join(b) for b in benchmark]), items)
+        assert np.mean([n in [i for i, _, _ in leaks] for n, leaks in enumerate(found)]) >= 0.95
+
+
+def test_short_items_and_scripts_without_spaces_are_found():
+    benchmark = ["What is two plus two?", "日本の首都はどこですか。東京です。", "水是什么？", None, "...", "What is two plus two?"]
+    items = decontamination.prepare_items([1, 2, 3, 4, 5, 6], pa.array(benchmark))
+    texts = ["He asked: what is two, plus two", "what is two plus three", "問題。日本の首都はどこですか？京都です。", "他问：水是什么", "水是冰", None]
+    found = [[(i, edits) for i, edits, _ in leaks] for leaks in decontamination.find_leaks(pa.array(texts), items)]
+    assert found == [[(1, 0), (6, 0)], [], [(2, 2)], [(3, 0)], [], []]
+
+
 def test_leaks_column_keeps_rows_and_searches_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 1)
     items = [(1, "one two three four five six seven eight nine"), (2, "red orange yellow green blue indigo violet black white"),
@@ -129,5 +150,5 @@ def test_leaks_column_keeps_rows_and_searches_all_blocks(spark, monkeypatch):
                                  "doc_id long, text string, leaks int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = decontamination.with_leaks(docs, benchmark).collect()
-    assert {r.doc_id: [(k.item_id, k.n_edits) for k in r.leaks] for r in rows} == {1: [(1, 0)], 2: [(2, 0)], 3: [], None: []}
+    assert {r.doc_id: sorted((k.item_id, k.n_edits) for k in r.leaks) for r in rows} == {1: [(1, 0), (4, 0)], 2: [(2, 0)], 3: [], None: []}
     assert decontamination.with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
