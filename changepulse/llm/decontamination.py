@@ -174,19 +174,21 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
     if items.words and len(found.hashes):
         codes, owners = np.concatenate([found.hashes, np.zeros(WALK_STEPS, np.uint64)]), found.owners()
         tried = set()
+        # Plain lists: most candidates fall to the first look at their words, where arrays are slow.
+        hashes, text_of, bounds = found.hashes.tolist(), owners.tolist(), found.bounds.tolist()
+        item_words = [words.tolist() for words in items.words]
         for at, item, shift in candidates(codes, items):
-            text, start, limit, words = owners[at], at - shift, items.limits[item], items.words[item]
+            text, start, limit, words = text_of[at], at - shift, items.limits[item], item_words[item]
             if (text, item, start) in tried:  # several windows of an item lead to the same place
                 continue
             tried.add((text, item, start))
-            first = max(start - limit, found.bounds[text])
-            window = found.hashes[first : min(start + len(words) + limit, found.bounds[text + 1])]
-            here = set(window.tolist())
-            if sum(word in here for word in words.tolist()) < len(words) - limit:  # an edit takes one word at most
+            first = max(start - limit, bounds[text])
+            window = hashes[first : min(start + len(words) + limit, bounds[text + 1])]
+            if sum(map(set(window).__contains__, words)) < len(words) - limit:  # an edit takes one word at most
                 continue
-            edits, _ = fewest_edits(words, window)
+            edits, _ = fewest_edits(items.words[item], np.array(window, np.uint64))
             if edits <= limit:
-                place = (edits, max(0, int(start - found.bounds[text])))
+                place = (edits, max(0, start - bounds[text]))
                 best[text][item] = min(best[text].get(item, place), place)
     for length, short in items.short.items():
         hashes, firsts = runs(found, length)
