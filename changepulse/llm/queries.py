@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.llm import (decontamination, packing, quality_classifier, quality_rules, secret_ledger, sharding,
-                             simhash, token_counts, url_filter)
+                             simhash, source_divergence, token_counts, url_filter)
 from changepulse.sources.tables import table_path
 from changepulse.sources.workspace import new_run_folder
 
@@ -98,3 +98,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_word_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their use of words, and by which words."""
+    return source_divergence.source_differences(_table(spark, tables_dir, "documents"))
