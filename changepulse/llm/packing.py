@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 
 # Where byte-level pre-tokens begin and end; goes with the rank files of this kind of tokenizer.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, DEFINITION_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_TEXT = 1
 # Written out in a text, this mark is one token with an id behind those of the rank file.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
@@ -28,7 +28,14 @@ def read_ranks(tokenizer_dir: str | None = None, file: str = RANK_FILE) -> dict[
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def token_windows(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, text: str = "text") -> DataFrame:
+def read_definition(tokenizer_dir: str | None = None, file: str = DEFINITION_FILE) -> str:
+    """The same vocabulary as a full tokenizer definition (JSON text)."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as text:
+        return text.read()
+
+
+def token_windows(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, text: str = "text",
+                  definition: str | None = None) -> DataFrame:
     """Tokenize whole texts and cut them into windows of at most ``capacity`` tokens.
 
     Returns a row per window with the columns of ``docs`` but the text, and
@@ -36,20 +43,32 @@ def token_windows(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048
     unsigned 32-bit, BINARY). All windows of a document but its last are full.
     An end token closes each document, so a null or empty text gives one
     window of one token. Columns with these names are replaced.
+
+    The rank tokenizer is fast but gives up on some texts with very long runs
+    of white space. Those are left to the tokenizer of ``definition`` (default:
+    :func:`read_definition`), which gives the same ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, definition or read_definition()))
     windows = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
 
     @F.arrow_udf(windows)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
+        import tokenizers
+
+        ranks, definition = shared.value
+        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+        def token_ids(value: str) -> list[int]:
+            try:
+                return encoding.encode(value, allowed_special="all")
+            except ValueError:
+                return tokenizers.Tokenizer.from_str(definition).encode(value, add_special_tokens=False).ids
 
-        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=shared.value,
-                                     special_tokens=SPECIAL_TOKENS)
         for texts in batches:
             bounds, starts, lengths, totals, ids = [0], [], [], [], []
             for value in texts:
-                found = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                found = np.array([*token_ids(value.as_py() or ""), END_OF_TEXT], "<u4")
                 for start in range(0, len(found), capacity):
                     part = found[start : start + capacity]
                     starts.append(start)

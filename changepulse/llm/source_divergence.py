@@ -28,7 +28,7 @@ SORTED_BYTES = 32
 SHARD_BYTES = 8 << 20
 MIN_DOCUMENTS = 30
 SHARE_UNIT, PRIOR = 1_000_000_000, 5
-TILE_SOURCES, TILE_WORDS = 64, 1 << 14
+TILE_SOURCES, TILE_WORDS = 64, 1 << 11
 
 
 def word_pointers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

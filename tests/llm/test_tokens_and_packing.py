@@ -51,6 +51,18 @@ def test_windows_hold_every_token_in_order_and_sequences_have_no_gap(spark):
     assert packing.pack(windows.limit(0), packing.group_count(docs.limit(0)), 64).count() == 0
 
 
+def test_very_long_runs_are_tokenized(spark):
+    from tokenizers import Tokenizer
+
+    texts = [" " * 1_000_000 + "word", "\n" * 1_000_000, "a" * 1_000_000]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.token_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), packing.read_ranks()).collect()
+    for doc_id, text in enumerate(texts):
+        parts = sorted((r.start, r.ids) for r in rows if r.doc_id == doc_id)
+        ids = np.frombuffer(b"".join(bytes(part) for _, part in parts), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     random = np.random.default_rng(2)
     lengths = sorted(random.integers(1, 65, 500).tolist(), reverse=True)
