@@ -31,14 +31,17 @@ def parse_json_text(text: Column) -> Column:
 
     Spark's parser stops after the first complete value, so the text is put
     in a list in front of a mark: the mark is the second entry only if the
-    text is exactly one value. Of repeated keys in an object the last counts,
-    for which the session's ``spark.sql.variant.allowDuplicateKeys`` is set.
+    text is exactly one value. A text that holds the mark itself gets its own
+    SHA-256 as mark, which it cannot hold. Of repeated keys in an object the
+    last counts, for which the session's ``spark.sql.variant.allowDuplicateKeys``
+    is set. Numbers of over 1,000 digits are beyond the parser and give NULL.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    mark = F.when(F.contains(text, F.lit(END_MARK)), F.sha2(text, 256)).otherwise(F.lit(END_MARK))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     whole = F.transform(F.array(framed), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "string") == END_MARK, F.variant_get(v, "$[0]", "variant")))
-    return F.when(~F.contains(text, F.lit(END_MARK)), F.get(whole, 0))
+        F.try_variant_get(v, "$[1]", "string") == mark, F.variant_get(v, "$[0]", "variant")))
+    return F.get(whole, 0)
 
 
 def utf8_text(raw: Column) -> Column:

@@ -105,7 +105,8 @@ def test_only_one_whole_json_value_counts(spark):
     # Made-up bodies as a broken feed would deliver them.
     cases = {'{"a":1}': True, ' [1] ': True, "null": True, '"x"': True, '{"a":1,"a":2}': True, '{"a":1} x': False,
              '{"a":1}{"b":2}': False, "1,2": False, "1]": False, "[1],[2": False, "": False, " ": False, "{": False,
-             '1,"end of the frame"],["x"': False, None: False}
+             '1,"end of the frame"],["x"': False, '{"comment":"fix the end of the frame"}': True,
+             '"end of the frame"': True, '"end of the frame" x': False, '["end of the frame"': False, None: False}
     rows = spark.createDataFrame([(k,) for k in cases], "data string")
     found = {r[0]: r[1] for r in rows.select("data", parse_json_text(F.col("data")).isNotNull()).collect()}
     assert {k: bool(v) for k, v in found.items()} == cases
