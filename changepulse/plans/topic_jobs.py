@@ -20,6 +20,7 @@ from changepulse.functions.labels import host_language, update_message
 from changepulse.operators import activity, classes, late, offsets, words
 from changepulse.operators.positions import POSITION_SCHEMA, advanced, in_range, unread
 from changepulse.plans.topic import pipe_topic
+from changepulse.sources.levels import CountLevels
 from changepulse.sources.sinks import as_topic_records, write_table
 from changepulse.sources.state import JobState
 from changepulse.sources.tables import COMMIT_SCHEMA, read_table
@@ -40,11 +41,6 @@ WINDOWS_GROUP = "change-stats-windows"
 WORDS_GROUP = "change-stats-words"
 
 
-def _merge_counts(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``delta`` counts to ``stored`` counts: matching rows add their n, new rows are inserted."""
-    return stored.unionByName(delta).groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
 def _claim_range(state: JobState, attempt: str, records: DataFrame) -> DataFrame:
     """Fix this run's end positions (written with the attempt) and return the records up to them."""
     start = state.read("positions", POSITION_SCHEMA)
@@ -52,34 +48,24 @@ def _claim_range(state: JobState, attempt: str, records: DataFrame) -> DataFrame
     return in_range(records, start, end)
 
 
-def _changed(merged: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """New totals of the keys a run touched."""
-    return merged.join(delta.select(*keys), keys, "left_semi")
-
-
-def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str, send: Send | None = None) -> DataFrame:
-    """One run of the windowed-count job: read from the stored positions, count, commit.
+def count_windows(state: JobState, attempt: str, fresh: DataFrame, send: Send | None = None) -> CountLevels:
+    """Count ``fresh`` records in windows and commit the attempt.
 
     Applies the late cut-off with the stream time carried over from earlier
-    runs, adds the new counts to the stored ones, logs one line per changed
-    count, routes the changes to topics ``pipe-1`` .. ``pipe-16`` and commits
-    the new positions. The raw records are decoded once: the class records of
-    the run are written first and every later step reads them. Returns the
-    counts after the run.
+    runs, stores the new counts, logs one line per changed count and routes the
+    changes to topics ``pipe-1`` .. ``pipe-16``. The raw records are decoded
+    once: the class records of the run are written first and every later step
+    reads them.
     """
-    state = JobState(spark, state_dir)
-    attempt = state.begin()
-    fresh = _claim_range(state, attempt, records)
     recs = state.write(attempt, "class_records", classes.class_records(fresh))
     carried = state.read("stream_time", STREAM_TIME_SCHEMA).withColumnRenamed("seen", "carried")
     timed = (late.with_stream_time(recs)
              .join(F.broadcast(carried), ["partition", "type", "bot"], "left")
              .withColumn("seen", F.greatest("seen", "carried")).drop("carried"))
-    delta = state.write(attempt, "delta", late.cutoff_counts(late.mark_late(timed, dict(activity.DEFAULT_GRACE))))
-    merged = state.write(attempt, "counts", _merge_counts(state.read("counts", COUNT_SCHEMA), delta, COUNT_KEYS))
-    changed = _changed(merged, delta, COUNT_KEYS)
+    counts = CountLevels(state, "counts", COUNT_SCHEMA)
+    added = counts.add(attempt, late.cutoff_counts(late.mark_late(timed, dict(activity.DEFAULT_GRACE))))
     bot = F.col("user_type") == F.lit("bot")
-    state.write(attempt, "messages", changed.select(*COUNT_KEYS, "n", update_message(
+    changed = state.write(attempt, "messages", counts.grown(added).select(*COUNT_KEYS, "n", update_message(
         F.col("type"), bot, host_language(F.col("server_name")), F.col("n")).alias("message")))
     routed = changed.select(pipe_topic(F.col("window_size"), F.col("type"), F.col("user_type")).alias("topic"),
                             "window_start", F.col("server_name").alias("key"), F.col("server_name").alias("value"))
@@ -90,7 +76,17 @@ def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str, s
     if send:
         send(sent)
     state.finish(attempt)
-    return merged
+    return counts
+
+
+def run_window_counts(spark: SparkSession, records: DataFrame, state_dir: str, send: Send | None = None) -> DataFrame:
+    """One run of the windowed-count job: read from the stored positions, count, commit.
+
+    Returns the counts after the run.
+    """
+    state = JobState(spark, state_dir)
+    attempt = state.begin()
+    return count_windows(state, attempt, _claim_range(state, attempt, records), send).totals()
 
 
 def window_counts_run(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -108,13 +104,29 @@ def run_word_count(spark: SparkSession, records: DataFrame, state_dir: str, send
     state = JobState(spark, state_dir)
     attempt = state.begin()
     fresh = _claim_range(state, attempt, records)
-    delta = state.write(attempt, "delta", words.topic_word_counts(fresh))
-    merged = state.write(attempt, "counts", _merge_counts(state.read("counts", WORD_SCHEMA), delta, ["word"]))
-    sent = state.write(attempt, "out_pop", as_topic_records(words.word_count_wire(_changed(merged, delta, ["word"]))))
+    counts = CountLevels(state, "counts", WORD_SCHEMA)
+    added = counts.add(attempt, words.topic_word_counts(fresh))
+    sent = state.write(attempt, "out_pop", as_topic_records(words.word_count_wire(counts.grown(added))))
     if send:
         send(sent)
     state.finish(attempt)
-    return merged
+    return counts.totals()
+
+
+def add_words(spark: SparkSession, run: int, records: DataFrame, state_dir: str) -> CountLevels:
+    """Store the words of ``records`` as run number ``run`` (from 1) of a word store; a stored run is skipped.
+
+    Only the words that the run met are written.
+    """
+    state = JobState(spark, state_dir)
+    counts = CountLevels(state, "counts", WORD_SCHEMA)
+    if run > state.run + 1:
+        raise ValueError(f"run {run} cannot follow run {state.run}")
+    if run > state.run:
+        attempt = state.begin()
+        counts.add(attempt, words.topic_word_counts(records))
+        state.finish(attempt)
+    return counts
 
 
 def word_count_run(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -234,10 +246,10 @@ def upsert_counts(spark: SparkSession, state_dir: str, records: DataFrame) -> Da
     state = JobState(spark, state_dir)
     attempt = state.begin()
     fresh = _claim_range(state, attempt, records)
-    delta = activity.all_window_counts(classes.class_records(fresh), with_language=False)
-    merged = state.write(attempt, "counts", _merge_counts(state.read("counts", COUNT_SCHEMA), delta, COUNT_KEYS))
+    counts = CountLevels(state, "counts", COUNT_SCHEMA)
+    counts.add(attempt, activity.all_window_counts(classes.class_records(fresh), with_language=False))
     state.finish(attempt)
-    return merged
+    return counts.totals()
 
 
 def upsert_window_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

@@ -80,6 +80,17 @@ class JobState:
             self.write(attempt, name, df)
         return self.finish(attempt)
 
+    def attempts(self, runs: list[int]) -> dict[int, str]:
+        """The committed attempt of each of a few ``runs``."""
+        return dict(self.committed_attempts().where(F.col("run").isin(runs)).select("run", "attempt").collect())
+
+    def read_all(self, name: str, schema: str) -> DataFrame:
+        """The rows of table ``name`` of every committed run; empty before the first commit."""
+        if self._latest is None:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, attempt STRING").parquet(f"{self.folder}/{name}")
+        return rows.join(self.committed_attempts().select("attempt"), "attempt", "left_semi").drop("attempt")
+
     def committed_attempts(self) -> DataFrame:
         """``run, attempt`` of every committed run."""
         try:
