@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changepulse.functions.json_fields import typed_field
 from changepulse.functions.labels import namespace_label, user_type
 from changepulse.functions.tokens import script_words
-from changepulse.operators import deliveries, sketches
+from changepulse.operators import deliveries, editors, sketches
 from changepulse.operators import messages as msg
 from changepulse.operators.rankings import DEFAULT_TOP, edit_counts, top_k, top_k_per_group
 from changepulse.operators.totals import action_totals as totals_of
@@ -210,3 +210,8 @@ def length_change_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum(F.greatest(delta, F.lit(0))).alias("bytes_added"),
                  F.sum(F.greatest(-delta, F.lit(0))).alias("bytes_removed"),
                  F.sum(delta).alias("net_bytes")))
+
+
+def shared_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of hosts, how many users edited both and how many edited either."""
+    return editors.shared_editors(changes(spark, tables_dir).where(F.col("type") == "edit"))

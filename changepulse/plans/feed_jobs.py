@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.functions.json_fields import change_columns
-from changepulse.operators import activity
+from changepulse.operators import activity, editors
 from changepulse.operators import messages as msg
 from changepulse.operators.classes import class_records
+from changepulse.operators.prefix import running_count
 from changepulse.operators.rankings import DEFAULT_TOP
 from changepulse.operators.totals import statistics_report
 from changepulse.plans.feed import DEFAULT_FIRST_N, DEFAULT_TOPIC, keyed_messages
 from changepulse.sources.sinks import as_topic_records, write_table, write_topic_broker, write_topic_files
-from changepulse.sources.tables import FRAME_SCHEMA, read_frames, read_topic_broker, read_topic_files, table_path
-from changepulse.sources.workspace import new_run_folder
+from changepulse.plans.topic_jobs import Send, run_window_counts
+from changepulse.sources.event_stream import read_event_stream
+from changepulse.sources.state import JobState
+from changepulse.sources.tables import (FRAME_SCHEMA, TOPIC_SCHEMA, read_frames, read_topic_broker, read_topic_files,
+                                        table_path)
+from changepulse.sources.workspace import drop_staged, new_run_folder, stage
 
 CHANGE_TABLE_SCHEMA = (
     "seq BIGINT, ts TIMESTAMP, id BIGINT, type STRING, bot BOOLEAN, user_name STRING, "
@@ -168,3 +173,101 @@ def feed_to_windows_run(spark: SparkSession, tables_dir: str, topic: str = DEFAU
         write_topic_files(timed, f"{folder}/{topic}")
         published = read_topic_files(spark, f"{folder}/{topic}")
     return activity.all_window_counts(class_records(published))
+
+
+PUBLISHED_SCHEMA = f"seq BIGINT, {TOPIC_SCHEMA}"
+NEXT_OFFSET_SCHEMA = "partition INT, next_offset BIGINT, last_seq BIGINT"
+TOPIC_PARTITIONS = 4
+# Frames per block in which offsets are counted.
+SEQ_BLOCK = 1 << 20
+
+
+def published_topic(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The topic that :func:`run_publish` writes: the columns of a broker source, and each record's ``seq``."""
+    return JobState(spark, state_dir).read_all("topic", PUBLISHED_SCHEMA)
+
+
+def run_publish(spark: SparkSession, frames: DataFrame, state_dir: str, topic: str = DEFAULT_TOPIC,
+                partitions: int = TOPIC_PARTITIONS, send: Send | None = None) -> DataFrame:
+    """Append the valid messages landed since the last run to a partitioned topic; returns the whole topic.
+
+    Messages with one key go to one partition, in all runs. Offsets follow
+    ``seq`` in each partition, without gaps, and go on where the last run
+    stopped, so jobs with stored positions can follow the topic. New frames
+    must have a larger ``seq`` than all before. ``send`` gets the new records
+    as well, for a live topic: each partition sorted in one task, as a broker
+    keeps the order in which it receives them. The number of partitions is
+    fixed by the first run.
+    """
+    state = JobState(spark, state_dir)
+    known = {row["partition"]: row for row in state.read("offsets", NEXT_OFFSET_SCHEMA).collect()}
+    if known and len(known) != partitions:
+        raise ValueError(f"the topic has {len(known)} partitions, not {partitions}")
+    last_seq = max((row["last_seq"] for row in known.values()), default=None)
+    unread = frames if last_seq is None else frames.where(F.col("seq") > last_seq)
+    end = unread.agg(F.max("seq")).first()[0]
+    if end is None:
+        return published_topic(spark, state_dir)
+    attempt = state.begin()
+    spread = F.when(F.col("key").isNull(), F.col("seq")).otherwise(F.xxhash64("key"))
+    records = msg.keyed_records(unread.where(F.col("seq") <= end), topic, keep=("received_at",))
+    keyed = stage(records.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int")))
+    starts = spark.createDataFrame([(p, known[p]["next_offset"] if known else 0) for p in range(partitions)],
+                                   "partition INT, first BIGINT")
+    counted = running_count(keyed, ["partition"], [F.col("seq")], F.floor(F.col("seq") / SEQ_BLOCK), "place")
+    # One row per topic partition.
+    placed = counted.join(F.broadcast(starts), "partition")
+    written = state.write(attempt, "topic", placed.select(
+        "seq", F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "partition",
+        (F.col("first") + F.col("place") - 1).alias("offset"), F.col("received_at").alias("timestamp"),
+        F.lit(0).alias("timestampType")))
+    added = written.groupBy("partition").agg(F.count("*").alias("added"))
+    state.write(attempt, "offsets", starts.join(added, "partition", "left").select(
+        "partition", (F.col("first") + F.coalesce("added", F.lit(0))).alias("next_offset"), F.lit(end).cast("long").alias("last_seq")))
+    drop_staged(keyed)
+    if send:
+        send(written.repartition(partitions, "partition").sortWithinPartitions("partition", "offset"))
+    state.finish(attempt)
+    return published_topic(spark, state_dir)
+
+
+def publish_topic_run(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, partitions: int = TOPIC_PARTITIONS,
+                      out_dir: str | None = None, send: Send | None = None) -> DataFrame:
+    """Publish the feed in two runs, each followed by the windowed-count job on what the topic then holds.
+
+    The first run sees the frames landed up to the middle of the feed. The
+    topic is kept in ``out_dir/topic``, the counts in ``out_dir/windows``.
+    """
+    folder = out_dir or new_run_folder(spark, "publish")
+    frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
+    middle = frames.agg(F.floor((F.min("seq") + F.max("seq")) / 2)).first()[0]
+    for landed in (frames.where(F.col("seq") <= F.lit(middle)), frames):
+        published = run_publish(spark, landed, f"{folder}/topic", topic, partitions, send)
+        run_window_counts(spark, published.drop("seq"), f"{folder}/windows")
+    return published.select("seq", "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                            F.col("value").cast("string").alias("value"), "timestamp")
+
+
+def ingest_capture(spark: SparkSession, text_dir: str, table_dir: str) -> DataFrame:
+    """Land captured event-stream text as a table of frames in a new folder; returns the table."""
+    write_table(read_event_stream(spark, text_dir), table_dir)
+    return spark.read.parquet(table_dir)
+
+
+def top_users_by_period(spark: SparkSession, tables_dir: str, periods: list[tuple] | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """The five most active users of each period, from hourly summaries that are stored first.
+
+    ``periods`` are pairs of start and end at full hours (UTC); by default
+    every window of the four sizes with an edit. With the ``out_dir`` of an
+    earlier call its summaries answer, and the feed is not read again.
+    """
+    folder = out_dir or new_run_folder(spark, "hourly-users")
+    summary = _existing(spark, f"{folder}/summary", "hour TIMESTAMP, user_name STRING, n BIGINT")
+    if summary is None:
+        changes = msg.change_table(read_frames(spark, table_path(tables_dir, "feed_frames")))
+        write_table(editors.hourly_user_summary(changes.where(F.col("type") == "edit")), f"{folder}/summary")
+        summary = spark.read.parquet(f"{folder}/summary")
+    wanted = (editors.summary_windows(summary) if periods is None
+              else spark.createDataFrame(periods, "period_start TIMESTAMP, period_end TIMESTAMP"))
+    return editors.top_users_of(summary, wanted)

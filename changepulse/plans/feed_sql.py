@@ -214,3 +214,16 @@ FROM changes, sizes
 WHERE server_name IS NOT NULL AND type IN ('new', 'edit') AND bot IS NOT NULL
 GROUP BY ALL
 """
+
+SHARED_EDITORS_SQL = FEED_CHANGES_CTE + """
+, known AS (
+  SELECT DISTINCT server_name, user_name FROM edits WHERE server_name IS NOT NULL AND user_name IS NOT NULL
+), users AS (
+  SELECT server_name, count(*) AS n FROM known GROUP BY ALL
+)
+SELECT a.server_name AS host_a, b.server_name AS host_b, count(*) AS n_shared,
+  any_value(x.n) + any_value(y.n) - count(*) AS n_either
+FROM known a JOIN known b ON a.user_name = b.user_name AND a.server_name < b.server_name
+JOIN users x ON x.server_name = a.server_name JOIN users y ON y.server_name = b.server_name
+GROUP BY a.server_name, b.server_name
+"""

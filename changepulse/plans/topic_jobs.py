@@ -48,6 +48,11 @@ def _claim_range(state: JobState, attempt: str, records: DataFrame) -> DataFrame
     return in_range(records, start, end)
 
 
+def window_levels(state: JobState) -> CountLevels:
+    """The windowed counts that a job keeps in its state."""
+    return CountLevels(state, "counts", COUNT_SCHEMA)
+
+
 def count_windows(state: JobState, attempt: str, fresh: DataFrame, send: Send | None = None) -> CountLevels:
     """Count ``fresh`` records in windows and commit the attempt.
 
@@ -62,7 +67,7 @@ def count_windows(state: JobState, attempt: str, fresh: DataFrame, send: Send |
     timed = (late.with_stream_time(recs)
              .join(F.broadcast(carried), ["partition", "type", "bot"], "left")
              .withColumn("seen", F.greatest("seen", "carried")).drop("carried"))
-    counts = CountLevels(state, "counts", COUNT_SCHEMA)
+    counts = window_levels(state)
     added = counts.add(attempt, late.cutoff_counts(late.mark_late(timed, dict(activity.DEFAULT_GRACE))))
     bot = F.col("user_type") == F.lit("bot")
     changed = state.write(attempt, "messages", counts.grown(added).select(*COUNT_KEYS, "n", update_message(
@@ -246,7 +251,7 @@ def upsert_counts(spark: SparkSession, state_dir: str, records: DataFrame) -> Da
     state = JobState(spark, state_dir)
     attempt = state.begin()
     fresh = _claim_range(state, attempt, records)
-    counts = CountLevels(state, "counts", COUNT_SCHEMA)
+    counts = window_levels(state)
     counts.add(attempt, activity.all_window_counts(classes.class_records(fresh), with_language=False))
     state.finish(attempt)
     return counts.totals()

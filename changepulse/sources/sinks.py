@@ -38,9 +38,10 @@ def write_topic_broker(df: DataFrame, servers: str) -> None:
 
     The sink stamps records with the time of sending. A ``timestamp`` column
     travels as the header :data:`TIME_HEADER`, in microseconds, which the
-    topic's reader puts back in place of that time.
+    topic's reader puts back in place of that time. A ``partition`` column
+    chooses the topic's partition.
     """
-    columns = ["topic", "key", "value"]
+    columns = ["topic", "key", "value", *(c for c in ("partition",) if c in df.columns)]
     if "timestamp" in df.columns:
         micros = F.encode(F.unix_micros("timestamp").cast("string"), "UTF-8")
         df = df.withColumn("headers", F.array(F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value"))))

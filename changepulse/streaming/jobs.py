@@ -30,7 +30,9 @@ from changepulse.operators.words import WORD_TOPIC, value_text
 from changepulse.plans.feed import DEFAULT_TOPIC
 from changepulse.plans.feed_jobs import ingest_rows
 from changepulse.plans.topic import pipe_topic
+from changepulse.plans.topic_jobs import Send, count_windows
 from changepulse.sources.sinks import as_topic_records
+from changepulse.sources.state import JobState
 from changepulse.streaming.batches import latest_per_key, read_batch, read_batches, write_batch
 
 
@@ -162,6 +164,27 @@ def live_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         .select(F.lit(size).alias("window_size"), *keys, "n") for size, suffix in SIZE_SUFFIX.items()])
 
 
+def start_exact_window_counts(records: DataFrame, state_dir: str, checkpoint_dir: str, once: bool = True,
+                              send: Send | None = None) -> StreamingQuery:
+    """Live counts of all sizes and classes whose late cut-off advances record by record.
+
+    A record is late by the records of its class before it in its partition,
+    in this batch or an earlier one, so the counts do not depend on how the
+    stream is cut. Each batch is parsed once and committed as one run of the
+    job state in ``state_dir``; a batch that is repeated after a failure is
+    skipped if it was committed. ``send`` gets the records for the topics
+    ``pipe-1`` to ``pipe-16`` of each batch. Checkpoint and state belong together.
+    """
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        state = JobState(batch.sparkSession, state_dir)
+        if batch_id > state.run:
+            raise ValueError(f"the state in {state_dir} ends before batch {state.run}, but the stream is at batch {batch_id}")
+        if batch_id == state.run:
+            count_windows(state, state.begin(), batch, send)
+
+    return _writer(records, checkpoint_dir, once).foreachBatch(emit).start()
+
+
 CLOCK_SCHEMA = "seen TIMESTAMP, before TIMESTAMP"
 LATE_SCHEMA = ("window_size STRING, partition INT, offset BIGINT, server_name STRING, type STRING, user_type STRING, "
                "timestamp TIMESTAMP, window_end TIMESTAMP, seen TIMESTAMP")

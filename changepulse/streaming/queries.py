@@ -18,7 +18,10 @@ from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX, WINDOW_SI
 from changepulse.operators.totals import TOTAL_COLUMNS
 from changepulse.plans.feed import DEFAULT_FIRST_N
 from changepulse.plans.feed_jobs import clean_changes
+from changepulse.plans.topic_jobs import window_levels
+from changepulse.sources.levels import CountLevels
 from changepulse.sources.sinks import write_table
+from changepulse.sources.state import JobState
 from changepulse.sources.tables import read_topic_files
 from changepulse.sources.workspace import new_run_folder, stage
 from changepulse.streaming import jobs
@@ -106,6 +109,18 @@ def live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None
     return jobs.live_counts(spark, f"{folder}/counts")
 
 
+def exact_live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> CountLevels:
+    """All sixteen live counts over the topic files in ``topic_dir``, with the record-by-record late cut-off.
+
+    Called again with the same ``out_dir``, it counts the files landed since.
+    Micro-batch b is run b + 1 of the counts that are returned.
+    """
+    folder = out_dir or new_run_folder(spark, "exact-live-windows")
+    _run([jobs.start_exact_window_counts(topic_stream(spark, topic_dir, files_per_batch=files_per_batch),
+                                         f"{folder}/state", f"{folder}/checkpoint")])
+    return window_levels(JobState(spark, f"{folder}/state"))
+
+
 def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
                       files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """The class records that the live counts over ``topic_dir`` drop as too late, with their micro-batch.

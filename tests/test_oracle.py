@@ -51,6 +51,7 @@ CASES = {
     "missing_frames": (feed.missing_frames, feed_sql.MISSING_FRAMES_SQL),
     "comment_words_per_wiki": (feed.comment_words_per_wiki, feed_sql.COMMENT_WORDS_PER_WIKI_SQL),
     "ingest_once_run": (feed_jobs.ingest_once_run, feed_sql.INGEST_ONCE_SQL),
+    "shared_editors": (feed.shared_editors, feed_sql.SHARED_EDITORS_SQL),
     "feed_to_windows_run": (feed_jobs.feed_to_windows_run, feed_sql.FEED_TO_WINDOWS_SQL),
 }
 

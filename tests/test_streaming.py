@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from changepulse.operators.activity import DEFAULT_GRACE, WINDOW_SIZES
 from changepulse.plans import feed, topic
+from changepulse.sources.tables import read_table
 from changepulse.streaming import queries as sq
-from tests.conftest import rows_of, tables_dir
+from tests.conftest import assert_same_rows, rows_of, tables_dir
 
 SF = tables_dir("sf0.01")
 PIECES = 4
@@ -186,3 +187,16 @@ def test_window_stream_routes_to_its_pipes(spark, landed, scratch_dir):
     routed = read_batches(spark, f"{scratch_dir}/routed", "topic STRING, window_start TIMESTAMP, key BINARY, value BINARY")
     assert {r[0] for r in routed.select("topic").distinct().collect()} == {"pipe-9", "pipe-10", "pipe-11", "pipe-12"}
     assert routed.where("key != value").count() == 0
+
+
+def test_exact_live_counts_do_not_depend_on_the_batches(spark, scratch_dir):
+    records = read_table(spark, SF, "topic_records")
+    expected = topic.late_cutoff_counts(spark, SF).toPandas()
+    for files in (1, 3):
+        landed, out = os.path.join(scratch_dir, f"in{files}"), os.path.join(scratch_dir, f"out{files}")
+        for part in range(files):  # every run of the stream starts anew from its checkpoint
+            low, high = part * 150, (part + 1) * 150 if part < files - 1 else 1 << 40
+            records.where(f"offset >= {low} and offset < {high}").coalesce(1).write.mode("append").parquet(landed)
+            counts = sq.exact_live_windows(spark, landed, out)
+        assert counts.state.run == files
+        assert_same_rows(counts.totals(), expected)
