@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changepulse.llm.text_hashes import BASE, WHITE_SPACE, byte_set, mixed, pieces, runs, slices, text_bytes
+from changepulse.llm.text_hashes import BASE, WHITE_SPACE, Pieces, byte_set, mixed, pieces, runs, slices, text_bytes
 
 MARKS = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
 # Scripts that put no spaces between words, the marks used with them, and the first UTF-8 bytes of both.
@@ -37,6 +37,7 @@ MAX_EDIT_SHARE = 0.2
 WALKS, SAMPLES, SAMPLED_STEPS = 4, 9, 4
 ITEMS_PER_BLOCK, SIZE_PER_BLOCK = 5_000, 1 << 19
 WINDOWS_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 1 << 20
 
 
 def normal_words(texts: pa.Array):
@@ -82,7 +83,9 @@ class Items:
     """Benchmark items ready for search: their ids, words, edit limits and hash keys.
 
     ``owners`` and ``shifts`` tell for each key the item it comes from and the
-    word of the item at which its window begins. ``short`` has the items that
+    word of the item at which its window begins. ``own_words`` tells quickly
+    whether an item may have a word, ``fewest_own`` how many different words of
+    its own stand wherever the item is found. ``short`` has the items that
     are shorter than a window: by their number of words, then by the hash of
     all their words. They stand behind the others in ``ids``.
     """
@@ -95,6 +98,8 @@ class Items:
     shifts: np.ndarray
     seen: np.ndarray
     short: dict[int, dict[int, list[int]]]
+    own_words: np.ndarray
+    fewest_own: np.ndarray
 
 
 def _slot(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -102,6 +107,11 @@ def _slot(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(65 - len(table).bit_length())
 
 
+def _with_item(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Hash of each word together with the number of an item."""
+    return mixed(words ^ mixed(items.astype(np.uint64) + np.uint64(1)))
+
+
 def prepare_items(ids: list[int | None], texts: pa.Array, max_edit_share: float = MAX_EDIT_SHARE) -> Items:
     """Embed the items. Those without any word are left out."""
     found = normal_words(texts)
@@ -124,8 +134,13 @@ def prepare_items(ids: list[int | None], texts: pa.Array, max_edit_share: float
     order = np.argsort(keys)
     seen = np.zeros(1 << (64 * len(keys) + 1).bit_length(), bool)
     seen[_slot(keys, seen)] = True
-    return Items(names, words, [int(max_edit_share * len(w)) for w in words], keys[order],
-                 np.repeat(owners, WALKS * SAMPLES)[order], np.repeat(shifts, WALKS * SAMPLES)[order], seen, short)
+    limits = [int(max_edit_share * len(w)) for w in words]
+    pairs = _with_item(codes[: len(codes) - WALK_STEPS], np.repeat(np.arange(len(words)), list(map(len, words))))
+    own_words = np.zeros(1 << (64 * len(pairs) + 1).bit_length(), bool)
+    own_words[_slot(pairs, own_words)] = True
+    fewest_own = np.array([len(np.unique(w)) - limit for w, limit in zip(words, limits, strict=True)], np.int64)
+    return Items(names, words, limits, keys[order], np.repeat(owners, WALKS * SAMPLES)[order],
+                 np.repeat(shifts, WALKS * SAMPLES)[order], seen, short, own_words, fewest_own)
 
 
 def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -150,7 +165,7 @@ def fewest_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Window starts and items with an equal key, and the word of the item that the window begins with.
 
     ``codes`` ends with a walk's length of padding.
@@ -163,8 +178,37 @@ def candidates(codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]
         low, high = np.searchsorted(items.keys, values), np.searchsorted(items.keys, values, "right")
         hits = high - low
         places = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)
-        found = np.stack([np.repeat(rows, hits) + first, items.owners[places], items.shifts[places]], axis=1)
-        yield from np.unique(found, axis=0).tolist()
+        yield np.repeat(rows, hits) + first, items.owners[places], items.shifts[places]
+
+
+def likely_places(found: Pieces, codes: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """``text, item, start`` of the candidates with enough words of the item around them.
+
+    ``start`` is where the item would begin. An edit takes away one word at
+    most, so no place within the edit limit is passed over.
+    """
+    owners, sizes, limits = found.owners(), np.array(list(map(len, items.words))), np.array(items.limits)
+    tried = np.zeros(0, np.int64)
+    for at, item, shift in candidates(codes, items):
+        text, start = owners[at], at - shift
+        keys = np.unique((text * (len(codes) + sizes.max()) + start + sizes.max()) * len(sizes) + item)
+        # Several windows of an item lead to the same place, some of them from one batch of windows to the next.
+        keys, tried = np.setdiff1d(keys, tried, assume_unique=True), keys
+        rest, item = np.divmod(keys, len(sizes))
+        text, start = np.divmod(rest, len(codes) + sizes.max())
+        start -= sizes.max()
+        low = np.maximum(start - limits[item], found.bounds[text])
+        widths = np.minimum(start + sizes[item] + limits[item], found.bounds[text + 1]) - low
+        ends = np.cumsum(widths)
+        for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(ends // WORDS_AT_ONCE)) + 1):
+            if not len(part):
+                continue
+            firsts = ends[part] - widths[part] - (ends[part[0]] - widths[part[0]])
+            places = np.arange(widths[part].sum()) + np.repeat(low[part] - firsts, widths[part])
+            pairs = _with_item(codes[places], np.repeat(item[part], widths[part]))
+            own = np.add.reduceat(items.own_words[_slot(pairs, items.own_words)], firsts, dtype=np.int64)
+            likely = part[own >= items.fewest_own[item[part]]]
+            yield from zip(text[likely].tolist(), item[likely].tolist(), start[likely].tolist(), strict=True)
 
 
 def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None, int, int]]]:
@@ -172,23 +216,17 @@ def find_leaks(texts: pa.Array, items: Items) -> Iterator[list[tuple[int | None,
     found = normal_words(texts)
     best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
     if items.words and len(found.hashes):
-        codes, owners = np.concatenate([found.hashes, np.zeros(WALK_STEPS, np.uint64)]), found.owners()
-        tried = set()
-        # Plain lists: most candidates fall to the first look at their words, where arrays are slow.
-        hashes, text_of, bounds = found.hashes.tolist(), owners.tolist(), found.bounds.tolist()
-        item_words = [words.tolist() for words in items.words]
-        for at, item, shift in candidates(codes, items):
-            text, start, limit, words = text_of[at], at - shift, items.limits[item], item_words[item]
-            if (text, item, start) in tried:  # several windows of an item lead to the same place
-                continue
-            tried.add((text, item, start))
-            first = max(start - limit, bounds[text])
-            window = hashes[first : min(start + len(words) + limit, bounds[text + 1])]
-            if sum(map(set(window).__contains__, words)) < len(words) - limit:  # an edit takes one word at most
+        codes = np.concatenate([found.hashes, np.zeros(WALK_STEPS, np.uint64)])
+        # Plain lists: most places fall to the first look at their words, where arrays are slow.
+        hashes, bounds, item_words = found.hashes.tolist(), found.bounds.tolist(), [words.tolist() for words in items.words]
+        for text, item, start in likely_places(found, codes, items):
+            words, limit, low = item_words[item], items.limits[item], bounds[text]
+            window = hashes[max(start - limit, low) : min(start + len(words) + limit, bounds[text + 1])]
+            if sum(map(set(window).__contains__, words)) < len(words) - limit:
                 continue
             edits, _ = fewest_edits(items.words[item], np.array(window, np.uint64))
             if edits <= limit:
-                place = (edits, max(0, start - bounds[text]))
+                place = (edits, max(0, start - low))
                 best[text][item] = min(best[text].get(item, place), place)
     for length, short in items.short.items():
         hashes, firsts = runs(found, length)
