@@ -9,75 +9,48 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changepulse.llm.license_texts import NOTICES
 from changepulse.sources.workspace import stage
 
-# Notices by which files name their licence.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-}
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
-TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+# Possessive, so that a long chain of joined words takes no stack.
+TERM = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
+BETWEEN_TERMS = r"(?:[^a-z0-9.-]|(?<![a-z0-9])[.-]|[.-](?![a-z0-9]))++"
 MIN_COSINE = 0.75
 
-# Words of notices that prose is full of.
-COMMON_WORDS = {"a", "by", "code", "file", "general", "is", "of", "public", "source", "subject", "terms", "the", "this",
-                "to", "under", "use", "version", "work"}
+# Every template holds one of these, and long ones hold many.
+LICENSE_WORDS = r"licen[sc]|copyright|permission|redistribut|warrant|(?<![a-z0-9])cc by|(?<![a-z0-9])mozilla public"
+CHARACTERS_PER_WORD = 300
 
 
-def template_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, tuple[float, int]]], float]:
-    """TF-IDF weight and count of each term of each notice, and the weight of a term that no notice has."""
-    terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in notices.items()}
+def template_weights(notices: dict[str, list[str]]) -> tuple[dict[tuple[str, int], dict[str, tuple[float, int]]], float]:
+    """TF-IDF weight and count of each term of each template, and the weight of a term that no template has."""
+    terms = {(name, k): Counter(re.findall(TERM, text.lower())) for name, texts in notices.items() for k, text in enumerate(texts)}
     spread = Counter(term for found in terms.values() for term in found)
-    idf = {term: math.log((1 + len(notices)) / (1 + n)) + 1 for term, n in spread.items()}
-    return ({name: {term: (n * idf[term], n) for term, n in found.items()} for name, found in terms.items()},
-            math.log(1 + len(notices)) + 1)
+    idf = {term: math.log((1 + len(terms)) / (1 + n)) + 1 for term, n in spread.items()}
+    return ({key: {term: (n * idf[term], n) for term, n in found.items()} for key, found in terms.items()},
+            math.log(1 + len(terms)) + 1)
 
 
-def anchor_terms(vectors: dict[str, dict[str, tuple[float, int]]], min_cosine: float) -> list[str]:
-    """Terms of which a line must hold one to reach ``min_cosine`` with any notice.
+def similar_notices(lines: DataFrame, notices: dict[str, list[str]], min_cosine: float) -> DataFrame:
+    """``line, license, cosine``: the licence with the template most like each distinct passage, where the cosine suffices.
 
-    For each notice its longest terms, common words last, are taken until
-    the rest, all that a line without them could share, is too light for the
-    wanted cosine.
-    """
-    anchors = set()
-    for terms in vectors.values():
-        rest = whole = sum(weight**2 for weight, _ in terms.values())
-        for term, (weight, _) in sorted(terms.items(), key=lambda x: (x[0] in COMMON_WORDS, -len(x[0]), x[0])):
-            if rest < min_cosine**2 * whole:
-                break
-            anchors.add(term)
-            rest -= weight * weight
-    return sorted(anchors)
-
-
-def similar_notices(lines: DataFrame, notices: dict[str, str], min_cosine: float) -> DataFrame:
-    """``line, license, cosine``: the notice most like each distinct line, where the cosine suffices.
-
-    Of equally similar notices the first by name wins.
+    ``lines`` holds the passage in ``text`` and its hash in ``line``, so no term carries its passage along. Of equally similar
+    licences the first by name wins.
     """
     vectors, unknown = template_weights(notices)
     rows = []
-    for name, terms in vectors.items():
+    for (name, number), terms in vectors.items():
         norm = math.sqrt(sum(weight**2 for weight, _ in terms.values()))
-        rows += [(term, weight / count, name, weight / norm) for term, (weight, count) in terms.items()]
-    known = F.broadcast(lines.sparkSession.createDataFrame(  # a row per term of a notice
-        rows, "term string, idf double, license string, share double"))
-    terms = (lines.select("line").distinct()
-             .select("line", F.explode(F.regexp_extract_all("line", F.lit(f"({TERM})"), F.lit(1))).alias("term"))
+        rows += [(term, weight / count, name, number, weight / norm) for term, (weight, count) in terms.items()]
+    known = F.broadcast(lines.sparkSession.createDataFrame(  # a row per term of a template
+        rows, "term string, idf double, license string, number int, share double"))
+    terms = (lines.dropDuplicates(["line"])
+             .select(F.explode(F.split("text", BETWEEN_TERMS)).alias("term"), "line").where("term != ''")
              .groupBy("line", "term").agg(F.count("*").alias("n")))
-    lengths = (terms.join(known.select("term", "idf").distinct(), "term", "left").groupBy("line")
+    lengths = (terms.join(known.groupBy("term").agg(F.max("idf").alias("idf")), "term", "left").groupBy("line")
                .agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(unknown)), 2))).alias("length")))
-    dots = (terms.join(known, "term").groupBy("line", "license")
+    dots = (terms.join(known, "term").groupBy("line", "license", "number")
             .agg(F.sum(F.col("n") * F.col("idf") * F.col("share")).alias("dot")))
     cosine = F.round(F.col("dot") / F.col("length"), 6)
     return (dots.join(lengths, "line").select("line", "license", cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
@@ -85,22 +58,33 @@ def similar_notices(lines: DataFrame, notices: dict[str, str], min_cosine: float
             .select("line", "_best.license", (-F.col("_best.distance")).alias("cosine")))
 
 
-def own_licenses(files: DataFrame, notices: dict[str, str] | None = None, path: str = "path", text: str = "text",
+def passages(text: Column) -> Column:
+    """The passages of a lower-cased text that may be notices.
+
+    These are its lines, its blocks between empty lines, its blocks between
+    lines without a word, and all of it, as far as they hold a word of
+    licensing, and one in every 300 characters.
+    """
+    parts = F.concat(F.split(text, "\n"), F.split(text, r"\n(?:[^\S\n]*+\n)++"), F.split(text, r"\n(?:[^a-z0-9\n]*+\n)++"), F.array(text))
+    found = F.filter(parts, lambda part: (F.size(F.split(part, LICENSE_WORDS)) - 1) * CHARACTERS_PER_WORD
+                     >= F.greatest(F.length(part), F.lit(1)))
+    return F.when(text.rlike(LICENSE_WORDS), F.array_distinct(found))
+
+
+def own_licenses(files: DataFrame, notices: dict[str, list[str]] | None = None, path: str = "path", text: str = "text",
                  into: str = "notice", min_cosine: float = MIN_COSINE) -> DataFrame:
     """Replace the text by the struct column ``into``: ``license`` and ``cosine`` of its clearest notice, or null.
 
-    Every line of the whole text takes part. Lines without an anchor term are
-    passed over, as they cannot reach ``min_cosine``. Equal lines are compared
+    Lines, blocks of lines and the whole text are compared, so a name, a file
+    header and a full licence text all count. Equal passages are compared
     once. Null and empty texts have no notice.
     """
     notices = notices or NOTICES
-    anchors = "|".join(map(re.escape, anchor_terms(template_weights(notices)[0], min_cosine)))
-    pattern = f"(?<![a-z0-9])(?:{anchors})(?![a-z0-9])"
     content = F.xxhash64(path, text)
-    lines = files.select(content.alias("_content"), F.explode(F.filter(
-        F.split(F.lower(text), "\n"), lambda line: line.rlike(pattern))).alias("line")).distinct()
-    lines = stage(lines)  # the texts are searched once, not for each use of the lines
-    best = (lines.join(similar_notices(lines, notices, min_cosine), "line").groupBy("_content")
+    lines = (files.select(content.alias("_content"), F.explode(passages(F.lower(text))).alias("text"))
+             .withColumn("line", F.xxhash64("text")).dropDuplicates(["_content", "line"]))
+    lines = stage(lines)  # the texts are searched once, not for each use of the passages
+    best = (lines.drop("text").join(similar_notices(lines, notices, min_cosine), "line").groupBy("_content")
             .agg(F.min(F.struct((-F.col("cosine")).alias("distance"), "license")).alias("_best")))
     found = F.when(F.col("_best").isNotNull(), F.struct(F.col("_best.license").alias("license"),
                                                         (-F.col("_best.distance")).alias("cosine")))
@@ -113,7 +97,7 @@ def directory(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[^/]*$", ""), "/$", "")
 
 
-def license_scan(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, str] | None = None,
+def license_scan(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, list[str]] | None = None,
                  min_cosine: float = MIN_COSINE) -> DataFrame:
     """Replace the text by ``license``, ``cosine`` and ``license_from``: ``notice``, ``directory`` or null.
 
