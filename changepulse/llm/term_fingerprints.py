@@ -95,10 +95,9 @@ def with_fingerprint(docs: DataFrame, lexicon: np.ndarray, text: str = "text", i
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("binary")
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([row.tobytes() for part in slices(texts) for row in term_hashes(part, shared.value).astype(">u2")],
-                           pa.binary())
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for part in slices(texts) for row in term_hashes(part, shared.value).astype(">u2")],
+                        pa.binary())
 
     return docs.withColumn(into, fingerprints(F.col(text)))
 

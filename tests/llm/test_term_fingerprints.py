@@ -34,7 +34,7 @@ def test_likeness_of_copies_edits_and_strangers(spark):
     lexicon = tf.choose_lexicon(docs)
     for name in ("text", "edited", "copy", "other"):
         docs = tf.with_fingerprint(docs, lexicon, name, f"{name}_print")
-    found = docs.select(*[tf.likeness("text_print", f"{n}_print").alias(n) for n in ("copy", "edited", "other")]).toPandas()
+    found = docs.select(*[tf.likeness(F.col("text_print"), F.col(f"{n}_print")).alias(n) for n in ("copy", "edited", "other")]).toPandas()
     assert (found["copy"] == 1).all()
     assert (found["edited"] > found["other"]).mean() > 0.95
     assert found["edited"].mean() > 0.1 > 0.02 > found["other"].mean()
