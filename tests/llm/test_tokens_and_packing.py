@@ -1,6 +1,7 @@
 """Token counts and packed sequences, against the public tokenizers and exact round trips."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,28 @@ def test_each_prefix_is_scored_once():
     assert len(trie.best) == 1 + 5  # the root, a-b-a-b and a-b-b
 
 
+def test_long_words_are_counted_without_storing_their_prefixes():
+    from tokenizers import Tokenizer, models
+
+    source, scores = random.Random(4), token_counts.read_pieces()
+    vocabulary = [("<unk>", -100.0)] + [(f"<0x{b:02X}>", -100.0) for b in range(256)] + list(scores.items())
+    model, trie = Tokenizer(models.Unigram(vocabulary, 0, True)), token_counts.ForwardTrie(scores)
+    for length in (60, 63, 64, 65, 80, 4159, 4160, 4161, 9000):
+        word = "".join(source.choices("etaoinshrdlu漢é", k=length))
+        assert trie.insert(word) == len(model.encode(word).ids)
+    assert len(trie.best) <= 1 + 9 * token_counts.TRIE_DEPTH
+
+
+def test_token_counts_keep_rows_and_columns(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 3)
+    scores = {token_counts.WORD_START: -1.0, "a": -1.0, "b": -1.0, "ab": -1.5}
+    docs = spark.createDataFrame([("ab b", 1, 5), ("ab b", 1, 5), (None, 2, 6), ("", 3, 7), ("abab\na  b", 4, 8), ("bbb", 5, 9)],
+                                 "text string, counts int, known int")
+    rows = token_counts.with_token_counts(docs, scores).collect()
+    assert sorted((r.known, *r.counts) for r in rows) == [(5, 2, 4), (5, 2, 4), (6, 0, 0), (7, 0, 0), (8, 3, 7), (9, 1, 4)]
+    assert token_counts.with_token_counts(docs.limit(0), scores).count() == 0
+
+
 def test_windows_hold_every_token_in_order_and_sequences_have_no_gap(spark):
     from tokenizers import Tokenizer
 
@@ -64,8 +87,7 @@ def test_very_long_runs_are_tokenized(spark):
 
 
 def test_best_fit_takes_the_tightest_open_sequence():
-    random = np.random.default_rng(2)
-    lengths = sorted(random.integers(1, 65, 500).tolist(), reverse=True)
+    lengths = sorted(np.random.default_rng(2).integers(1, 65, 500).tolist(), reverse=True)
     room: list[int] = []
     for length, (sequence, offset) in zip(lengths, packing.best_fit(iter(lengths), 64), strict=True):
         fitting = [r for r in room if r >= length]
