@@ -84,14 +84,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, t
                     key: str = "doc_id") -> DataFrame:
     """``text, label`` of at most ``size`` labelled documents, chosen by a hash of their key.
 
-    Only the sampled keys, ``size`` at most, are broadcast. Null keys and
-    null labels teach nothing and are left out.
+    Only the sampled keys, ``size`` at most, are broadcast. Of several texts
+    under one key the first in order counts. Null keys and null labels teach
+    nothing and are left out.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("_key"), "_key", "label").limit(size))
     return (docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-            .join(F.broadcast(chosen), "_key").select("text", "label"))
+            .join(F.broadcast(chosen), "_key").groupBy("_key", "label").agg(F.min("text").alias("text")).select("text", "label"))
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_size: int = 20_000,

@@ -47,6 +47,11 @@ PRIVATE_KEY = (
     rf"|{_KEY_HEADERS}[A-Za-z0-9+/]{{16}}[A-Za-z0-9+/=\s\"'\\]*+"
     r"|[A-Za-z0-9+/=\s]*+)")
 
+# A signed web token starts where no token character stands before it, or right behind an escaped one (%3D, \\n). So
+# a long run of token characters is read once and not from each of its places.
+SIGNED_TOKEN = (r"(?:(?<![A-Za-z0-9_-])|(?<=%[0-9A-Fa-f]{2})|(?<=\\[nrt]))"
+                r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+")
+
 # Assignments of passwords and tokens, cloud access keys, long hexadecimal strings, and, beyond those, private
 # key blocks, signed web tokens and access tokens of code hosts.
 RULES = (
@@ -54,7 +59,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
     Rule("private", PRIVATE_KEY, 40, version=2),
-    Rule("signed", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 36),
+    Rule("signed", SIGNED_TOKEN, 36, version=2),
     Rule("host", r"gh[pousr]_[A-Za-z0-9]{36,}", 40),
 )
 
@@ -134,11 +139,11 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: st
                  F.col("span.start").alias("start"), rank.alias("rank"), F.col("span.end").alias("end"),
                  F.col("span.kind").alias("kind")))).alias("_found")))
     # Written out, the findings join as a plain table, and Spark can split a content that very many files share.
-    found = stage(found)
+    found = stage(found.withColumnRenamed("blob", "_found_blob"))
     spans = F.transform(F.coalesce("_found", F.array()), lambda s: F.struct(s.kind, s.start, s.end))
     blob = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    return (docs.drop(into).withColumn("_blob", blob).join(found, F.col("_blob") == found.blob, "left")
-            .withColumn(into, spans).drop("_blob", "blob", "_found"))
+    return (docs.drop(into).withColumn("_blob", blob).join(found, F.col("_blob") == F.col("_found_blob"), "left")
+            .withColumn(into, spans).drop("_blob", "_found_blob", "_found"))
 
 
 def mask(text: Column, spans: Column, mark: str = "[secret]") -> Column:

@@ -18,8 +18,19 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
               ("allow", "com/fr/"), ("block", "com/de/"))
 
-# Verdicts on URLs that no site rule covers: downloads, sign-in and shop pages hold no prose.
-PAGE_GLOBS = (("block", "**.exe"), ("block", "**.zip"), ("block", "**/login/**"), ("block", "**/cart/**"))
+# Files that hold no prose, by ending, and names of sign-in and shop pages.
+FILE_ENDINGS = ("7z", "apk", "avi", "bin", "bz2", "css", "dmg", "exe", "gif", "gz", "ico", "iso", "jar", "jpeg", "jpg", "js",
+                "mov", "mp3", "mp4", "msi", "png", "rar", "svg", "tar", "tgz", "wav", "webm", "webp", "woff", "xz", "zip")
+PAGE_NAMES = ("basket", "cart", "checkout", "login", "logout", "register", "signin", "signup", "wp-admin", "wp-login")
+
+
+def page_globs(endings: tuple[str, ...] = FILE_ENDINGS, names: tuple[str, ...] = PAGE_NAMES) -> tuple:
+    """Rules that block files with these endings and pages with these names, the pages below them too.
+
+    Every glob holds a slash, so that none fits a host.
+    """
+    return tuple(("block", glob) for glob in (*[f"**/**.{ending}" for ending in endings],
+                                              *[f"**/{name}{rest}" for name in names for rest in ("", "/**", ".*")]))
 
 
 def canonical_parts(url: Column) -> tuple[Column, Column]:
@@ -50,9 +61,9 @@ class Automaton:
         order = np.argsort(-sizes, kind="stable")
         state = np.zeros((len(sizes), self.step.shape[1]), np.uint64)
         np.bitwise_or.at(state, (slice(None), self.starts // 64), np.uint64(1) << (self.starts % 64).astype(np.uint64))
-        begins, left = offsets[:-1][order], len(sizes)
+        begins, falling = offsets[:-1][order], -sizes[order]
         for k in range(int(sizes.max(initial=0))):
-            left = int(np.searchsorted(-sizes[order], -k))  # texts longer than k come first
+            left = int(np.searchsorted(falling, -k))  # texts longer than k come first
             read, now = data[begins[:left] + k], state[:left]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
@@ -62,12 +73,15 @@ class Automaton:
         return found
 
 
-def compile_globs(globs: list[str]) -> Automaton:
-    """Pack globs into an automaton. ``*`` stands for any bytes but ``/``, ``**`` for any bytes at all."""
+def compile_globs(globs: list[str], any_case: int = 0) -> Automaton:
+    """Pack globs into an automaton. ``*`` stands for any bytes but ``/``, ``**`` for any bytes at all.
+
+    The last ``any_case`` globs take the letters A-Z in either case.
+    """
     enters: list[tuple[int, int]] = []
     stays: list[tuple[int, bool]] = []
     starts, finals, bit = [], [], 0
-    for glob in globs:
+    for number, glob in enumerate(globs, 1):
         raw, k = glob.encode(), 0
         starts.append(bit)
         while k < len(raw):
@@ -77,7 +91,8 @@ def compile_globs(globs: list[str]) -> Automaton:
                 k += 1 + crosses
             else:
                 bit += 1
-                enters.append((bit, raw[k]))
+                letter = raw[k : k + 1]
+                enters += [(bit, b[0]) for b in ({letter.lower(), letter.upper()} if number > len(globs) - any_case else {letter})]
                 k += 1
         finals.append(bit)
         bit += 1
@@ -90,22 +105,23 @@ def compile_globs(globs: list[str]) -> Automaton:
     return Automaton(step, stay, np.array(starts), np.array(finals))
 
 
-def judge_urls(pages: DataFrame, url: str = "url", site_rules: tuple = SITE_RULES, page_globs: tuple = PAGE_GLOBS,
+def judge_urls(pages: DataFrame, url: str = "url", site_rules: tuple = SITE_RULES, page_rules: tuple = page_globs(),
                default: str = "allow", into: str = "judged") -> DataFrame:
     """Add the struct column ``into``: ``host``, ``path``, ``rule`` and ``verdict``.
 
     A site rule such as ``example.org/en/`` fits the host, its subdomains and
     the paths that start with its path. The longest one that fits gives rule
     and verdict (of equally long ones, the first listed). If none fits, rule
-    is null and the first fitting glob decides, else ``default``. A null or
+    is null and the first fitting glob of ``page_rules`` decides, whatever the
+    case of its letters, else ``default``. A null or
     malformed URL has an empty host and path and gets the verdict of those.
     Rows and other columns stay, except a column named like ``into``.
     """
     ranked = sorted(site_rules, key=lambda rule: -len(rule[1]))
     automaton = compile_globs([g for _, rule in ranked for g in (f"{rule}**", f"*.{rule}**")]
-                              + [glob for _, glob in page_globs])
-    rules = np.array([rule for _, rule in ranked] + [None] * (len(page_globs) + 1), object)
-    verdicts = np.array([verdict for verdict, _ in (*ranked, *page_globs)] + [default], object)
+                              + [glob for _, glob in page_rules], any_case=len(page_rules))
+    rules = np.array([rule for _, rule in ranked] + [None] * (len(page_rules) + 1), object)
+    verdicts = np.array([verdict for verdict, _ in (*ranked, *page_rules)] + [default], object)
 
     @F.arrow_udf(StructType([StructField("rule", StringType()), StructField("verdict", StringType())]))
     def judged(urls: pa.Array) -> pa.Array:

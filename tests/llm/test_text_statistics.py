@@ -67,3 +67,11 @@ def test_judge_keeps_prose_and_all_rows(spark):
     assert quality_rules.fit_rules(docs.limit(0), labels) is None
     untrained = quality_rules.judge(docs.where("doc_id = 50"), None).select("verdict.*").first()
     assert untrained.score is None and untrained.kept
+
+
+def test_labelled_sample_is_bounded_with_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, f"text {k % 3}") for k in range(50)] + [(2, "other"), (None, "none")], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (None, 1), (3, None)], "doc_id int, quality int")
+    sample = quality_rules.labelled_sample(docs, labels, "quality", 10)
+    assert sorted(map(tuple, sample.collect())) == [("other", 1), ("text 0", 0)]
+    assert quality_rules.labelled_sample(docs, labels, "quality", 1).count() == 1
