@@ -49,8 +49,8 @@ PRIVATE_KEY = (
 
 # A signed web token starts where no token character stands before it, or right behind an escaped one (%3D, \\n). So
 # a long run of token characters is read once and not from each of its places.
-SIGNED_TOKEN = (r"(?:(?<![A-Za-z0-9_-])|(?<=%[0-9A-Fa-f]{2})|(?<=\\[nrt]))"
-                r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+")
+SIGNED_TOKEN = (r"eyJ(?:(?<![A-Za-z0-9_-]eyJ)|(?<=%[0-9A-Fa-f]{2}eyJ)|(?<=\\[nrt]eyJ))"
+                r"[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+")
 
 # Assignments of passwords and tokens, cloud access keys, long hexadecimal strings, and, beyond those, private
 # key blocks, signed web tokens and access tokens of code hosts.
