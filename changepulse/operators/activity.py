@@ -12,7 +12,7 @@ single time, already reduced by partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changepulse.functions.labels import host_language, user_type
@@ -168,6 +168,24 @@ def active_editors(class_recs: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_name").alias("n_users")))
 
 
+def activity_against_usual(class_recs: DataFrame, hours: int = 168) -> DataFrame:
+    """Each host's hourly activity next to its average over the ``hours`` before, to find unusual hours.
+
+    Hours without records count as 0 in the average. ``usual`` is null until a
+    host has been known for that long, and ``times_usual`` also where nothing
+    happened before. The window runs over hourly counts, so a busy host costs
+    it one row per hour. Columns: ``server_name, hour_start, n, usual,
+    times_usual``.
+    """
+    hourly = (class_recs.groupBy("server_name", window_start(F.col("ts"), HOUR_SECONDS).alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first")))
+    host = Window.partitionBy("server_name").orderBy(F.unix_seconds("hour_start"))
+    before = F.coalesce(F.sum("n").over(host.rangeBetween(-hours * HOUR_SECONDS, -HOUR_SECONDS)), F.lit(0))
+    known = F.unix_micros("hour_start") - F.unix_micros(F.first("first").over(host)) >= hours * HOUR_SECONDS * 1_000_000
+    compared = hourly.select("server_name", "hour_start", "n", F.when(known, before / F.lit(float(hours))).alias("usual"))
+    return compared.withColumn("times_usual", F.when(F.col("usual") > 0, F.col("n") / F.col("usual")))
+
+
 def activity_by_language(class_recs: DataFrame, size: str = "24 hours") -> DataFrame:
     """Class counts per window and language label, summed over hosts sharing the label."""
     seconds = WINDOW_SIZES[size]

@@ -1,11 +1,11 @@
-"""Who edits where and when: editors shared by hosts, and the most active users of any period."""
+"""Who edits where and when: shared editors, the most active users of any period, editing sessions and retention."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changepulse.operators.activity import HOUR_SECONDS, window_start, with_sizes
+from changepulse.operators.activity import HOUR_SECONDS, WINDOW_SIZES, window_start, with_sizes
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 
 # A user enters an hour's summary with at least one of this many edits of the hour.
@@ -66,3 +66,40 @@ def top_users_of(summary: DataFrame, periods: DataFrame, k: int = DEFAULT_TOP) -
     order = Window.partitionBy("period_start", "period_end").orderBy(F.desc("n_est"), "user_name")
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("period_start", "period_end", "rank", "user_name", "n_est"))
+
+
+def editing_sessions(edits: DataFrame, pause_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """The stretches in which a user keeps editing, with pauses of at most ``pause_seconds``.
+
+    ``edits`` has ``ts``, ``user_name`` and ``host``; edits without a user are
+    left out, a null host counts as none. Edits in one slot of ``pause_seconds``
+    always belong together, so they are summed up first: the step that orders
+    a user's edits sees one row per slot, however many edits a bot makes.
+    Columns: ``user_name, session_start, session_end, n_edits, n_hosts``.
+    """
+    pause = pause_seconds * 1_000_000
+    slots = (edits.where(F.col("user_name").isNotNull())
+             .groupBy("user_name", F.floor(F.unix_micros("ts") / F.lit(pause)).alias("slot"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"), F.collect_set("host").alias("hosts")))
+    user = Window.partitionBy("user_name").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(user))
+    numbered = (slots.withColumn("opens", (gap > pause).cast("int"))
+                .withColumn("session", F.coalesce(F.sum("opens").over(user), F.lit(0))))
+    hosts = numbered.select("user_name", "session", "first", "last", "n", F.posexplode_outer("hosts").alias("at", "host"))
+    return (hosts.groupBy("user_name", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("n")).otherwise(0)).alias("n_edits"),
+                 F.count_distinct("host").alias("n_hosts"))
+            .drop("session"))
+
+
+def editor_retention(edits: DataFrame) -> DataFrame:
+    """``cohort_start, week_start, n_users``: how many of the users who began in one week edited in each week.
+
+    ``edits`` has ``ts`` and ``user_name``; edits without a user are left out.
+    A user is shuffled once, with the set of their weeks.
+    """
+    week = window_start(F.col("ts"), WINDOW_SIZES["7 days"])
+    users = edits.where(F.col("user_name").isNotNull()).groupBy("user_name").agg(F.collect_set(week).alias("weeks"))
+    return (users.select(F.array_min("weeks").alias("cohort_start"), F.explode("weeks").alias("week_start"))
+            .groupBy("cohort_start", "week_start").agg(F.count("*").alias("n_users")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changepulse.functions.labels import host_language, namespace_label, update_message, user_type
-from changepulse.operators import activity, changelog, classes, late, offsets, sketches, words
+from changepulse.operators import activity, changelog, classes, editors, late, offsets, sketches, words
 from changepulse.operators import topic as topic_ops
 from changepulse.operators.rankings import DEFAULT_TOP, top_k_per_group
 from changepulse.sources.sinks import as_topic_records, read_topic_files_as_text, write_topic_files
@@ -70,6 +70,24 @@ def active_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.active_editors(classes.class_records(records(spark, tables_dir), fields=("user_name",)))
 
 
+def activity_against_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's hourly number of new pages and edits next to its average over the week before."""
+    return activity.activity_against_usual(class_records(spark, tables_dir))
+
+
+def editing_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int = activity.HOUR_SECONDS) -> DataFrame:
+    """The stretches in which each user keeps editing, with their start, end, edits and hosts."""
+    changes = topic_ops.decode_records(records(spark, tables_dir), keep=("key",))
+    edits = changes.where(F.col("type") == "edit").select("ts", "user_name", F.col("key").alias("host"))
+    return editors.editing_sessions(edits, pause_seconds)
+
+
+def editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the people whose first edit fell in a week, how many edited in that and each later week."""
+    changes = topic_ops.decode_records(records(spark, tables_dir))
+    return editors.editor_retention(changes.where((F.col("type") == "edit") & ~F.col("bot")).select("ts", "user_name"))
+
+
 def class_window_counts(spark: SparkSession, tables_dir: str, size: str, change_type: str,
                         bot: bool) -> DataFrame:
     """One of the sixteen fixed counts: one class at one window size, per host."""

@@ -269,3 +269,41 @@ SELECT DISTINCT server_name, title, revision, new_length AS length, user_name, t
 FROM revised WHERE type IN ('edit', 'new') AND server_name IS NOT NULL AND title IS NOT NULL AND revision IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY server_name, title ORDER BY revision DESC, partition DESC, "offset" DESC) = 1
 """
+
+ACTIVITY_AGAINST_USUAL_SQL = TOPIC_DECODED_CTE + """
+, hourly AS (
+  SELECT server_name, epoch_us(ts) // 3600000000 AS hour, count(*) AS n FROM classed GROUP BY ALL
+), firsts AS (
+  SELECT server_name, min(epoch_us(ts)) AS first_us FROM classed GROUP BY ALL
+), compared AS (
+  SELECT h.server_name, h.hour, h.n, CASE WHEN h.hour * 3600000000 - f.first_us >= 168 * 3600000000
+      THEN coalesce((SELECT sum(b.n) FROM hourly b WHERE b.server_name = h.server_name
+                     AND b.hour BETWEEN h.hour - 168 AND h.hour - 1), 0) / 168.0::DOUBLE END AS usual
+  FROM hourly h JOIN firsts f USING (server_name)
+)
+SELECT server_name, to_timestamp(hour * 3600) AS hour_start, n, usual, n / nullif(usual, 0) AS times_usual FROM compared
+"""
+
+EDITING_SESSIONS_SQL = TOPIC_DECODED_CTE + """
+, edits AS (
+  SELECT d.user_name, d.ts, r.key FROM decoded d JOIN topic_records r USING (partition, "offset")
+  WHERE d.type = 'edit' AND d.user_name IS NOT NULL
+), opened AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts) <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS opens FROM edits
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM opened
+)
+SELECT user_name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_edits, count(DISTINCT key) AS n_hosts
+FROM numbered GROUP BY user_name, session
+"""
+
+EDITOR_RETENTION_SQL = TOPIC_DECODED_CTE + """
+, weeks AS (
+  SELECT DISTINCT user_name, epoch_us(ts) // 604800000000 AS week FROM decoded
+  WHERE type = 'edit' AND NOT bot AND user_name IS NOT NULL
+), cohorts AS (
+  SELECT *, min(week) OVER (PARTITION BY user_name) AS cohort FROM weeks
+)
+SELECT to_timestamp(cohort * 604800) AS cohort_start, to_timestamp(week * 604800) AS week_start, count(*) AS n_users
+FROM cohorts GROUP BY ALL
+"""

@@ -33,3 +33,18 @@ def test_stored_summaries_answer_without_the_feed(spark, scratch_dir):
     top = feed_jobs.top_users_by_period(spark, "/no/such/folder", days, scratch_dir).orderBy("rank")
     exact = dict(feed.edits_per_user(spark, tables_dir("sf0.001")).select("user_name", "n_edits").collect())
     assert [r.n_est for r in top.collect()] == sorted(exact.values(), reverse=True)[:5]
+
+
+def test_sessions_end_after_the_pause(spark):
+    source, start = random.Random(8), datetime(2024, 1, 1)
+    times = {"exact": [0, 3600, 7200, 10801], "single": [5], "same": [7, 7, 7], "bot": [source.randrange(90 * 3600) for _ in range(400)],
+             "rare": [source.randrange(90 * 3600) for _ in range(60)]}
+    rows = [(start + timedelta(seconds=s), user, source.choice(["a", "A", "b", None])) for user, own in times.items() for s in own]
+    expected = []
+    for user in times:
+        own = sorted((ts, host or "") for ts, name, host in rows if name == user)
+        cuts = [0, *[k for k in range(1, len(own)) if own[k][0] - own[k - 1][0] > timedelta(hours=1)], len(own)]
+        expected += [(user, own[a][0], own[b - 1][0], b - a, len({h for _, h in own[a:b]} - {""})) for a, b in zip(cuts, cuts[1:])]
+    edits = spark.createDataFrame([*rows, (start, None, "a")], "ts timestamp, user_name string, host string")
+    assert sorted(map(tuple, editors.editing_sessions(edits).collect())) == sorted(expected)
+    assert editors.editing_sessions(edits.limit(0)).count() == 0

@@ -47,6 +47,9 @@ CASES = {
     "activity_by_namespace": (topic.activity_by_namespace, topic_sql.ACTIVITY_BY_NAMESPACE_SQL),
     "event_time_counts": (topic.event_time_counts, topic_sql.EVENT_TIME_COUNTS_SQL),
     "active_editors": (topic.active_editors, topic_sql.ACTIVE_EDITORS_SQL),
+    "activity_against_usual": (topic.activity_against_usual, topic_sql.ACTIVITY_AGAINST_USUAL_SQL),
+    "editing_sessions": (topic.editing_sessions, topic_sql.EDITING_SESSIONS_SQL),
+    "editor_retention": (topic.editor_retention, topic_sql.EDITOR_RETENTION_SQL),
     "page_table_run": (topic_jobs.page_table_run, topic_sql.PAGE_TABLE_SQL),
     "missing_frames": (feed.missing_frames, feed_sql.MISSING_FRAMES_SQL),
     "comment_words_per_wiki": (feed.comment_words_per_wiki, feed_sql.COMMENT_WORDS_PER_WIKI_SQL),
