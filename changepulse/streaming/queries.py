@@ -1,13 +1,15 @@
 """Streaming queries over a folder of raw tables, run until the landed data is consumed.
 
 Each function streams one table of ``tables_dir`` (``files_per_batch`` files
-per micro-batch), writes under a fresh folder beneath the shared base folder
+per micro-batch; by default one, or more where a table has many files),
+writes under a fresh folder beneath the shared base folder
 unless ``out_dir`` is given, waits until everything available is processed
 and returns the final state of the output: what a reader of the sink sees.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from changepulse.plans.topic_jobs import window_levels
 from changepulse.sources.levels import CountLevels
 from changepulse.sources.sinks import write_table
 from changepulse.sources.state import JobState
-from changepulse.sources.tables import read_topic_files
+from changepulse.sources.tables import FRAME_SCHEMA, TOPIC_SCHEMA, read_topic_files
 from changepulse.sources.workspace import new_run_folder, stage
 from changepulse.streaming import jobs
 from changepulse.streaming.batches import last_batch, latest_per_key, read_batches
@@ -31,6 +33,9 @@ from changepulse.streaming.sources import frame_stream, topic_stream
 FRAMES_FILE = "feed_frames*.parquet"
 TOPIC_FILE = "topic_records*.parquet"
 
+# A run takes at most this many micro-batches unless told otherwise: each has a fixed cost, and one file keeps few cores busy.
+MOST_BATCHES = 16
+
 
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -41,16 +46,24 @@ def _run(queries) -> None:
         q.awaitTermination()
 
 
+def _files_per_batch(spark, tables_dir, file_glob, schema) -> int:
+    files = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{file_glob}").inputFiles()
+    return math.ceil(len(files) / MOST_BATCHES) or 1
+
+
+# The rows of a batch are dealt to all cores: the bodies take long to parse, and a batch can be a single file.
 def _frames(spark, tables_dir, files_per_batch):
-    return frame_stream(spark, tables_dir, FRAMES_FILE, files_per_batch)
+    files = files_per_batch or _files_per_batch(spark, tables_dir, FRAMES_FILE, FRAME_SCHEMA)
+    return frame_stream(spark, tables_dir, FRAMES_FILE, files).repartition(_cores(spark))
 
 
 def _topic(spark, tables_dir, files_per_batch):
-    return topic_stream(spark, tables_dir, TOPIC_FILE, files_per_batch)
+    files = files_per_batch or _files_per_batch(spark, tables_dir, TOPIC_FILE, TOPIC_SCHEMA)
+    return topic_stream(spark, tables_dir, TOPIC_FILE, files).repartition(_cores(spark))
 
 
 def stream_ingest_frames(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Streaming ingest of landed frames into the typed change table and a quarantine."""
     folder = out_dir or new_run_folder(spark, "stream-ingest")
     _run([jobs.start_ingest(_frames(spark, tables_dir, files_per_batch), f"{folder}/frames",
@@ -59,7 +72,7 @@ def stream_ingest_frames(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def stream_publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Streaming publish of every valid message keyed by host; returns the records sent."""
     folder = out_dir or new_run_folder(spark, "stream-publish")
     _run([jobs.start_publish(_frames(spark, tables_dir, files_per_batch), f"{folder}/topic",
@@ -70,7 +83,7 @@ def stream_publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str, size: str, out_dir: str | None = None,
-                         grace_seconds: int | None = None, files_per_batch: int = 1) -> DataFrame:
+                         grace_seconds: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Live counts of one window size: the last emitted count of every window, host and class."""
     folder = out_dir or new_run_folder(spark, f"stream-windows-{SIZE_SUFFIX[size]}")
     _run([jobs.start_window_counts(_topic(spark, tables_dir, files_per_batch), size, f"{folder}/updates",
@@ -144,7 +157,7 @@ def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None =
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Live word count over the topic values: the last total sent for every word."""
     folder = out_dir or new_run_folder(spark, "stream-words")
     _run([jobs.start_word_count(_topic(spark, tables_dir, files_per_batch), f"{folder}/out-pop",
@@ -161,13 +174,13 @@ def _report(spark, tables_dir, out_dir, files_per_batch) -> DataFrame:
 
 
 def stream_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Live producer report, rewritten after every batch; returns the latest report."""
     return _report(spark, tables_dir, out_dir, files_per_batch)
 
 
 def stream_action_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Live running totals of new pages and edits by bots and humans."""
     report = _report(spark, tables_dir, out_dir, files_per_batch).where(F.col("section") == "actions")
     return report.agg(*[F.coalesce(F.max(F.when(F.col("position") == i + 1, F.col("n"))), F.lit(0)).alias(c)
@@ -175,7 +188,7 @@ def stream_action_totals(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def stream_top_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Live top five users by edits."""
     report = _report(spark, tables_dir, out_dir, files_per_batch).where(F.col("section") == "users")
     return report.select(F.col("position").alias("rank"), F.col("label").alias("user_name"),
@@ -183,7 +196,7 @@ def stream_top_users(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def stream_top_wikis(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Live top five hosts by edits."""
     report = _report(spark, tables_dir, out_dir, files_per_batch).where(F.col("section") == "wikis")
     return report.select(F.col("position").alias("rank"), F.col("label").alias("server_name"),
@@ -191,7 +204,7 @@ def stream_top_wikis(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def stream_first_n_events(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FIRST_N,
-                          out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Take valid messages as they arrive and stop the stream after ``n``."""
     folder = out_dir or new_run_folder(spark, "stream-first-n")
     query, done = jobs.start_first_n(_frames(spark, tables_dir, files_per_batch), n, f"{folder}/taken",

@@ -63,6 +63,14 @@ def test_publish_stream_equals_batch(spark, landed, scratch_dir):
     same(feed.publish_keyed(spark, SF), sq.stream_publish_keyed(spark, landed, out_dir=scratch_dir))
 
 
+def test_streams_read_tables_of_many_part_files(spark, tmp_path):
+    frames, records = read_table(spark, SF, "feed_frames"), read_table(spark, SF, "topic_records")
+    frames.repartition(20).write.parquet(f"{tmp_path}/feed_frames.parquet")
+    records.repartition(3).write.parquet(f"{tmp_path}/topic_records.parquet")
+    same(feed.changes(spark, SF), sq.stream_ingest_frames(spark, str(tmp_path)))
+    same(topic.word_count(spark, SF), sq.stream_word_count(spark, str(tmp_path)))
+
+
 def test_word_count_stream_equals_batch_and_resumes(spark, scratch_dir, tmp_path):
     folder = str(tmp_path / "topic")
     land(SF, "topic_records", folder, ["timestamp", "partition", "offset"], PIECES, 0, 2)
