@@ -68,6 +68,7 @@ def test_streams_read_tables_of_many_part_files(spark, tmp_path):
     frames.repartition(20).write.parquet(f"{tmp_path}/feed_frames.parquet")
     records.repartition(3).write.parquet(f"{tmp_path}/topic_records.parquet")
     same(feed.changes(spark, SF), sq.stream_ingest_frames(spark, str(tmp_path)))
+    same(feed.publish_keyed(spark, SF), sq.stream_publish_keyed(spark, str(tmp_path)))
     same(topic.word_count(spark, SF), sq.stream_word_count(spark, str(tmp_path)))
 
 
