@@ -18,20 +18,14 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = "[A-Za-z0-9_]+"
 SCRIPT_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}_]+"
-LEADING_SEPARATOR = "^[^A-Za-z0-9_]"
+# The empty token before a leading separator, that of empty text, or a word: one pass over the text finds them all.
+TOKEN_PATTERN = r"^(?=[^A-Za-z0-9_]++[A-Za-z0-9_])|^\z|[A-Za-z0-9_]+"
 
 
 def tokens(text: Column, keep_empty: bool = True) -> Column:
     """Array of the tokens of ``text``; an empty array for null text."""
-    lowered = F.lower(text)
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-    if not keep_empty:
-        return F.coalesce(words, F.array().cast("array<string>"))
-    leading = F.when(
-        (lowered == F.lit("")) | (lowered.rlike(LEADING_SEPARATOR) & (F.size(words) > 0)),
-        F.array(F.lit("")),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(F.concat(leading, words))
+    found = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN if keep_empty else WORD_PATTERN), 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def script_words(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from changepulse.operators import changelog, classes, words
@@ -27,6 +29,25 @@ def test_word_changelog_blocks(spark):
     same(words.word_changelog(records, block_records=1), whole)
 
 
+def test_word_changelog_sorts_records_not_words(spark):
+    texts = [f"b a{i % 3} b a{i % 3}" for i in range(40)]
+    records = spark.createDataFrame([(0, i, i * 30, t.encode()) for i, t in enumerate(texts)],
+                                    "partition INT, offset BIGINT, s BIGINT, value BINARY") \
+        .select("partition", "offset", F.timestamp_seconds("s").alias("timestamp"), "value")
+    seen, expected = Counter(), []
+    for offset, text in enumerate(texts):
+        for position, word in enumerate(text.split(), 1):
+            seen[word] += 1
+            expected.append((0, offset, position, word, seen[word]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        numbered = words.word_changelog(records, block_records=10)
+        assert sorted(map(tuple, numbered.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "row_number" not in numbered._jdf.queryExecution().toString()
+
+
 def test_stray_timestamp_leaves_the_blocks_small(spark):
     records = read_table(spark, SF, "topic_records").select("timestamp", "offset")
     stray = records.union(spark.sql("SELECT TIMESTAMP '1970-01-01 00:00:00', 0L"))
