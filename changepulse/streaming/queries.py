@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changepulse.operators import classes, late
+from changepulse.operators import late
 from changepulse.operators.activity import DEFAULT_GRACE, SIZE_SUFFIX, WINDOW_SIZES
 from changepulse.operators.totals import TOTAL_COLUMNS
 from changepulse.plans.feed import DEFAULT_FIRST_N
@@ -24,11 +24,11 @@ from changepulse.plans.topic_jobs import window_levels
 from changepulse.sources.levels import CountLevels
 from changepulse.sources.sinks import write_table
 from changepulse.sources.state import JobState
-from changepulse.sources.tables import FRAME_SCHEMA, TOPIC_SCHEMA, read_topic_files
-from changepulse.sources.workspace import new_run_folder, stage
+from changepulse.sources.tables import FRAME_SCHEMA, TOPIC_SCHEMA
+from changepulse.sources.workspace import new_run_folder
 from changepulse.streaming import jobs
 from changepulse.streaming.batches import last_batch, latest_per_key, read_batches
-from changepulse.streaming.sources import frame_stream, topic_stream
+from changepulse.streaming.sources import frame_stream, landed_stream, topic_stream
 
 FRAMES_FILE = "feed_frames*.parquet"
 TOPIC_FILE = "topic_records*.parquet"
@@ -109,6 +109,19 @@ stream_window_counts_30d = _sized("30 days")
 assert set(SIZE_SUFFIX) == set(WINDOW_SIZES)
 
 
+def _decoded(spark: SparkSession, topic_dir: str, folder: str, files_per_batch: int) -> DataFrame:
+    """Stream of the class records of ``topic_dir``, with the same micro-batches; every value is parsed once, on all cores."""
+    records = topic_stream(spark, topic_dir, files_per_batch=files_per_batch).repartition(_cores(spark))
+    _run([jobs.start_class_records(records, f"{folder}/records", f"{folder}/checkpoint/records")])
+    return landed_stream(spark, f"{folder}/records", jobs.CLASS_SCHEMA, files_per_batch=1)
+
+
+def _counted(spark: SparkSession, decoded: DataFrame, folder: str, state_partitions: int | None) -> DataFrame:
+    _run(jobs.start_all_window_counts(decoded, f"{folder}/counts", f"{folder}/checkpoint",
+                                      n_state_partitions=state_partitions or _cores(spark)))
+    return jobs.live_counts(spark, f"{folder}/counts")
+
+
 def live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None,
                  files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """All sixteen live counts over the topic files landed in ``topic_dir``: the last count of every window.
@@ -117,9 +130,7 @@ def live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None
     ``state_partitions`` (default: the number of cores) is fixed by the first call.
     """
     folder = out_dir or new_run_folder(spark, "live-windows")
-    _run(jobs.start_all_window_counts(topic_stream(spark, topic_dir, files_per_batch=files_per_batch), f"{folder}/counts",
-                                      f"{folder}/checkpoint", n_state_partitions=state_partitions or _cores(spark)))
-    return jobs.live_counts(spark, f"{folder}/counts")
+    return _counted(spark, _decoded(spark, topic_dir, folder, files_per_batch), folder, state_partitions)
 
 
 def exact_live_windows(spark: SparkSession, topic_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> CountLevels:
@@ -143,12 +154,12 @@ def live_late_records(spark: SparkSession, topic_dir: str, out_dir: str | None =
     ``in_replay`` tells whether the record-by-record cut-off drops a record too.
     """
     folder = out_dir or new_run_folder(spark, "live-late-records")
-    late_query = jobs.start_late_records(topic_stream(spark, topic_dir, files_per_batch=files_per_batch),
-                                         f"{folder}/dropped", f"{folder}/checkpoint/late")
-    write_table(live_windows(spark, topic_dir, folder, files_per_batch, state_partitions), f"{folder}/final")
+    decoded = _decoded(spark, topic_dir, folder, files_per_batch)
+    late_query = jobs.start_late_records(decoded, f"{folder}/dropped", f"{folder}/checkpoint/late")
+    write_table(_counted(spark, decoded, folder, state_partitions), f"{folder}/final")
     _run([late_query])
     dropped = read_batches(spark, f"{folder}/dropped/late", jobs.LATE_SCHEMA).drop("seen")
-    records = stage(classes.class_records(read_topic_files(spark, topic_dir)))
+    records = spark.read.schema(jobs.CLASS_SCHEMA).parquet(f"{folder}/records")
     replayed = (late.late_records(late.marked_records(records))
                 .select("window_size", "partition", "offset", F.lit(True).alias("in_replay")))
     return (dropped.join(replayed, ["window_size", "partition", "offset"], "left")

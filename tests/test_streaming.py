@@ -189,6 +189,20 @@ def test_watermark_drops_late_edits_batch_by_batch(spark, tmp_path):
         assert [r["n"] for r in first] == [expected], size
 
 
+def test_late_records_and_live_counts_decode_the_topic_once(spark, scratch_dir, tmp_path, monkeypatch):
+    from changepulse.operators import classes
+
+    decoded, class_records = [], classes.class_records
+    monkeypatch.setattr(classes, "class_records", lambda records: decoded.append(records) or class_records(records))
+    folder = str(tmp_path / "late")
+    _land_one_per_file(folder, ["01-01 00:10", "01-01 23:59", "01-01 23:59", "01-01 00:20", "01-02 00:00",
+                                "01-01 00:30", "01-01 00:40", "01-01 01:10"])
+    dropped = sq.live_late_records(spark, folder, scratch_dir, state_partitions=1)
+    assert {tuple(r) for r in dropped.select("window_size", "batch", "offset").collect()} == {
+        ("1 hour", 6, 6), ("24 hours", 6, 6), ("24 hours", 7, 7)}
+    assert len(decoded) == 1
+
+
 def test_window_stream_routes_to_its_pipes(spark, landed, scratch_dir):
     from changepulse.streaming.batches import read_batches
 
