@@ -74,13 +74,13 @@ QUARANTINE = "quarantine"
 
 def clean_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed change table held by an ingest table."""
-    return (spark.read.parquet(table_dir).where(F.col("outcome") == CLEAN)
+    return (spark.read.schema(INGEST_SCHEMA).parquet(table_dir).where(F.col("outcome") == CLEAN)
             .select(*[c.split()[0] for c in CHANGE_TABLE_SCHEMA.split(", ")]))
 
 
 def quarantined_frames(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined frames held by an ingest table, with their reason."""
-    return (spark.read.parquet(table_dir).where(F.col("outcome") == QUARANTINE)
+    return (spark.read.schema(INGEST_SCHEMA).parquet(table_dir).where(F.col("outcome") == QUARANTINE)
             .select("seq", "event", "data", "reason"))
 
 

@@ -77,7 +77,7 @@ def stream_publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | No
     folder = out_dir or new_run_folder(spark, "stream-publish")
     _run([jobs.start_publish(_frames(spark, tables_dir, files_per_batch), f"{folder}/topic",
                              f"{folder}/checkpoint")])
-    sent = spark.read.parquet(f"{folder}/topic")
+    sent = spark.read.schema(jobs.PUBLISHED_SCHEMA).parquet(f"{folder}/topic")
     return sent.select("seq", "topic", F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"))
 

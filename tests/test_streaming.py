@@ -72,6 +72,15 @@ def test_streams_read_tables_of_many_part_files(spark, tmp_path):
     same(topic.word_count(spark, SF), sq.stream_word_count(spark, str(tmp_path)))
 
 
+def test_frame_streams_without_frames_give_no_rows(spark, tmp_path):
+    table = tmp_path / "feed_frames.parquet"
+    table.mkdir()
+    for _ in range(2):  # first without any part file, then with one that has no rows
+        assert sq.stream_publish_keyed(spark, str(tmp_path)).collect() == []
+        assert sq.stream_ingest_frames(spark, str(tmp_path)).collect() == []
+        pq.write_table(pq.read_table(f"{SF}/feed_frames.parquet").slice(0, 0), table / "part-0.parquet")
+
+
 def test_word_count_stream_equals_batch_and_resumes(spark, scratch_dir, tmp_path):
     folder = str(tmp_path / "topic")
     land(SF, "topic_records", folder, ["timestamp", "partition", "offset"], PIECES, 0, 2)
